@@ -1,0 +1,18 @@
+"""Plain SQL statements of what some jobs compute, for checking them with another engine.
+
+Each file under `sql/` is named after the job it restates and reads the feeds as tables
+named user_basic_info, user_order, user_action, user_comment_score and forecast_submission.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def reference_sql(name: str) -> str:
+    return resources.files("shopcast.jobs").joinpath("sql", f"{name}.sql").read_text()
+
+
+def available() -> list[str]:
+    folder = resources.files("shopcast.jobs").joinpath("sql")
+    return sorted(p.name[: -len(".sql")] for p in folder.iterdir() if p.name.endswith(".sql"))
