@@ -10,7 +10,13 @@ from importlib import resources
 
 
 def reference_sql(name: str) -> str:
-    return resources.files("shopcast.jobs").joinpath("sql", f"{name}.sql").read_text()
+    """The statement for `name`; a `{{other}}` line is replaced by the statement for `other`."""
+    text = resources.files("shopcast.jobs").joinpath("sql", f"{name}.sql").read_text()
+    for other in available():
+        marker = "{{" + other + "}}"
+        if marker in text:
+            text = text.replace(marker, reference_sql(other))
+    return text
 
 
 def available() -> list[str]:
