@@ -18,7 +18,7 @@ from shopcast.sources.tables import ShopData
 
 def training_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the training snapshot, write its feature and label tables as header CSV under
-    `<shared>/training_snapshot/`, and return the snapshot."""
+    `<shared>/training_snapshot/`, replacing earlier output, and return the snapshot."""
     data = ShopData.from_folder(spark, data_dir)
     snapshot = materialize(training_snapshot(data, TRAIN_FEATURES, TRAIN_LABELS))
     features, labels = split_snapshot(snapshot)

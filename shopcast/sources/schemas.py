@@ -58,6 +58,13 @@ SUBMISSIONS = _schema(
     ("pred_date", DateType()),
 )
 
+# Label table of a snapshot, as written.
+LABELS_CSV = _schema(
+    ("user_id", LongType()),
+    ("earliest_date", DateType()),
+    ("bought", IntegerType()),
+)
+
 # Feed name -> schema. The names are the table names of the shop's exports.
 TABLE_SCHEMAS = {
     "user_basic_info": USERS,
