@@ -1,7 +1,7 @@
 """Exact penalised least squares from distributed sufficient statistics.
 
-Two aggregation passes compute the means and then the centred cross-products of the
-features and the label (a p x p matrix, p being the number of features). Those statistics
+Two passes compute the means and then the centred cross-products of the features and the
+label (a p x p matrix, p being the number of features). Those statistics
 determine the ridge and lasso minima, which are solved exactly on the driver: ridge by one
 linear solve, lasso by following the regularisation path down to the requested penalty.
 Memory on the driver is O(p^2) whatever the number of rows.
@@ -52,11 +52,31 @@ def _value(name: str) -> Column:
     return F.coalesce(F.col(name).cast("double"), F.lit(0.0))
 
 
+def _partial_gram(means: np.ndarray, label_mean: float, p: int):
+    """mapInPandas function: one row per partition with its centred X'X and X'y."""
+
+    def run(batches):
+        import pandas as pd
+
+        gram, cross = np.zeros((p, p)), np.zeros(p)
+        for batch in batches:
+            values = batch.to_numpy(dtype=float)
+            x = values[:, :p] - means
+            y = values[:, p] - label_mean
+            gram += x.T @ x
+            cross += x.T @ y
+        yield pd.DataFrame({"gram": [gram.ravel().tolist()], "cross": [cross.tolist()]})
+
+    return run
+
+
 def moments(df: DataFrame, features: list[str], label: str) -> Moments:
-    """Centred second moments of features and label, from two aggregate passes.
+    """Centred second moments of features and label.
 
-    Centring before multiplying avoids the cancellation that raw sums of squares suffer when
-    a few rows carry huge values.
+    A first aggregate finds the means. Each partition then centres its rows and forms its
+    own X'X and X'y with NumPy, and Spark sums those partial matrices position by position,
+    so only p x p numbers reach the driver. Centring before multiplying avoids the
+    cancellation that raw sums of squares suffer when a few rows carry huge values.
     """
     p = len(features)
     first = df.agg(
@@ -69,18 +89,20 @@ def moments(df: DataFrame, features: list[str], label: str) -> Moments:
         raise ValueError("cannot fit a regression on no rows")
     means = np.array([first[f"m{i}"] for i in range(p)], dtype=float)
     label_mean = float(first["my"])
-    centred = [(_value(f) - F.lit(float(means[i]))) for i, f in enumerate(features)]
-    yc = _value(label) - F.lit(label_mean)
-    pairs = [(i, j) for i in range(p) for j in range(i, p)]
-    second = df.agg(
-        *[F.sum(centred[i] * centred[j]).alias(f"g{i}_{j}") for i, j in pairs],
-        *[F.sum(centred[i] * yc).alias(f"c{i}") for i in range(p)],
-    ).first()
-    gram = np.zeros((p, p))
-    for i, j in pairs:
-        gram[i, j] = gram[j, i] = float(second[f"g{i}_{j}"])
-    cross = np.array([float(second[f"c{i}"]) for i in range(p)])
-    return Moments(n, means, label_mean, gram, cross)
+    values = df.select(*[_value(f).alias(f"x{i}") for i, f in enumerate(features)], _value(label).alias("y"))
+    partials = values.mapInPandas(
+        _partial_gram(means, label_mean, p), "gram array<double>, cross array<double>"
+    )
+    summed = (
+        partials.select(F.posexplode(F.concat("gram", "cross")).alias("pos", "v"))
+        .groupBy("pos")
+        .agg(F.sum("v").alias("v"))
+        .collect()
+    )
+    flat = np.zeros(p * p + p)
+    for row in summed:
+        flat[row["pos"]] = row["v"]
+    return Moments(n, means, label_mean, flat[: p * p].reshape(p, p), flat[p * p :])
 
 
 def _fit(m: Moments, features: list[str], beta: np.ndarray) -> LinearFit:

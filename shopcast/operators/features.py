@@ -44,13 +44,19 @@ def _area_counts(orders: DataFrame) -> DataFrame:
     )
 
 
-def _top_area() -> Column:
-    """Arg-max of the area count per user, smallest code on ties, as a struct (neg_n, o_area).
+def _top_area_key() -> Column:
+    """A LONG that orders (user, area) groups by count descending, then area ascending.
 
-    min over (-n, area) picks the largest count and then the smallest code; a user whose
-    rows all lack an area keeps (0, NULL).
+    -n fills the high 32 bits and the area, shifted to be non-negative, the low 32 bits; the
+    NULL-area group (count 0) only wins when the user has no other group.
     """
-    return F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("o_area").alias("o_area")))
+    shifted_area = F.coalesce(F.col("o_area").cast("long") - F.lit(-(2**31)), F.lit(0))
+    return (-F.col("n")) * F.lit(2**32) + shifted_area
+
+
+def _top_area_columns() -> list[Column]:
+    """Hash-aggregatable arg-max of the area count: the area and its count."""
+    return [F.min_by("o_area", _top_area_key()).alias("o_area"), F.max("n").cast("bigint").alias("max_count")]
 
 
 def top_area_with_count(orders: DataFrame, period: DateRange | None) -> DataFrame:
@@ -59,16 +65,7 @@ def top_area_with_count(orders: DataFrame, period: DateRange | None) -> DataFram
     `period=None` uses all rows. Users whose rows all lack an area get (NULL, 0).
     """
     rows = orders if period is None else orders.where(period.contains("o_date"))
-    return (
-        _area_counts(rows.select("user_id", "o_area", "o_sku_num"))
-        .groupBy("user_id")
-        .agg(_top_area().alias("top"))
-        .select(
-            "user_id",
-            F.col("top.o_area").alias("o_area"),
-            (-F.col("top.neg_n")).cast("bigint").alias("max_count"),
-        )
-    )
+    return _area_counts(rows.select("user_id", "o_area", "o_sku_num")).groupBy("user_id").agg(*_top_area_columns())
 
 
 def top_area_all_time(orders: DataFrame) -> DataFrame:
@@ -85,13 +82,7 @@ def order_features(orders: DataFrame, period: DateRange) -> DataFrame:
     return (
         _area_counts(orders.where(period.contains("o_date")).select("user_id", "o_area", "o_sku_num"))
         .groupBy("user_id")
-        .agg(F.sum("units").cast("bigint").alias("o_sku_sum"), _top_area().alias("top"))
-        .select(
-            "user_id",
-            "o_sku_sum",
-            F.col("top.o_area").alias("o_area"),
-            (-F.col("top.neg_n")).cast("bigint").alias("max_count"),
-        )
+        .agg(F.sum("units").cast("bigint").alias("o_sku_sum"), *_top_area_columns())
     )
 
 
