@@ -34,7 +34,8 @@ from shopcast.plans.forecast import (
     score_buyers,
     training_rows,
 )
-from shopcast.plans.snapshot import CLASSIFIER_FEATURES, month_starts, scoring_snapshot, snapshot_series, training_snapshot
+from shopcast.plans.series import Cutoff, snapshot_series_one_pass
+from shopcast.plans.snapshot import CLASSIFIER_FEATURES, month_starts, scoring_snapshot, training_snapshot
 from shopcast.runtime import materialize, shared_path
 from shopcast.sources.sinks import write_csv
 from shopcast.sources.tables import ShopData
@@ -132,7 +133,7 @@ def monthly_snapshot_series_job(spark: SparkSession, data_dir: str) -> DataFrame
     data = ShopData.from_folder(spark, data_dir)
     cutoffs = month_starts(as_date("2016-10-01"), as_date("2017-05-01"))
     path = shared_path(spark, "monthly_snapshot_series")
-    series = snapshot_series(data, cutoffs)
+    series = snapshot_series_one_pass(data, [Cutoff.monthly(c) for c in cutoffs])
     series.write.mode("overwrite").partitionBy("cutoff").parquet(path)
     return spark.read.parquet(path).select(*series.columns)
 
@@ -142,5 +143,5 @@ def backtest_forecast_series_job(spark: SparkSession, data_dir: str) -> DataFram
     earlier, and score each list against that month's buyers."""
     data = ShopData.from_folder(spark, data_dir)
     cutoffs = month_starts(as_date("2016-10-01"), as_date("2017-05-01"))
-    series = materialize(snapshot_series(data, cutoffs))
+    series = materialize(snapshot_series_one_pass(data, [Cutoff.monthly(c) for c in cutoffs]))
     return backtest(series, data, [c for c in cutoffs if add_months(c, 1) <= cutoffs[-1]])

@@ -25,6 +25,9 @@ FEATURES_VECTOR = "features"
 # Boosted-tree buyer classifier: 100 trees of depth 3, learning rate 0.1, logistic loss,
 # every row and feature for each tree, seed 123.
 BOOSTED_TREES = dict(maxIter=100, maxDepth=3, stepSize=0.1, subsamplingRate=1.0, featureSubsetStrategy="all", seed=123)
+# Training rows per partition for the boosted trees: every boosting round runs several
+# Spark jobs, so fewer, fuller partitions cut per-task overhead without limiting scale.
+ROWS_PER_TRAINING_PARTITION = 1_000_000
 # Predicted buyer when the probability reaches this value.
 BUYER_THRESHOLD = 0.5
 RIDGE_PENALTY = 1.0
@@ -45,6 +48,9 @@ def fit_boosted_classifier(
 ) -> PipelineModel:
     """Fit the boosted-tree buyer classifier on rows with a label."""
     rows = numeric_features(train.where(F.col(label).isNotNull()), features, [F.col(label).cast("double").alias(label)])
+    wanted = max(1, -(-rows.count() // ROWS_PER_TRAINING_PARTITION))
+    if rows.rdd.getNumPartitions() > wanted:
+        rows = rows.coalesce(wanted)
     settings = {**BOOSTED_TREES, **params}
     model = GBTClassifier(featuresCol=FEATURES_VECTOR, labelCol=label, lossType="logistic", **settings)
     return Pipeline(stages=[_assembler(features), model]).fit(rows)
