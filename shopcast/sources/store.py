@@ -20,14 +20,30 @@ SUCCESS_MARKER = "_SUCCESS"
 
 
 def input_version(df: DataFrame) -> str:
-    """A fingerprint of the files a DataFrame reads: their paths, sizes and change times."""
+    """A fingerprint of the files a DataFrame reads: their paths, sizes and change times.
+
+    Each folder is listed once, so the cost is one listing per folder rather than one
+    metadata call per file.
+    """
     spark = df.sparkSession
-    parts = []
-    for path in sorted(df.inputFiles()):
-        fs, hpath = hadoop_fs(spark, path)
-        status = fs.getFileStatus(hpath)
-        parts.append(f"{path}|{status.getLen()}|{status.getModificationTime()}")
-    return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:24]
+    wanted: dict[str, set[str]] = {}
+    for path in df.inputFiles():
+        parent, _, _ = path.rpartition("/")
+        wanted.setdefault(parent, set()).add(path)
+    digest = hashlib.sha256()
+    for parent in sorted(wanted):
+        fs, hpath = hadoop_fs(spark, parent)
+        stamps = {}
+        for status in fs.listStatus(hpath):
+            name = status.getPath().toString()
+            stamps[name] = f"{status.getLen()}|{status.getModificationTime()}"
+        for path in sorted(wanted[parent]):
+            stamp = stamps.get(path)
+            if stamp is None:
+                status = fs.getFileStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path))
+                stamp = f"{status.getLen()}|{status.getModificationTime()}"
+            digest.update(f"{path}|{stamp}\n".encode())
+    return digest.hexdigest()[:24]
 
 
 def store_key(operator: str, params: dict, version: str) -> str:

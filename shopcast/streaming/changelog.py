@@ -4,7 +4,8 @@ A stateful streaming aggregation in update mode emits, per micro-batch, the new
 the keys that changed. `append_changes` stores each micro-batch's rows under its own batch
 folder, replacing that folder if the batch is replayed after a failure, so every batch is
 applied exactly once. `latest_rows` reads the table as it stands: for each key, the row of
-the most recent batch.
+the most recent batch. `compact` folds everything up to the newest batch into one base, after
+which readers skip the older batch folders by partition pruning.
 """
 
 from __future__ import annotations
@@ -18,6 +19,9 @@ from pyspark.sql.types import LongType, StructField, StructType
 from shopcast.runtime import path_exists
 
 BATCH = "_batch"
+COMPACTED = "_compacted"
+# Compact once this many micro-batches have been stored since the last compaction.
+COMPACT_EVERY = 10
 
 
 def batch_path(table_path: str, batch_id: int) -> str:
@@ -38,11 +42,30 @@ def write_base(df: DataFrame, table_path: str) -> None:
     df.write.mode("overwrite").parquet(batch_path(table_path, -1))
 
 
+def _compacted_through(spark: SparkSession, table_path: str) -> int | None:
+    """The newest batch folded into the compacted base, if any (read from its marker)."""
+    marker = f"{table_path.rstrip('/')}/{COMPACTED}/through"
+    if not path_exists(spark, marker):
+        return None
+    rows = spark.read.text(marker).collect()
+    return int(rows[0][0]) if rows else None
+
+
+def _stored(spark: SparkSession, table_path: str, schema: StructType) -> DataFrame:
+    with_batch = StructType([*schema.fields, StructField(BATCH, LongType())])
+    stored = spark.read.schema(with_batch).parquet(table_path)
+    through = _compacted_through(spark, table_path)
+    if through is None:
+        return stored
+    base = spark.read.schema(schema).parquet(f"{table_path.rstrip('/')}/{COMPACTED}/{BATCH}={through}")
+    return base.withColumn(BATCH, F.lit(through).cast("long")).unionByName(stored.where(F.col(BATCH) > through))
+
+
 def latest_rows(spark: SparkSession, table_path: str, schema: StructType, keys: list[str]) -> DataFrame:
     """The current table: for each key (NULL keys included), its row from the latest batch."""
     if not path_exists(spark, table_path):
         return spark.createDataFrame([], schema)
-    stored = spark.read.schema(StructType([*schema.fields, StructField(BATCH, LongType())])).parquet(table_path)
+    stored = _stored(spark, table_path, schema)
     values = [f.name for f in schema.fields if f.name not in keys]
     if not values:
         return stored.select(*keys).distinct()
@@ -52,6 +75,24 @@ def latest_rows(spark: SparkSession, table_path: str, schema: StructType, keys:
     return latest.select(*[F.col(f.name) if f.name in keys else F.col(f"_row.{f.name}") for f in schema.fields])
 
 
+def compact(spark: SparkSession, table_path: str, schema: StructType, keys: list[str], every: int = COMPACT_EVERY) -> bool:
+    """Fold the table into a new compacted base when `every` batches arrived since the last.
+
+    Run between streaming runs (not while a query writes). Returns True when it compacted.
+    """
+    if not path_exists(spark, table_path):
+        return False
+    newest = spark.read.schema(StructType([StructField(BATCH, LongType())])).parquet(table_path).agg(F.max(BATCH)).first()[0]
+    through = _compacted_through(spark, table_path)
+    if newest is None or (through is not None and newest - through < every) or (through is None and newest + 1 < every):
+        return False
+    folded = latest_rows(spark, table_path, schema, keys)
+    root = f"{table_path.rstrip('/')}/{COMPACTED}"
+    folded.write.mode("overwrite").parquet(f"{root}/{BATCH}={newest}")
+    spark.createDataFrame([(str(newest),)], "value string").coalesce(1).write.mode("overwrite").text(f"{root}/through")
+    return True
+
+
 def run_until_caught_up(
     stream: DataFrame,
     table_path: str,

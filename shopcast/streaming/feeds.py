@@ -17,7 +17,7 @@ from shopcast.functions.dates import TRAILING_DAYS, DateRange
 from shopcast.operators.features import action_multi_window, action_window_columns, comment_score_counts
 from shopcast.operators.labels import profile_ids
 from shopcast.sources.schemas import ACTIONS, COMMENTS, ORDERS
-from shopcast.streaming.changelog import latest_rows, run_until_caught_up, write_base
+from shopcast.streaming.changelog import compact, latest_rows, run_until_caught_up, write_base
 
 # Files taken per micro-batch when a landing folder holds a backlog.
 FILES_PER_BATCH = 1
@@ -44,6 +44,7 @@ def stream_action_window_sums(
     stream = action_multi_window(read_feed(spark, source_dir, ACTIONS), feature_range, days)
     run_until_caught_up(stream, table, checkpoint)
     schema = StructType([StructField("user_id", LongType())] + [StructField(c, LongType()) for c in action_window_columns(days)])
+    compact(spark, table, schema, ["user_id"])
     return latest_rows(spark, table, schema, ["user_id"])
 
 
@@ -52,6 +53,7 @@ def stream_comment_score_counts(spark: SparkSession, source_dir: str, state_dir:
     table, checkpoint = _paths(state_dir)
     run_until_caught_up(comment_score_counts(read_feed(spark, source_dir, COMMENTS), feature_range), table, checkpoint)
     schema = StructType([StructField("user_id", LongType())] + [StructField(f"score_level_{k}", LongType()) for k in (1, 2, 3)])
+    compact(spark, table, schema, ["user_id"])
     return latest_rows(spark, table, schema, ["user_id"])
 
 
@@ -76,6 +78,7 @@ def stream_purchase_labels(
         .agg(F.min("o_date").alias("earliest_date"))
     )
     run_until_caught_up(firsts, table, checkpoint)
+    compact(spark, table, schema, ["user_id"])
     labels = latest_rows(spark, table, schema, ["user_id"])
     return labels.select("user_id", "earliest_date", F.col("earliest_date").isNotNull().cast("int").alias("bought"))
 
@@ -102,7 +105,11 @@ def stream_daily_action_totals(spark: SparkSession, source_dir: str, state_dir:
     run_until_caught_up(volume, volume_table, volume_checkpoint)
     run_until_caught_up(users, users_table, users_checkpoint)
     keys = [StructField("a_date", DateType()), StructField("a_type", IntegerType())]
-    v = latest_rows(spark, volume_table, StructType(keys + [StructField("action_rows", LongType()), StructField("units", LongType())]), ["a_date", "a_type"])
-    u = latest_rows(spark, users_table, StructType(keys + [StructField("users", LongType())]), ["a_date", "a_type"])
+    volume_schema = StructType(keys + [StructField("action_rows", LongType()), StructField("units", LongType())])
+    users_schema = StructType(keys + [StructField("users", LongType())])
+    compact(spark, volume_table, volume_schema, ["a_date", "a_type"])
+    compact(spark, users_table, users_schema, ["a_date", "a_type"])
+    v = latest_rows(spark, volume_table, volume_schema, ["a_date", "a_type"])
+    u = latest_rows(spark, users_table, users_schema, ["a_date", "a_type"])
     same_key = (v["a_date"] == u["a_date"]) & v["a_type"].eqNullSafe(u["a_type"])
     return v.join(u, same_key, "left").select(v["a_date"], v["a_type"], "action_rows", "units", "users")

@@ -165,3 +165,23 @@ def test_quarantine_splits_every_row_once(spark, small_dir, tmp_path):
     on_time = on_time_daily_totals(spark, state).agg(F.sum("action_rows")).first()[0]
     assert late.count() + on_time == actions.count()
     assert late.where(F.col("a_date").isNotNull() & (F.col("a_date") >= F.date_sub("high_water_mark", 7))).count() == 0
+
+
+def test_compaction_keeps_the_latest_rows(spark, tmp_path):
+    from pyspark.sql.types import LongType, StructField, StructType
+
+    from shopcast.streaming.changelog import append_changes, compact, latest_rows
+
+    schema = StructType([StructField("k", LongType()), StructField("v", LongType())])
+    table = str(tmp_path / "log")
+    write = append_changes(table)
+    for batch in range(12):
+        write(spark.createDataFrame([(batch % 3, batch), (None, batch)], schema), batch)
+    before = latest_rows(spark, table, schema, ["k"])
+    assert compact(spark, table, schema, ["k"], every=10)
+    write(spark.createDataFrame([(0, 100)], schema), 12)
+    after = latest_rows(spark, table, schema, ["k"])
+    expected = {r["k"]: r["v"] for r in before.collect()}
+    expected[0] = 100
+    assert {r["k"]: r["v"] for r in after.collect()} == expected
+    assert not compact(spark, table, schema, ["k"], every=10)
