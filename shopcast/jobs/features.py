@@ -85,6 +85,12 @@ def top_area_with_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.top_area_with_count(_orders(spark, data_dir), TRAIN_FEATURES)
 
 
+def top_area_row_number_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most frequent delivery area per user in the training feature range, picked by a
+    ranking window over per-area counts."""
+    return feat.top_area_row_number(_orders(spark, data_dir), TRAIN_FEATURES)
+
+
 def top_area_all_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most frequent delivery area per user over all orders."""
     return feat.top_area_all_time(_orders(spark, data_dir))

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopcast.functions.dates import as_date
 from shopcast.operators import reports, sketches
+from shopcast.plans.series import Cutoff, monthly_buy_rate
+from shopcast.plans.snapshot import month_starts
 from shopcast.periods import SCORE_FEATURES, TRAIN_FEATURES, TRAIN_LABELS
 from shopcast.plans.snapshot import feature_columns, scoring_snapshot, training_snapshot
 from shopcast.sources.tables import ShopData, read_table
@@ -69,3 +72,10 @@ def approx_order_quantity_quantiles_job(spark: SparkSession, data_dir: str) -> D
 def approx_distinct_skus_per_area_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct products ordered into each delivery area."""
     return sketches.approx_distinct_skus_per_area(read_table(spark, data_dir, "user_order"))
+
+
+def monthly_buy_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of profile users ordering in the month after each month start from 2016-05-01
+    to 2017-05-01 (both ends of each month included): how the label rate drifts."""
+    cutoffs = [Cutoff.monthly(c) for c in month_starts(as_date("2016-05-01"), as_date("2017-05-01"))]
+    return monthly_buy_rate(ShopData.from_folder(spark, data_dir), cutoffs)

@@ -101,13 +101,20 @@ def max_count_per_user(orders: DataFrame, period: DateRange) -> DataFrame:
 
 
 def top_area_row_number(orders: DataFrame, period: DateRange) -> DataFrame:
-    """Top area by window functions instead of aggregates: same result as
-    `top_area_with_count`, kept for comparison of the two plans."""
-    rows = orders.where(period.contains("o_date")).select("user_id", "o_area")
-    counted = rows.withColumn("n", F.count("o_area").over(Window.partitionBy("user_id", "o_area")))
+    """Top area through a ranking window instead of an arg-max aggregate; same rows as
+    `top_area_with_count`.
+
+    Rows are first counted per (user, area) with map-side combining, so the window only
+    orders each user's handful of area counts, never a hot group's raw rows.
+    """
+    counts = (
+        orders.where(period.contains("o_date"))
+        .groupBy("user_id", "o_area")
+        .agg(F.count("o_area").alias("n"))
+    )
     order = Window.partitionBy("user_id").orderBy(F.col("n").desc(), F.col("o_area").asc_nulls_last())
     return (
-        counted.withColumn("rn", F.row_number().over(order))
+        counts.withColumn("rn", F.row_number().over(order))
         .where(F.col("rn") == 1)
         .select("user_id", "o_area", F.col("n").cast("bigint").alias("max_count"))
     )

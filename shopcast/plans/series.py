@@ -126,3 +126,13 @@ def snapshot_series_one_pass(
         .join(series_actions(data.actions, cutoffs, closed, days), keys, "left")
     )
     return joined.select("cutoff", *LABEL_COLUMNS, *feature_columns(days))
+
+
+def monthly_buy_rate(data: ShopData, cutoffs: list[Cutoff], closed: str = "both") -> DataFrame:
+    """Per cutoff: profile users, how many ordered in the following label range, and the rate."""
+    labels = series_labels(data.users, data.orders, cutoffs, closed)
+    return labels.groupBy("cutoff").agg(
+        F.count(F.lit(1)).alias("users"),
+        F.sum("bought").cast("bigint").alias("buyers"),
+        (F.sum("bought") / F.count(F.lit(1))).alias("buy_rate"),
+    )
