@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopcast.functions.dates import add_months
+from shopcast.functions.dates import add_months, as_date
 from shopcast.ml.models import (
     buy_probability,
     days_to_purchase,
@@ -35,17 +35,24 @@ from shopcast.plans.forecast import (
     training_rows,
 )
 from shopcast.plans.series import Cutoff, snapshot_series_one_pass
-from shopcast.plans.snapshot import CLASSIFIER_FEATURES, month_starts, scoring_snapshot, training_snapshot
-from shopcast.runtime import materialize, shared_path
+from shopcast.plans.snapshot import CLASSIFIER_FEATURES, feature_columns, month_starts, training_snapshot
+from shopcast.runtime import fresh_path, materialize, shared_path
 from shopcast.sources.sinks import write_csv
 from shopcast.sources.tables import ShopData
-from shopcast.functions.dates import as_date
+
+
+# The training snapshot (cutoff 2017-04-01) and the scoring snapshot a month later.
+TRAIN_CUTOFF = Cutoff(TRAIN_FEATURES.end, TRAIN_FEATURES.start, TRAIN_LABELS.end)
+SCORE_CUTOFF = Cutoff(SCORE_FEATURES.end, SCORE_FEATURES.start, FORECAST_MONTH.end)
 
 
 def _snapshots(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Training rows (profile users, labelled) and scoring rows, computed in one pass over
+    each feed and checkpointed together."""
     data = ShopData.from_folder(spark, data_dir)
-    train = materialize(training_rows(training_snapshot(data, TRAIN_FEATURES, TRAIN_LABELS)))
-    score = materialize(scoring_snapshot(data, SCORE_FEATURES))
+    both = materialize(snapshot_series_one_pass(data, [TRAIN_CUTOFF, SCORE_CUTOFF]))
+    train = both.where(F.col("cutoff") == F.lit(TRAIN_CUTOFF.cutoff)).drop("cutoff")
+    score = both.where(F.col("cutoff") == F.lit(SCORE_CUTOFF.cutoff)).select("user_id", *feature_columns())
     return train, score
 
 
@@ -107,7 +114,7 @@ def rank_by_probability_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def classifier_save_reload_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the classifier, store it, reload it and score the later snapshot with the copy."""
     train, score = _snapshots(spark, data_dir)
-    path = shared_path(spark, "models", "buyer_classifier")
+    path = fresh_path(spark, "models", "buyer_classifier")
     save_model(fit_boosted_classifier(train, CLASSIFIER_FEATURES), path)
     return score_buyers(load_model(path), score).select("user_id", "prob")
 
@@ -132,7 +139,7 @@ def monthly_snapshot_series_job(spark: SparkSession, data_dir: str) -> DataFrame
     written as Parquet partitioned by cutoff."""
     data = ShopData.from_folder(spark, data_dir)
     cutoffs = month_starts(as_date("2016-10-01"), as_date("2017-05-01"))
-    path = shared_path(spark, "monthly_snapshot_series")
+    path = fresh_path(spark, "monthly_snapshot_series")
     series = snapshot_series_one_pass(data, [Cutoff.monthly(c) for c in cutoffs])
     series.write.mode("overwrite").partitionBy("cutoff").parquet(path)
     return spark.read.parquet(path).select(*series.columns)

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopcast.functions.dates import as_date
 from shopcast.operators import reports, sketches
-from shopcast.plans.series import Cutoff, monthly_buy_rate
-from shopcast.plans.snapshot import month_starts
+from shopcast.plans.series import Cutoff, monthly_buy_rate, paired_snapshots
 from shopcast.periods import SCORE_FEATURES, TRAIN_FEATURES, TRAIN_LABELS
-from shopcast.plans.snapshot import feature_columns, scoring_snapshot, training_snapshot
+from shopcast.plans.snapshot import feature_columns, month_starts, training_snapshot
 from shopcast.sources.tables import ShopData, read_table
 
 
@@ -29,9 +28,10 @@ def buyer_feature_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_feature_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature coverage and means of the training snapshot against the scoring snapshot."""
     data = ShopData.from_folder(spark, data_dir)
-    return reports.snapshot_feature_drift(
-        training_snapshot(data, TRAIN_FEATURES, TRAIN_LABELS), scoring_snapshot(data, SCORE_FEATURES), feature_columns()
-    )
+    train = Cutoff(TRAIN_FEATURES.end, TRAIN_FEATURES.start, TRAIN_LABELS.end)
+    score = Cutoff(SCORE_FEATURES.end, SCORE_FEATURES.start, SCORE_FEATURES.end)
+    training, scoring = paired_snapshots(data, train, score)
+    return reports.snapshot_feature_drift(training, scoring, feature_columns())
 
 
 def area_monthly_units_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,12 +27,6 @@ def repeated_rows(df: DataFrame) -> DataFrame:
     )
 
 
-def _absent_count(df: DataFrame, key: str, reference: DataFrame, ref_key: str, name: str) -> DataFrame:
-    """One row: number of rows of `df` whose key is absent from `reference`."""
-    ref = reference.select(F.col(ref_key).alias(key)).where(F.col(key).isNotNull()).distinct()
-    return df.select(key).join(ref, key, "left_anti").agg(F.count(F.lit(1)).cast("bigint").alias(name))
-
-
 def _long(table: str, wide: DataFrame) -> DataFrame:
     checks = wide.columns
     return wide.select(
@@ -43,6 +37,28 @@ def _long(table: str, wide: DataFrame) -> DataFrame:
     ).select("table_name", "c.check", "c.bad_rows")
 
 
+def _feed_checks(
+    table: str, df: DataFrame, checks: dict[str, Column], key: str, known: DataFrame, absent_name: str
+) -> DataFrame:
+    """All checks of one feed from a single scan.
+
+    The feed is grouped by all its columns (repeats collapse map-side into counts), so row
+    counts, repeats and per-row checks are sums over the distinct rows, and the key lookup
+    joins distinct rows rather than every row.
+    """
+    distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = F.col("_copies")
+    totals = distinct_rows.agg(
+        F.sum(copies).alias("rows"),
+        (F.sum(copies) - F.count(F.lit(1))).alias("repeated_rows"),
+        *[F.sum(F.when(cond, copies).otherwise(F.lit(0))).alias(name) for name, cond in checks.items()],
+    )
+    known_keys = known.where(F.col(key).isNotNull()).select(key).distinct()
+    absent = distinct_rows.join(known_keys, key, "left_anti").agg(F.sum(copies).alias(absent_name))
+    both = _long(table, totals).unionByName(_long(table, absent))
+    return both.select("table_name", "check", F.coalesce("bad_rows", F.lit(0)).cast("bigint").alias("bad_rows"))
+
+
 def raw_input_validation(
     users: DataFrame, orders: DataFrame, actions: DataFrame, comments: DataFrame
 ) -> DataFrame:
@@ -54,43 +70,45 @@ def raw_input_validation(
         _count_if(F.col("sex").isNull()).alias("null_sex"),
         _count_if(F.col("user_lv_cd").isNull()).alias("null_user_lv_cd"),
     )
-    order_checks = [
-        orders.agg(
-            F.count(F.lit(1)).alias("rows"),
-            _count_if(F.col("o_date").isNull()).alias("null_o_date"),
-            _count_if(F.col("o_area").isNull()).alias("null_o_area"),
-            _count_if(F.col("o_area") < 0).alias("negative_o_area"),
-            _count_if(F.col("o_sku_num").isNull()).alias("null_o_sku_num"),
-        ),
-        repeated_rows(orders),
-        _absent_count(orders, "user_id", users, "user_id", "unknown_user"),
-    ]
-    action_checks = [
-        actions.agg(
-            F.count(F.lit(1)).alias("rows"),
-            _count_if(F.col("a_date").isNull()).alias("null_a_date"),
-            _count_if(F.col("a_type").isNull()).alias("null_a_type"),
-            _count_if(F.col("a_type").isNotNull() & ~F.col("a_type").isin(1, 2)).alias("other_a_type"),
-            _count_if(F.col("a_num").isNull()).alias("null_a_num"),
-        ),
-        repeated_rows(actions),
-        _absent_count(actions, "user_id", users, "user_id", "unknown_user"),
-    ]
-    comment_checks = [
-        comments.agg(
-            F.count(F.lit(1)).alias("rows"),
-            _count_if(F.col("comment_create_tm").isNull()).alias("null_comment_create_tm"),
-            _count_if(F.col("score_level").isNull()).alias("null_score_level"),
-            _count_if(F.col("score_level") <= 0).alias("nonpositive_score_level"),
-        ),
-        repeated_rows(comments),
-        _absent_count(comments, "o_id", orders, "o_id", "unknown_order"),
-    ]
-    parts = [_long("user_basic_info", user_checks)]
-    parts += [_long("user_order", part) for part in order_checks]
-    parts += [_long("user_action", part) for part in action_checks]
-    parts += [_long("user_comment_score", part) for part in comment_checks]
-    return reduce(DataFrame.unionByName, parts)
+    order_checks = _feed_checks(
+        "user_order",
+        orders,
+        {
+            "null_o_date": F.col("o_date").isNull(),
+            "null_o_area": F.col("o_area").isNull(),
+            "negative_o_area": F.col("o_area") < 0,
+            "null_o_sku_num": F.col("o_sku_num").isNull(),
+        },
+        "user_id",
+        users,
+        "unknown_user",
+    )
+    action_checks = _feed_checks(
+        "user_action",
+        actions,
+        {
+            "null_a_date": F.col("a_date").isNull(),
+            "null_a_type": F.col("a_type").isNull(),
+            "other_a_type": F.col("a_type").isNotNull() & ~F.col("a_type").isin(1, 2),
+            "null_a_num": F.col("a_num").isNull(),
+        },
+        "user_id",
+        users,
+        "unknown_user",
+    )
+    comment_checks = _feed_checks(
+        "user_comment_score",
+        comments,
+        {
+            "null_comment_create_tm": F.col("comment_create_tm").isNull(),
+            "null_score_level": F.col("score_level").isNull(),
+            "nonpositive_score_level": F.col("score_level") <= 0,
+        },
+        "o_id",
+        orders,
+        "unknown_order",
+    )
+    return reduce(DataFrame.unionByName, [_long("user_basic_info", user_checks), order_checks, action_checks, comment_checks])
 
 
 def submission_validation(submissions: DataFrame, users: DataFrame, month: DateRange) -> DataFrame:

@@ -128,6 +128,15 @@ def snapshot_series_one_pass(
     return joined.select("cutoff", *LABEL_COLUMNS, *feature_columns(days))
 
 
+def paired_snapshots(data: ShopData, train: Cutoff, score: Cutoff, closed: str = "both") -> tuple[DataFrame, DataFrame]:
+    """A labelled training snapshot and a later scoring snapshot (features only) from one
+    pass over each feed; both hold one row per profile user."""
+    both = snapshot_series_one_pass(data, [train, score], closed)
+    training = both.where(F.col("cutoff") == F.lit(train.cutoff)).drop("cutoff")
+    scoring = both.where(F.col("cutoff") == F.lit(score.cutoff)).select("user_id", *feature_columns())
+    return training, scoring
+
+
 def monthly_buy_rate(data: ShopData, cutoffs: list[Cutoff], closed: str = "both") -> DataFrame:
     """Per cutoff: profile users, how many ordered in the following label range, and the rate."""
     labels = series_labels(data.users, data.orders, cutoffs, closed)

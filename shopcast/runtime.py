@@ -56,3 +56,23 @@ def hadoop_fs(spark: SparkSession, path: str):
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = hadoop_fs(spark, path)
     return bool(fs.exists(hpath))
+
+
+def recommended_settings(cores: int) -> dict[str, str]:
+    """Session settings these jobs are designed for, given the cluster's total cores.
+
+    Adaptive execution re-plans joins from measured sizes (broadcasting only small sides),
+    coalesces small shuffle partitions and splits skewed ones; shuffle partitions start at a
+    few per core; the UI stays off for batch runs; timestamps have no zone.
+    """
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(max(8, 3 * cores)),
+        "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
+        "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }

@@ -34,6 +34,16 @@ def read_csv_text(spark: SparkSession, path: str, encoding: str = "UTF-8") -> Da
     )
 
 
+def read_csv_inferred(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+    """A header CSV with column types inferred from the data (an extra pass over the files).
+
+    Prefer `read_csv_typed` with a declared schema for production feeds: inference costs a
+    full read and can pick different types for different exports of the same feed.
+    """
+    _allow_charset(spark, encoding)
+    return spark.read.option("header", "true").option("encoding", encoding).option("inferSchema", "true").csv(path)
+
+
 def _typed(raw: DataFrame, schema: StructType) -> tuple[list[Column], Column]:
     columns, failures = [], []
     present = set(raw.columns)

@@ -185,3 +185,15 @@ def test_compaction_keeps_the_latest_rows(spark, tmp_path):
     expected[0] = 100
     assert {r["k"]: r["v"] for r in after.collect()} == expected
     assert not compact(spark, table, schema, ["k"], every=10)
+
+
+def test_inferred_csv_read(spark, tmp_path):
+    from shopcast.sources.csv import read_csv_inferred
+
+    # Made-up rows.
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "x.csv").write_text("user_id,o_date,o_sku_num\n1,2017-02-01,3\n2,2017-02-02,\n")
+    df = read_csv_inferred(spark, str(tmp_path / "in"))
+    types = dict(df.dtypes)
+    assert types["user_id"] == "int" and types["o_date"] == "date" and types["o_sku_num"] == "int"
+    assert df.count() == 2
