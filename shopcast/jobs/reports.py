@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopcast.functions.dates import as_date
 from shopcast.operators import reports, sketches
-from shopcast.plans.series import Cutoff, monthly_buy_rate, paired_snapshots
+from shopcast.plans.series import Cutoff, monthly_buy_rate, snapshot_series_one_pass
 from shopcast.periods import SCORE_FEATURES, TRAIN_FEATURES, TRAIN_LABELS
 from shopcast.plans.snapshot import feature_columns, month_starts, training_snapshot
 from shopcast.sources.tables import ShopData, read_table
@@ -30,8 +30,8 @@ def snapshot_feature_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
     data = ShopData.from_folder(spark, data_dir)
     train = Cutoff(TRAIN_FEATURES.end, TRAIN_FEATURES.start, TRAIN_LABELS.end)
     score = Cutoff(SCORE_FEATURES.end, SCORE_FEATURES.start, SCORE_FEATURES.end)
-    training, scoring = paired_snapshots(data, train, score)
-    return reports.snapshot_feature_drift(training, scoring, feature_columns())
+    stacked = snapshot_series_one_pass(data, [train, score])
+    return reports.stacked_feature_drift(stacked, "cutoff", train.cutoff, score.cutoff, feature_columns())
 
 
 def area_monthly_units_job(spark: SparkSession, data_dir: str) -> DataFrame:

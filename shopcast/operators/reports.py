@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopcast.functions.dates import DateRange
@@ -51,24 +51,38 @@ def buyer_feature_summary(snapshot: DataFrame, features: list[str]) -> DataFrame
     return feature_coverage(rows, features, ["bought"]).select("bought", "feature", "users", "non_null", "mean")
 
 
-def snapshot_feature_drift(train: DataFrame, score: DataFrame, features: list[str]) -> DataFrame:
-    """Per feature: coverage and mean in two snapshots, and the shift of the mean."""
-    def stats(df: DataFrame, prefix: str) -> DataFrame:
-        return feature_coverage(df, features, []).select(
-            "feature",
-            F.col("non_null").alias(f"{prefix}_non_null"),
-            F.col("mean").alias(f"{prefix}_mean"),
+def stacked_feature_drift(stacked: DataFrame, key: str, train_key, score_key, features: list[str]) -> DataFrame:
+    """Feature drift between two snapshots stacked in one table and told apart by `key`.
+
+    One coverage aggregate over both snapshots, then the two rows per feature are laid side
+    by side.
+    """
+    stats = feature_coverage(stacked, features, [key])
+
+    def pick(column: str, value) -> Column:
+        return F.max(F.when(F.col(key) == F.lit(value), F.col(column)))
+
+    return (
+        stats.groupBy("feature")
+        .agg(
+            pick("non_null", train_key).alias("train_non_null"),
+            pick("mean", train_key).alias("train_mean"),
+            pick("non_null", score_key).alias("score_non_null"),
+            pick("mean", score_key).alias("score_mean"),
         )
+        .select("*", (F.col("score_mean") - F.col("train_mean")).alias("mean_shift"))
+    )
 
-    joined = stats(train.where(F.col("user_id").isNotNull()), "train").join(stats(score, "score"), "feature", "full")
-    return joined.select(
-        "feature",
-        "train_non_null",
-        "train_mean",
-        "score_non_null",
-        "score_mean",
-        (F.col("score_mean") - F.col("train_mean")).alias("mean_shift"),
+
+def snapshot_feature_drift(train: DataFrame, score: DataFrame, features: list[str]) -> DataFrame:
+    """Per feature: coverage and mean in a labelled training snapshot (orphan row excluded)
+    and in a scoring snapshot, and the shift of the mean."""
+    stacked = (
+        train.where(F.col("user_id").isNotNull())
+        .select(F.lit(0).alias("_snapshot"), *features)
+        .unionByName(score.select(F.lit(1).alias("_snapshot"), *features))
     )
+    return stacked_feature_drift(stacked, "_snapshot", 0, 1, features)
 
 
 def area_monthly_units(orders: DataFrame) -> DataFrame:
