@@ -13,9 +13,19 @@ from pyspark.sql import functions as F
 from shopcast.functions.scores import blended_score, date_error_score, rank_weight
 
 
-def _scored_rows(forecasts: DataFrame, truth: DataFrame) -> DataFrame:
-    """Forecast rows with true_date (NULL for non-buyers), weight, hit and day score."""
-    joined = forecasts.join(truth.select("user_id", "true_date"), "user_id", "left")
+def _scored_rows(forecasts: DataFrame, truth: DataFrame, match: str = "member") -> DataFrame:
+    """Forecast rows with true_date (NULL for non-buyers), weight, hit and day score.
+
+    match='member': a row hits when its user is in the truth. match='position': the truth is
+    itself ranked (a `rank` column) and a row hits when the truth names the same user at the
+    same rank.
+    """
+    if match == "member":
+        joined = forecasts.join(truth.select("user_id", "true_date"), "user_id", "left")
+    elif match == "position":
+        joined = forecasts.join(truth.select("rank", "user_id", "true_date"), ["rank", "user_id"], "left")
+    else:
+        raise ValueError(f"match must be 'member' or 'position', not {match!r}")
     hit = F.col("true_date").isNotNull()
     matched = hit & F.col("pred_date").isNotNull()
     return joined.select(
@@ -27,9 +37,9 @@ def _scored_rows(forecasts: DataFrame, truth: DataFrame) -> DataFrame:
     )
 
 
-def _list_scores(forecasts: DataFrame, truth: DataFrame, list_key: str) -> DataFrame:
+def _list_scores(forecasts: DataFrame, truth: DataFrame, list_key: str, match: str = "member") -> DataFrame:
     return (
-        _scored_rows(forecasts, truth)
+        _scored_rows(forecasts, truth, match)
         .groupBy(list_key)
         .agg(
             F.try_divide(F.sum(F.col("w") * F.col("hit")), F.sum("w")).alias("user_score"),
@@ -40,12 +50,16 @@ def _list_scores(forecasts: DataFrame, truth: DataFrame, list_key: str) -> DataF
     )
 
 
-def user_rank_score(forecasts: DataFrame, truth: DataFrame, list_key: str = "submission_id") -> DataFrame:
+def user_rank_score(
+    forecasts: DataFrame, truth: DataFrame, list_key: str = "submission_id", match: str = "member"
+) -> DataFrame:
     """Per list: sum of w*hit over sum of w with w = 1 / (1 + ln rank), and the hit count.
 
-    A hit is a row naming a user who really bought; repeated users count at each row.
+    By default a hit is a row naming a user who really bought; repeated users count at each
+    row. match='position' counts a hit only where a ranked truth has the same user at the
+    same rank.
     """
-    return _list_scores(forecasts, truth, list_key).select(list_key, "user_score", "hits")
+    return _list_scores(forecasts, truth, list_key, match).select(list_key, "user_score", "hits")
 
 
 def date_accuracy_score(forecasts: DataFrame, truth: DataFrame, list_key: str = "submission_id") -> DataFrame:

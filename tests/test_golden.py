@@ -177,6 +177,15 @@ def test_rank_weighted_hit_score(lists):
     assert row["user_score"] == pytest.approx(0.714281, abs=1e-6) and row["hits"] == 2
 
 
+def test_rank_weighted_hit_score_by_position(spark, lists):
+    forecast, _ = lists
+    ranked_truth = spark.createDataFrame(
+        [(1, 1, D(2017, 4, 11)), (2, 2, D(2017, 4, 1)), (3, 3, D(2017, 5, 1))], "rank int, user_id bigint, true_date date"
+    )
+    row = user_rank_score(forecast, ranked_truth, match="position").first()
+    assert row["user_score"] == pytest.approx(0.48376, abs=1e-5) and row["hits"] == 1
+
+
 def test_date_accuracy(lists):
     row = date_accuracy_score(*lists).first()
     assert row["date_score"] == pytest.approx((1 + 10 / 19) / 2) and row["matched"] == 2
