@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,8 +43,13 @@ def numbered(df: DataFrame, order: list[Column], rank_name: str = "rank") -> Dat
 def top_k(df: DataFrame, order: list[Column], k: int, rank_name: str = "rank") -> DataFrame:
     """The first k rows in `order`, numbered 1..k.
 
-    Spark plans orderBy + limit as a per-partition top-k followed by one merge of at most
-    k rows per partition, so no full sort happens; only the k kept rows are numbered.
+    Spark plans orderBy + limit as a top-k per partition followed by one merge of what the
+    partitions kept, so no full sort happens. The candidates are first checkpointed (computed
+    at full parallelism) and then read as about sqrt(P) partitions, each keeping its own top
+    k with a bounded heap, so the final merge sees at most sqrt(P) * k rows rather than P * k.
+    Only the k kept rows are numbered.
     """
-    kept = df.orderBy(*order).limit(k)
+    staged = materialize(df)
+    groups = max(1, math.isqrt(staged.rdd.getNumPartitions()))
+    kept = staged.coalesce(groups).orderBy(*order).limit(k)
     return kept.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias(rank_name), *df.columns)
