@@ -65,7 +65,8 @@ def top_area_with_count(orders: DataFrame, period: DateRange | None) -> DataFram
     `period=None` uses all rows. Users whose rows all lack an area get (NULL, 0).
     """
     rows = orders if period is None else orders.where(period.contains("o_date"))
-    return _area_counts(rows.select("user_id", "o_area", "o_sku_num")).groupBy("user_id").agg(*_top_area_columns())
+    counts = rows.groupBy("user_id", "o_area").agg(F.count("o_area").alias("n"))
+    return counts.groupBy("user_id").agg(*_top_area_columns())
 
 
 def top_area_all_time(orders: DataFrame) -> DataFrame:

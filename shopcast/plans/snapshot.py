@@ -25,17 +25,6 @@ from shopcast.periods import SCORE_FEATURES, TRAIN_FEATURES, TRAIN_LABELS
 from shopcast.sources.tables import ShopData
 
 LABEL_COLUMNS = ["user_id", "earliest_date", "bought"]
-FEATURE_COLUMNS = sorted(
-    [
-        *action_window_columns(TRAILING_DAYS),
-        "max_count",
-        "o_area",
-        "o_sku_sum",
-        "score_level_1",
-        "score_level_2",
-        "score_level_3",
-    ]
-)
 # The eight features the buyer classifier reads.
 CLASSIFIER_FEATURES = [
     "score_level_1",
@@ -50,6 +39,8 @@ CLASSIFIER_FEATURES = [
 
 
 def feature_columns(days: tuple[int, ...] = TRAILING_DAYS) -> list[str]:
+    """The snapshot's features in name order: the action window totals, the top area and
+    its count, units ordered and the three comment counts."""
     return sorted([*action_window_columns(days), "max_count", "o_area", "o_sku_sum", *[f"score_level_{k}" for k in (1, 2, 3)]])
 
 
@@ -108,7 +99,11 @@ def month_starts(first: dt.date, last: dt.date) -> list[dt.date]:
 
 def snapshot_series(data: ShopData, cutoffs: list[dt.date], feature_months: int = 9) -> DataFrame:
     """Training snapshots for several cutoffs, stacked with a `cutoff` column and without
-    the orphan row; each cutoff gives one row per profile user."""
+    the orphan row; each cutoff gives one row per profile user.
+
+    This builds one snapshot plan per cutoff; `plans.series.snapshot_series_one_pass` gives
+    the same rows from one pass over each feed and is what the jobs use.
+    """
     parts = []
     for cutoff in cutoffs:
         feature_range, label_range = cutoff_ranges(cutoff, feature_months)

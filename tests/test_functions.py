@@ -6,7 +6,6 @@ import datetime as dt
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from shopcast.functions.dates import DateRange, add_months, span, trailing_windows, truncated_offset
 from shopcast.functions.encoding import age_bucket, indicators
