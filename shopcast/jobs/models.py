@@ -36,7 +36,7 @@ from shopcast.plans.forecast import (
 )
 from shopcast.plans.series import Cutoff, snapshot_series_one_pass
 from shopcast.plans.snapshot import CLASSIFIER_FEATURES, feature_columns, month_starts, training_snapshot
-from shopcast.runtime import fresh_path, materialize, shared_path
+from shopcast.runtime import fresh_path, materialize, shared_path, stored_copy
 from shopcast.sources.sinks import write_csv
 from shopcast.sources.tables import ShopData
 
@@ -50,7 +50,7 @@ def _snapshots(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
     """Training rows (profile users, labelled) and scoring rows, computed in one pass over
     each feed and checkpointed together."""
     data = ShopData.from_folder(spark, data_dir)
-    both = materialize(snapshot_series_one_pass(data, [TRAIN_CUTOFF, SCORE_CUTOFF]))
+    both = stored_copy(snapshot_series_one_pass(data, [TRAIN_CUTOFF, SCORE_CUTOFF]), "paired_snapshots")
     train = both.where(F.col("cutoff") == F.lit(TRAIN_CUTOFF.cutoff)).drop("cutoff")
     score = both.where(F.col("cutoff") == F.lit(SCORE_CUTOFF.cutoff)).select("user_id", *feature_columns())
     return train, score
@@ -58,7 +58,7 @@ def _snapshots(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
 
 def _training(spark: SparkSession, data_dir: str) -> DataFrame:
     data = ShopData.from_folder(spark, data_dir)
-    return materialize(training_rows(training_snapshot(data, TRAIN_FEATURES, TRAIN_LABELS)))
+    return stored_copy(training_rows(training_snapshot(data, TRAIN_FEATURES, TRAIN_LABELS)), "training_rows")
 
 
 def boosted_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,5 +150,5 @@ def backtest_forecast_series_job(spark: SparkSession, data_dir: str) -> DataFram
     earlier, and score each list against that month's buyers."""
     data = ShopData.from_folder(spark, data_dir)
     cutoffs = month_starts(as_date("2016-10-01"), as_date("2017-05-01"))
-    series = materialize(snapshot_series_one_pass(data, [Cutoff.monthly(c) for c in cutoffs]))
+    series = stored_copy(snapshot_series_one_pass(data, [Cutoff.monthly(c) for c in cutoffs]), "monthly_series")
     return backtest(series, data, [c for c in cutoffs if add_months(c, 1) <= cutoffs[-1]])

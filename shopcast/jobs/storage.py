@@ -9,7 +9,7 @@ from shopcast.operators.features import PIVOT_ACTION_TYPES, PIVOT_SUMMED_TYPES,
 from shopcast.periods import FEBRUARY, TRAIN_FEATURES, TRAIN_LABELS
 from shopcast.plans.merge import profile_feature_merge, profile_snapshot_features
 from shopcast.plans.snapshot import snapshot_table_names, split_snapshot, training_snapshot
-from shopcast.runtime import materialize, shared_path
+from shopcast.runtime import shared_path, stored_copy
 from shopcast.sources.sinks import write_csv
 from shopcast.sources.store import input_version, reuse_or_compute, store_key, write_once
 from shopcast.sources.tables import ShopData, read_table
@@ -67,7 +67,7 @@ def write_training_snapshot(
 
     def tables() -> tuple[DataFrame, DataFrame]:
         if not snapshot:
-            snapshot.append(materialize(training_snapshot(data, feature_range, label_range)))
+            snapshot.append(stored_copy(training_snapshot(data, feature_range, label_range), "training_snapshot"))
         return split_snapshot(snapshot[0])
 
     write_once(spark, feat_path, key, lambda p: write_csv(tables()[0], p))

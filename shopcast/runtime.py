@@ -46,6 +46,19 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored_copy(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` as a Parquet table in a new folder under the shared folder and read it back.
+
+    Cuts lineage like `materialize`, but stores compressed columns, so later reads prune
+    columns and adaptive execution sees the real table size. Use it for wide intermediate
+    tables whose row order does not matter.
+    """
+    spark = df.sparkSession
+    path = fresh_path(spark, "stored", name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def hadoop_fs(spark: SparkSession, path: str):
     """The Hadoop FileSystem holding `path`, and the path as a Hadoop Path."""
     jvm = spark.sparkContext._jvm
