@@ -22,7 +22,8 @@ def buy_rate_by_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def buyer_feature_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature coverage and means of label-month buyers against non-buyers."""
     data = ShopData.from_folder(spark, data_dir)
-    return reports.buyer_feature_summary(training_snapshot(data, TRAIN_FEATURES, TRAIN_LABELS), feature_columns())
+    snapshot = training_snapshot(data, TRAIN_FEATURES, TRAIN_LABELS, orphans="drop")
+    return reports.buyer_feature_summary(snapshot, feature_columns())
 
 
 def snapshot_feature_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
