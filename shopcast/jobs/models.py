@@ -37,7 +37,7 @@ from shopcast.plans.forecast import (
 from shopcast.plans.series import Cutoff, snapshot_series_one_pass
 from shopcast.plans.snapshot import CLASSIFIER_FEATURES, feature_columns, month_starts, training_snapshot
 from shopcast.runtime import fresh_path, materialize, shared_path, stored_copy
-from shopcast.sources.sinks import write_csv
+from shopcast.sources.sinks import write_csv, write_parquet
 from shopcast.sources.tables import ShopData
 
 
@@ -141,7 +141,7 @@ def monthly_snapshot_series_job(spark: SparkSession, data_dir: str) -> DataFrame
     cutoffs = month_starts(as_date("2016-10-01"), as_date("2017-05-01"))
     path = fresh_path(spark, "monthly_snapshot_series")
     series = snapshot_series_one_pass(data, [Cutoff.monthly(c) for c in cutoffs])
-    series.write.mode("overwrite").partitionBy("cutoff").parquet(path)
+    write_parquet(series, path, partition_by=["cutoff"])
     return spark.read.parquet(path).select(*series.columns)
 
 

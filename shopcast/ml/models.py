@@ -128,12 +128,6 @@ def fit_lasso(train: DataFrame, features: list[str], label: str, penalty: float
     return linear.lasso(train, features, label, penalty)
 
 
-def predict(model: PipelineModel, df: DataFrame, features: list[str], keep: list[str], name: str) -> DataFrame:
-    """`keep` columns plus the model's prediction as `name`."""
-    scored = model.transform(numeric_features(df, features, keep))
-    return scored.select(*keep, F.col("prediction").alias(name))
-
-
 def coefficient_table(spark: SparkSession, model: PipelineModel, features: list[str]) -> DataFrame:
     """(term, coefficient) rows: one per feature, then 'intercept'."""
     fitted = model.stages[-1]

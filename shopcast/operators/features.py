@@ -230,13 +230,6 @@ def first_seen_quantity(orders: DataFrame, period: DateRange) -> DataFrame:
     return firsts.groupBy("user_id", "o_date").agg(F.sum("o_sku_num").cast("bigint").alias("o_sku_num"))
 
 
-def profile_indicator_columns() -> list[str]:
-    cols = [f"age_{'neg1' if b < 0 else b}" for b in AGE_BUCKETS]
-    cols += [f"sex_{s}" for s in SEX_CODES]
-    cols += [f"user_lv_cd_{lv}" for lv in LEVEL_CODES]
-    return cols
-
-
 def user_profile_features(users: DataFrame) -> DataFrame:
     """0/1 indicators for age bucket, sex and membership level, one row per profile row."""
     return users.select(

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopcast.functions.scores import blended_score, date_error_score, rank_weight
+from shopcast.operators.joins import attach_truth
 
 
 def _scored_rows(forecasts: DataFrame, truth: DataFrame, match: str = "member") -> DataFrame:
@@ -21,7 +22,7 @@ def _scored_rows(forecasts: DataFrame, truth: DataFrame, match: str = "member")
     same rank.
     """
     if match == "member":
-        joined = forecasts.join(truth.select("user_id", "true_date"), "user_id", "left")
+        joined = attach_truth(forecasts, truth.select("user_id", "true_date"))
     elif match == "position":
         joined = forecasts.join(truth.select("rank", "user_id", "true_date"), ["rank", "user_id"], "left")
     else:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from shopcast.functions.dates import DateRange, add_months, offset_to_date, truncated_offset
 from shopcast.ml.linear import LinearFit
 from shopcast.ml.models import buy_probability, days_to_purchase, fit_boosted_classifier, fit_ridge
+from shopcast.operators.joins import drop_unlabelled
 from shopcast.operators.labels import purchase_truth
 from shopcast.operators.metrics import forecast_evaluation
 from shopcast.operators.ranking import top_k
@@ -41,6 +42,12 @@ def training_rows(snapshot: DataFrame) -> DataFrame:
     return snapshot.where(F.col("user_id").isNotNull())
 
 
+def training_set(features: DataFrame, labels: DataFrame) -> DataFrame:
+    """Join a stored feature table to its label table and keep the labelled rows, for
+    snapshots that were written as two tables."""
+    return drop_unlabelled(features.join(labels, "user_id", "left"), "bought").where(F.col("user_id").isNotNull())
+
+
 def regressor_features() -> list[str]:
     return [*feature_columns(), "bought"]
 

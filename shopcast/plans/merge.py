@@ -15,7 +15,7 @@ from shopcast.operators.features import (
 from shopcast.operators.filters import COMMENT_LEVELS, comment_indicators
 from shopcast.operators.joins import left_join_features
 from shopcast.functions.encoding import value_suffix
-from shopcast.plans.snapshot import training_snapshot
+from shopcast.plans.snapshot import training_snapshot, zero_filled
 from shopcast.sources.tables import ShopData
 
 
@@ -60,4 +60,4 @@ def profile_feature_merge(data: ShopData, period: DateRange) -> DataFrame:
         [action_type_pivot(data.actions, period), top_area_all_time(data.orders), comment_counts, first_seen],
     )
     numeric = [c for c, t in merged.dtypes if c != "user_id" and t in ("int", "bigint", "double")]
-    return merged.fillna(0, subset=numeric)
+    return zero_filled(merged, numeric)

@@ -61,3 +61,20 @@ def test_scores(spark):
     assert got[1]["w"] == pytest.approx(1 / (1 + math.log(3)))
     assert got[1]["s"] == pytest.approx(10 / 19)
     assert 0 < got[2]["s"] < 1e-8
+
+
+def test_to_date_or_null(spark):
+    from shopcast.functions.dates import to_date_or_null
+
+    # Made-up strings, two of them malformed.
+    df = spark.createDataFrame([("2017-02-01",), ("2017-13-45",), ("soon",), (None,)], "s string")
+    got = [r[0] for r in df.select(to_date_or_null("s")).collect()]
+    assert got == [D(2017, 2, 1), None, None, None]
+
+
+def test_recommended_settings_scale_with_cores():
+    from shopcast.runtime import recommended_settings
+
+    settings = recommended_settings(1000)
+    assert settings["spark.sql.adaptive.enabled"] == "true"
+    assert int(settings["spark.sql.shuffle.partitions"]) == 3000

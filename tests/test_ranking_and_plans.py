@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shopcast.functions.dates import DateRange
+from shopcast.functions.dates import DateRange, trailing_windows
 from shopcast.operators.features import action_multi_window, action_window_sums
+from shopcast.operators.joins import full_join_tables
 from shopcast.operators.ranking import numbered, top_k
 from shopcast.plans.snapshot import training_snapshot
 from shopcast.sources.tables import ShopData, read_table
@@ -37,14 +38,10 @@ def test_multi_window_equals_single_windows(spark, small_dir, closed):
     actions = read_table(spark, small_dir, "user_action")
     rng = FEATURES.with_closed(closed)
     combined = action_multi_window(actions, rng)
-    from shopcast.functions.dates import trailing_windows
-
-    for w, window in trailing_windows(rng):
-        single = action_window_sums(actions, window, w)
-        cols = ["user_id", f"action_1_{w}", f"action_2_{w}"]
-        nonempty = single.where(F.coalesce(*[F.col(c) for c in cols[1:]]).isNotNull())
-        left = sorted(tuple(r) for r in combined.select(*cols).where(F.coalesce(*[F.col(c) for c in cols[1:]]).isNotNull()).collect())
-        assert left == sorted(tuple(r) for r in nonempty.collect())
+    singles = [action_window_sums(actions, window, w) for w, window in trailing_windows(rng)]
+    merged = full_join_tables(singles).select(*combined.columns)
+    merged = merged.where(F.coalesce(*[F.col(c) for c in combined.columns[1:]]).isNotNull())
+    assert combined.exceptAll(merged).count() == 0 and merged.exceptAll(combined).count() == 0
 
 
 def test_no_leak_law(spark, small_dir):

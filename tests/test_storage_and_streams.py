@@ -197,3 +197,26 @@ def test_inferred_csv_read(spark, tmp_path):
     types = dict(df.dtypes)
     assert types["user_id"] == "int" and types["o_date"] == "date" and types["o_sku_num"] == "int"
     assert df.count() == 2
+
+
+def test_snapshot_tables_round_trip_into_a_training_set(spark, small_dir, tmp_path):
+    from shopcast.plans.forecast import training_rows, training_set
+    from shopcast.plans.snapshot import feature_columns, split_snapshot, training_snapshot
+    from shopcast.sources.schemas import LABELS_CSV
+    from shopcast.sources.sinks import write_csv
+    from shopcast.sources.tables import ShopData
+    from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+
+    snapshot = training_snapshot(ShopData.from_folder(spark, small_dir))
+    features, labels = split_snapshot(snapshot)
+    write_csv(features, str(tmp_path / "feat"))
+    write_csv(labels, str(tmp_path / "label"))
+    feature_schema = StructType(
+        [StructField("user_id", LongType())]
+        + [StructField(c, IntegerType() if c == "o_area" else LongType()) for c in feature_columns()]
+    )
+    read_features = spark.read.schema(feature_schema).option("header", "true").csv(str(tmp_path / "feat"))
+    read_labels = spark.read.schema(LABELS_CSV).option("header", "true").csv(str(tmp_path / "label"))
+    assert same_rows(read_features, features) and same_rows(read_labels, labels)
+    joined = training_set(read_features, read_labels).select(*training_rows(snapshot).columns)
+    assert same_rows(joined, training_rows(snapshot))
