@@ -19,8 +19,9 @@ from shopcast.operators.labels import profile_ids
 from shopcast.sources.schemas import ACTIONS, COMMENTS, ORDERS
 from shopcast.streaming.changelog import compact, latest_rows, run_until_caught_up, write_base
 
-# Files taken per micro-batch when a landing folder holds a backlog.
-FILES_PER_BATCH = 1
+# Files taken per micro-batch when a landing folder holds a backlog: enough to keep a
+# cluster busy, few enough that a backlog is worked off in bounded steps.
+FILES_PER_BATCH = 100
 
 
 def read_feed(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -38,27 +39,40 @@ def stream_action_window_sums(
     state_dir: str,
     feature_range: DateRange,
     days: tuple[int, ...] = TRAILING_DAYS,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep the trailing-window browse and follow totals per user current as actions arrive."""
     table, checkpoint = _paths(state_dir)
-    stream = action_multi_window(read_feed(spark, source_dir, ACTIONS), feature_range, days)
+    stream = action_multi_window(read_feed(spark, source_dir, ACTIONS, files_per_batch), feature_range, days)
     run_until_caught_up(stream, table, checkpoint)
     schema = StructType([StructField("user_id", LongType())] + [StructField(c, LongType()) for c in action_window_columns(days)])
     compact(spark, table, schema, ["user_id"])
     return latest_rows(spark, table, schema, ["user_id"])
 
 
-def stream_comment_score_counts(spark: SparkSession, source_dir: str, state_dir: str, feature_range: DateRange) -> DataFrame:
+def stream_comment_score_counts(
+    spark: SparkSession,
+    source_dir: str,
+    state_dir: str,
+    feature_range: DateRange,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
     """Keep per-user good, medium and bad comment counts current as comment scores arrive."""
     table, checkpoint = _paths(state_dir)
-    run_until_caught_up(comment_score_counts(read_feed(spark, source_dir, COMMENTS), feature_range), table, checkpoint)
+    comments = read_feed(spark, source_dir, COMMENTS, files_per_batch)
+    run_until_caught_up(comment_score_counts(comments, feature_range), table, checkpoint)
     schema = StructType([StructField("user_id", LongType())] + [StructField(f"score_level_{k}", LongType()) for k in (1, 2, 3)])
     compact(spark, table, schema, ["user_id"])
     return latest_rows(spark, table, schema, ["user_id"])
 
 
 def stream_purchase_labels(
-    spark: SparkSession, users: DataFrame, source_dir: str, state_dir: str, label_range: DateRange
+    spark: SparkSession,
+    users: DataFrame,
+    source_dir: str,
+    state_dir: str,
+    label_range: DateRange,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep every profile user's earliest label-range order date and bought flag current as
     order lines arrive; orders by ids missing from the profiles are ignored.
@@ -71,7 +85,7 @@ def stream_purchase_labels(
     schema = StructType([StructField("user_id", LongType()), StructField("earliest_date", DateType())])
     write_base(profiles.select("user_id", F.lit(None).cast("date").alias("earliest_date")), table)
     firsts = (
-        read_feed(spark, source_dir, ORDERS)
+        read_feed(spark, source_dir, ORDERS, files_per_batch)
         .where(label_range.contains("o_date"))
         .join(profiles, "user_id", "left_semi")
         .groupBy("user_id")
@@ -83,7 +97,9 @@ def stream_purchase_labels(
     return labels.select("user_id", "earliest_date", F.col("earliest_date").isNotNull().cast("int").alias("bought"))
 
 
-def stream_daily_action_totals(spark: SparkSession, source_dir: str, state_dir: str) -> DataFrame:
+def stream_daily_action_totals(
+    spark: SparkSession, source_dir: str, state_dir: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Keep daily action rows, units and distinct users per action type current as actions
     arrive; a late row updates its own day.
 
@@ -92,7 +108,7 @@ def stream_daily_action_totals(spark: SparkSession, source_dir: str, state_dir:
     """
     volume_table, volume_checkpoint = _paths(f"{state_dir.rstrip('/')}/volume")
     users_table, users_checkpoint = _paths(f"{state_dir.rstrip('/')}/users")
-    dated = read_feed(spark, source_dir, ACTIONS).where(F.col("a_date").isNotNull())
+    dated = read_feed(spark, source_dir, ACTIONS, files_per_batch).where(F.col("a_date").isNotNull())
     volume = dated.groupBy("a_date", "a_type").agg(
         F.count(F.lit(1)).alias("action_rows"), F.sum("a_num").cast("bigint").alias("units")
     )

@@ -17,7 +17,7 @@ from pyspark.sql.types import DateType, IntegerType, LongType, StructField, Stru
 
 from shopcast.sources.schemas import ACTIONS
 from shopcast.streaming.changelog import BATCH, batch_path
-from shopcast.streaming.feeds import read_feed
+from shopcast.streaming.feeds import FILES_PER_BATCH, read_feed
 from shopcast.runtime import path_exists
 
 MARK_SCHEMA = StructType([StructField("max_date", DateType()), StructField(BATCH, LongType())])
@@ -38,7 +38,9 @@ def _high_water_mark(spark: SparkSession, marks_path: str, batch_id: int) -> dt.
     return marks.where(F.col(BATCH) < batch_id).agg(F.max("max_date")).first()[0]
 
 
-def quarantine_late_actions(spark: SparkSession, source_dir: str, state_dir: str, max_lateness_days: int) -> None:
+def quarantine_late_actions(
+    spark: SparkSession, source_dir: str, state_dir: str, max_lateness_days: int, files_per_batch: int = FILES_PER_BATCH
+) -> None:
     """Split the action feed into on-time daily totals and quarantined late rows."""
     root = state_dir.rstrip("/")
     marks_path, late_path, daily_path = f"{root}/marks", f"{root}/quarantine", f"{root}/daily"
@@ -68,7 +70,7 @@ def quarantine_late_actions(spark: SparkSession, source_dir: str, state_dir: str
         tagged.unpersist()
 
     query = (
-        read_feed(spark, source_dir, ACTIONS)
+        read_feed(spark, source_dir, ACTIONS, files_per_batch)
         .writeStream.option("checkpointLocation", f"{root}/checkpoint")
         .foreachBatch(split)
         .trigger(availableNow=True)

@@ -121,13 +121,13 @@ def test_streams_equal_batch_answers(spark, small_dir, tmp_path):
     users = read_table(spark, small_dir, "user_basic_info")
     for name, df in (("a", actions), ("c", comments), ("o", orders)):
         land(df, str(tmp_path / name), 3)
-    windows = feeds.stream_action_window_sums(spark, str(tmp_path / "a"), str(tmp_path / "s1"), FEATURES)
+    windows = feeds.stream_action_window_sums(spark, str(tmp_path / "a"), str(tmp_path / "s1"), FEATURES, files_per_batch=1)
     assert same_rows(windows, action_multi_window(actions, FEATURES))
-    counts = feeds.stream_comment_score_counts(spark, str(tmp_path / "c"), str(tmp_path / "s2"), FEATURES)
+    counts = feeds.stream_comment_score_counts(spark, str(tmp_path / "c"), str(tmp_path / "s2"), FEATURES, files_per_batch=1)
     assert same_rows(counts, comment_score_counts(comments, FEATURES))
-    labels = feeds.stream_purchase_labels(spark, users, str(tmp_path / "o"), str(tmp_path / "s3"), LABELS)
+    labels = feeds.stream_purchase_labels(spark, users, str(tmp_path / "o"), str(tmp_path / "s3"), LABELS, files_per_batch=1)
     assert same_rows(labels, purchase_label(users, orders, LABELS, "drop"))
-    daily = feeds.stream_daily_action_totals(spark, str(tmp_path / "a"), str(tmp_path / "s4"))
+    daily = feeds.stream_daily_action_totals(spark, str(tmp_path / "a"), str(tmp_path / "s4"), files_per_batch=1)
     assert same_rows(daily, daily_action_totals(actions))
 
 
@@ -136,9 +136,9 @@ def test_stream_resumes_without_double_counting(spark, small_dir, tmp_path):
     first, second = actions.randomSplit([0.5, 0.5], seed=1)
     land(first, str(tmp_path / "in"), 2)
     state = str(tmp_path / "state")
-    feeds.stream_action_window_sums(spark, str(tmp_path / "in"), state, FEATURES)
+    feeds.stream_action_window_sums(spark, str(tmp_path / "in"), state, FEATURES, files_per_batch=1)
     land(second, str(tmp_path / "in"), 2)
-    resumed = feeds.stream_action_window_sums(spark, str(tmp_path / "in"), state, FEATURES)
+    resumed = feeds.stream_action_window_sums(spark, str(tmp_path / "in"), state, FEATURES, files_per_batch=1)
     assert same_rows(resumed, action_multi_window(actions, FEATURES))
 
 
@@ -160,7 +160,7 @@ def test_quarantine_splits_every_row_once(spark, small_dir, tmp_path):
     actions = read_table(spark, small_dir, "user_action")
     land(actions, str(tmp_path / "in"), 4)
     state = str(tmp_path / "q")
-    quarantine_late_actions(spark, str(tmp_path / "in"), state, max_lateness_days=7)
+    quarantine_late_actions(spark, str(tmp_path / "in"), state, max_lateness_days=7, files_per_batch=1)
     late = quarantined_rows(spark, state)
     on_time = on_time_daily_totals(spark, state).agg(F.sum("action_rows")).first()[0]
     assert late.count() + on_time == actions.count()
