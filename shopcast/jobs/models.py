@@ -21,6 +21,7 @@ from shopcast.ml.models import (
     load_model,
     save_model,
     coefficient_table,
+    feature_importances,
 )
 from shopcast.operators.ranking import numbered
 from shopcast.periods import FORECAST_MONTH, SCORE_FEATURES, TRAIN_FEATURES, TRAIN_LABELS
@@ -70,6 +71,13 @@ def boosted_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return buy_probability(model, train, CLASSIFIER_FEATURES, ["user_id", "bought"], flag=None)
 
 
+def boosted_feature_importance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each of the eight classifier features contributes to the boosted trees'
+    splits when fitted on the training snapshot."""
+    model = fit_boosted_classifier(_training(spark, data_dir), CLASSIFIER_FEATURES)
+    return feature_importances(spark, model, CLASSIFIER_FEATURES)
+
+
 def logistic_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of the L2-penalised logistic regression of bought on the classifier
     features."""

@@ -77,6 +77,13 @@ def buy_probability(
     return scorer.transform(staged).select(*keep, *outputs)
 
 
+def feature_importances(spark: SparkSession, model: PipelineModel, features: list[str]) -> DataFrame:
+    """(feature, importance): each feature's share of the trees' split gain, summing to 1."""
+    values = model.stages[-1].featureImportances.toArray()
+    schema = StructType([StructField("feature", StringType(), False), StructField("importance", DoubleType(), False)])
+    return spark.createDataFrame([(f, float(v)) for f, v in zip(features, values)], schema)
+
+
 def save_model(model: PipelineModel, path: str) -> None:
     """Store a fitted model, replacing any model at `path`."""
     model.write().overwrite().save(path)
