@@ -9,16 +9,16 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def sql_statement(name: str) -> str:
     """The statement for `name`; a `{{other}}` line is replaced by the statement for `other`."""
     text = resources.files("shopcast.jobs").joinpath("sql", f"{name}.sql").read_text()
-    for other in available():
+    for other in statement_names():
         marker = "{{" + other + "}}"
         if marker in text:
-            text = text.replace(marker, reference_sql(other))
+            text = text.replace(marker, sql_statement(other))
     return text
 
 
-def available() -> list[str]:
+def statement_names() -> list[str]:
     folder = resources.files("shopcast.jobs").joinpath("sql")
     return sorted(p.name[: -len(".sql")] for p in folder.iterdir() if p.name.endswith(".sql"))

@@ -7,7 +7,7 @@ import importlib
 import pytest
 
 from oracle import assert_same_rows
-from shopcast.jobs.reference_sql import available, reference_sql
+from shopcast.jobs.statements import sql_statement, statement_names
 
 JOB_MODULES = ["features", "snapshots", "evaluation", "quality", "reports", "models", "storage"]
 SLOW = {"monthly_snapshot_series"}
@@ -21,16 +21,16 @@ def job(name: str):
     raise LookupError(name)
 
 
-@pytest.mark.parametrize("name", [n for n in available() if n not in SLOW])
+@pytest.mark.parametrize("name", [n for n in statement_names() if n not in SLOW])
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
 def test_job_matches_sql(spark, request, name, tables):
     data_dir = request.getfixturevalue(tables)
-    assert_same_rows(job(name)(spark, data_dir), data_dir, reference_sql(name))
+    assert_same_rows(job(name)(spark, data_dir), data_dir, sql_statement(name))
 
 
 def test_monthly_series_matches_sql(spark, small_dir):
-    assert_same_rows(job("monthly_snapshot_series")(spark, small_dir), small_dir, reference_sql("monthly_snapshot_series"))
+    assert_same_rows(job("monthly_snapshot_series")(spark, small_dir), small_dir, sql_statement("monthly_snapshot_series"))
 
 
 def test_stored_pivot_matches_sql(spark, odd_dir):
-    assert_same_rows(job("feature_table_reuse")(spark, odd_dir), odd_dir, reference_sql("action_type_pivot"))
+    assert_same_rows(job("feature_table_reuse")(spark, odd_dir), odd_dir, sql_statement("action_type_pivot"))
