@@ -86,3 +86,27 @@ def test_purchase_label_brute_force(spark, rows, profiles):
     if orphan_days:
         expected.add((None, min(orphan_days), 1))
     assert got == expected
+
+
+quantity_rows = st.lists(
+    st.tuples(st.integers(1, 4), maybe_day, st.one_of(st.none(), st.integers(0, 5))),
+    max_size=30,
+)
+
+
+@SETTINGS
+@given(rows=quantity_rows)
+def test_first_seen_quantity_brute_force(spark, rows):
+    from shopcast.operators.features import first_seen_quantity
+
+    period = DateRange("2017-02-01", "2017-03-01", "left")
+    df = spark.createDataFrame(rows, "user_id bigint, o_date date, o_sku_num int")
+    got = {(r["user_id"], r["o_date"], r["o_sku_num"]) for r in first_seen_quantity(df, period).collect()}
+    firsts = {}
+    for u, d, q in rows:
+        if d is not None and q is not None and period.start <= d < period.end:
+            firsts[(u, q)] = min(d, firsts.get((u, q), d))
+    totals = {}
+    for (u, q), d in firsts.items():
+        totals[(u, d)] = totals.get((u, d), 0) + q
+    assert got == {(u, d, t) for (u, d), t in totals.items()}
