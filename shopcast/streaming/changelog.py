@@ -93,6 +93,27 @@ def compact(spark: SparkSession, table_path: str, schema: StructType, keys: list
     return True
 
 
+def start_continuous(
+    stream: DataFrame,
+    table_path: str,
+    checkpoint_path: str,
+    every: str = "1 minute",
+    output_mode: str = "update",
+    name: str | None = None,
+):
+    """Keep the table current from now on, one micro-batch per `every`; returns the running
+    StreamingQuery. Readers use `latest_rows`; `compact` may run between queries' lives."""
+    writer = (
+        stream.writeStream.outputMode(output_mode)
+        .option("checkpointLocation", checkpoint_path)
+        .foreachBatch(append_changes(table_path))
+        .trigger(processingTime=every)
+    )
+    if name:
+        writer = writer.queryName(name)
+    return writer.start()
+
+
 def run_until_caught_up(
     stream: DataFrame,
     table_path: str,

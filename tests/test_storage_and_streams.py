@@ -220,3 +220,21 @@ def test_snapshot_tables_round_trip_into_a_training_set(spark, small_dir, tmp_pa
     assert same_rows(read_features, features) and same_rows(read_labels, labels)
     joined = training_set(read_features, read_labels).select(*training_rows(snapshot).columns)
     assert same_rows(joined, training_rows(snapshot))
+
+
+def test_continuous_stream_keeps_the_table_current(spark, small_dir, tmp_path):
+    from pyspark.sql.types import LongType, StructField, StructType
+
+    from shopcast.operators.features import comment_score_counts
+    from shopcast.streaming.changelog import latest_rows, start_continuous
+
+    comments = read_table(spark, small_dir, "user_comment_score")
+    land(comments, str(tmp_path / "in"), 2)
+    stream = comment_score_counts(feeds.read_feed(spark, str(tmp_path / "in"), comments.schema, 1), FEATURES)
+    query = start_continuous(stream, str(tmp_path / "t"), str(tmp_path / "ck"), every="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    schema = StructType([StructField("user_id", LongType())] + [StructField(f"score_level_{k}", LongType()) for k in (1, 2, 3)])
+    assert same_rows(latest_rows(spark, str(tmp_path / "t"), schema, ["user_id"]), comment_score_counts(comments, FEATURES))
