@@ -40,19 +40,19 @@ class Cutoff:
         return DateRange(self.cutoff, self.label_end, closed)
 
 
-def _before(day: Column, bound: Column, closed: str) -> Column:
-    return day <= bound if closed == "both" else day < bound
-
-
 def _tag(df: DataFrame, day: Column, cutoffs: list[Cutoff], ranges: list[DateRange]) -> DataFrame:
-    """Rows once per cutoff whose range contains `day`, with columns cutoff and feature_start."""
+    """Rows once per cutoff whose range contains `day`, with columns cutoff and feature_start.
+
+    Each row yields one candidate per cutoff (NULL where the range misses the day) and the
+    NULLs are dropped right away; plain conditionals keep this inside generated code.
+    """
     entries = F.array(
         *[
             F.when(r.contains(day), F.struct(F.lit(c.cutoff).alias("cutoff"), F.lit(c.feature_start).alias("feature_start")))
             for c, r in zip(cutoffs, ranges)
         ]
     )
-    tagged = df.where(span(ranges).contains(day)).select("*", F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("_tag"))
+    tagged = df.where(span(ranges).contains(day)).select("*", F.explode(entries).alias("_tag")).where(F.col("_tag").isNotNull())
     return tagged.select("*", F.col("_tag.cutoff").alias("cutoff"), F.col("_tag.feature_start").alias("feature_start")).drop("_tag")
 
 
@@ -63,11 +63,21 @@ def series_actions(actions: DataFrame, cutoffs: list[Cutoff], closed: str, days:
     ]
     rows = actions.where(F.col("a_type").isin(*WINDOW_ACTION_TYPES) & F.col("a_num").isNotNull())
     tagged = _tag(rows.select("user_id", "a_date", "a_type", "a_num"), F.col("a_date"), cutoffs, reach)
-    day, cut = F.col("a_date"), F.col("cutoff")
+    # Days from each action to its cutoff, computed once; windows become integer bounds.
+    tagged = tagged.select(
+        "cutoff",
+        "user_id",
+        "a_type",
+        "a_num",
+        F.datediff(F.col("cutoff"), F.col("a_date")).alias("_before"),
+        F.datediff(F.col("cutoff"), F.col("feature_start")).alias("_reach"),
+    )
+    before = F.col("_before")
+    lowest = 0 if closed == "both" else 1
 
     def window(w: int) -> Column:
-        start = F.col("feature_start") if w == 0 else F.date_sub(cut, w)
-        return (day >= start) & _before(day, cut, closed)
+        upper = F.col("_reach") if w == 0 else F.lit(w)
+        return (before >= lowest) & (before <= upper)
 
     sums = {
         f"action_{t}_{w}": F.sum(F.when(window(w) & (F.col("a_type") == t), F.col("a_num"))).cast("bigint")
