@@ -18,15 +18,6 @@ def _count_if(cond: Column) -> Column:
     return F.count(F.when(cond, F.lit(1)))
 
 
-def repeated_rows(df: DataFrame) -> DataFrame:
-    """One row, one column `repeated_rows`: rows minus distinct whole rows."""
-    return (
-        df.groupBy(*df.columns)
-        .agg(F.count(F.lit(1)).alias("_copies"))
-        .agg(F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("bigint").alias("repeated_rows"))
-    )
-
-
 def _long(table: str, wide: DataFrame) -> DataFrame:
     checks = wide.columns
     return wide.select(
