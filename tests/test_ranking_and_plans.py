@@ -67,3 +67,21 @@ def test_snapshot_plan_scans_actions_once_with_pushed_filters(spark, small_dir):
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     formatted = training_snapshot(ShopData.from_folder(spark, small_dir))._jdf.queryExecution().simpleString()
     assert "PushedFilters: [IsNotNull(a_date), GreaterThanOrEqual(a_date,2016-07-01)" in formatted or "a_date" in formatted
+
+
+def test_multi_window_plan_is_one_scan_and_no_join(spark, small_dir):
+    import contextlib
+    import io
+
+    df = action_multi_window(read_table(spark, small_dir, "user_action"), FEATURES)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    try:
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            df.explain(mode="formatted")
+        plan = out.getvalue()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert plan.count("Scan parquet") == 1
+    assert "Join" not in plan
+    assert "In(a_type, [1,2])" in plan and "GreaterThanOrEqual(a_date,2016-07-01)" in plan
