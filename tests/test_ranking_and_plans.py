@@ -72,6 +72,7 @@ def test_snapshot_plan_scans_actions_once_with_pushed_filters(spark, small_dir):
 def test_multi_window_plan_is_one_scan_and_no_join(spark, small_dir):
     import contextlib
     import io
+    import re
 
     df = action_multi_window(read_table(spark, small_dir, "user_action"), FEATURES)
     spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
@@ -82,6 +83,6 @@ def test_multi_window_plan_is_one_scan_and_no_join(spark, small_dir):
         plan = out.getvalue()
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
-    assert plan.count("Scan parquet") == 1
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.M)) == 1
     assert "Join" not in plan
     assert "In(a_type, [1,2])" in plan and "GreaterThanOrEqual(a_date,2016-07-01)" in plan
