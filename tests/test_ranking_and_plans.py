@@ -30,7 +30,7 @@ def test_top_k_is_bounded_and_ordered(spark):
     assert [r["rank"] for r in kept] == list(range(1, 8))
     assert [r["id"] for r in kept] == [0, 5, 10, 15, 20, 25, 30]
     plan = top_k(df, [F.col("day").asc()], 7)._jdf.queryExecution().executedPlan().toString()
-    assert "TakeOrderedAndProject" in plan
+    assert "TakeOrderedAndProject" in plan and "Coalesce" in plan
 
 
 @pytest.mark.parametrize("closed", ["both", "left"])
@@ -85,4 +85,7 @@ def test_multi_window_plan_is_one_scan_and_no_join(spark, small_dir):
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.M)) == 1
     assert "Join" not in plan
+    # Map-side partial sums run before the shuffle, so a hot user costs one row per task.
+    exchange = re.search(r"^\(\d+\) Exchange", plan, re.M)
+    assert exchange is not None and 0 <= plan.find("partial_sum") < exchange.start()
     assert "In(a_type, [1,2])" in plan and "GreaterThanOrEqual(a_date,2016-07-01)" in plan
