@@ -55,6 +55,18 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/{SUCCESS_MARKER}")
 
 
+class IncompleteTable(RuntimeError):
+    """Raised when a table's writer has not committed it (no commit marker)."""
+
+
+def read_completed_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a header CSV table only if its write committed, so readers never see the part
+    files of a write that was stopped half-way."""
+    if not is_complete(spark, path):
+        raise IncompleteTable(f"{path} has no {SUCCESS_MARKER}; its write did not finish")
+    return spark.read.schema(schema).option("header", "true").csv(path)
+
+
 def reuse_or_compute(
     spark: SparkSession,
     root: str,

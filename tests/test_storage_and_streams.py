@@ -238,3 +238,18 @@ def test_continuous_stream_keeps_the_table_current(spark, small_dir, tmp_path):
         query.stop()
     schema = StructType([StructField("user_id", LongType())] + [StructField(f"score_level_{k}", LongType()) for k in (1, 2, 3)])
     assert same_rows(latest_rows(spark, str(tmp_path / "t"), schema, ["user_id"]), comment_score_counts(comments, FEATURES))
+
+
+def test_readers_refuse_an_uncommitted_table(spark, tmp_path):
+    import pytest
+
+    from shopcast.sources.schemas import LABELS_CSV
+    from shopcast.sources.store import IncompleteTable, read_completed_csv
+
+    path = tmp_path / "labels"
+    # Made-up rows.
+    spark.createDataFrame([(1, None, 0)], LABELS_CSV).write.option("header", "true").csv(str(path))
+    assert read_completed_csv(spark, str(path), LABELS_CSV).count() == 1
+    (path / "_SUCCESS").unlink()
+    with pytest.raises(IncompleteTable):
+        read_completed_csv(spark, str(path), LABELS_CSV)
