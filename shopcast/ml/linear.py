@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 
+ROWS_PER_TASK = 1_000_000
+
+
 @dataclass(frozen=True)
 class Moments:
     n: int
@@ -90,6 +93,11 @@ def moments(df: DataFrame, features: list[str], label: str) -> Moments:
     means = np.array([first[f"m{i}"] for i in range(p)], dtype=float)
     label_mean = float(first["my"])
     values = df.select(*[_value(f).alias(f"x{i}") for i, f in enumerate(features)], _value(label).alias("y"))
+    # About a million rows per Python task: small inputs do not pay for many idle workers,
+    # large ones keep their parallelism.
+    wanted = max(1, -(-n // ROWS_PER_TASK))
+    if values.rdd.getNumPartitions() > wanted:
+        values = values.coalesce(wanted)
     partials = values.mapInPandas(
         _partial_gram(means, label_mean, p), "gram array<double>, cross array<double>"
     )
