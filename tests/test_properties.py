@@ -110,3 +110,49 @@ def test_first_seen_quantity_brute_force(spark, rows):
     for (u, q), d in firsts.items():
         totals[(u, d)] = totals.get((u, d), 0) + q
     assert got == {(u, d, t) for (u, d), t in totals.items()}
+
+
+comment_rows = st.lists(
+    st.tuples(
+        st.integers(1, 4),
+        st.one_of(st.none(), st.datetimes(min_value=dt.datetime(2017, 1, 25), max_value=dt.datetime(2017, 4, 3))),
+        st.one_of(st.none(), st.integers(-1, 4)),
+    ),
+    max_size=30,
+)
+
+
+@SETTINGS
+@given(rows=comment_rows)
+def test_comment_counts_brute_force(spark, rows):
+    from shopcast.operators.features import comment_score_counts
+
+    df = spark.createDataFrame(rows, "user_id bigint, comment_create_tm timestamp_ntz, score_level int")
+    got = {r["user_id"]: (r["score_level_1"], r["score_level_2"], r["score_level_3"]) for r in comment_score_counts(df, FEATURES).collect()}
+    expected = {}
+    for user in {u for u, _, _ in rows}:
+        kept = [lv for u, t, lv in rows if u == user and t is not None and lv is not None and lv > 0 and FEATURES.start <= t.date() <= FEATURES.end]
+        if kept:
+            expected[user] = tuple((kept.count(k) or None) for k in (1, 2, 3))
+    assert got == expected
+
+
+@SETTINGS
+@given(rows=action_rows)
+def test_type_pivot_brute_force(spark, rows):
+    from shopcast.operators.features import action_type_pivot
+
+    period = DateRange("2017-02-01", "2017-03-01", "left")
+    df = spark.createDataFrame(rows, "user_id bigint, a_date date, a_type int, a_num int")
+    got = {r["user_id"]: tuple(r[f"action_{k}"] for k in (0, 1, 2, 3, 4)) for r in action_type_pivot(df, period).collect()}
+    expected = {}
+    for user in {u for u, d, _, _ in rows if d is not None and period.start <= d < period.end}:
+        mine = [(t, n) for u, d, t, n in rows if u == user and d is not None and period.start <= d < period.end]
+        cells = []
+        for k in (0, 1, 2, 3, 4):
+            if k in (1, 2):
+                cells.append(sum((n or 0) for t, n in mine if t == k))
+            else:
+                cells.append(sum(1 for t, _ in mine if t == k))
+        expected[user] = tuple(cells)
+    assert got == expected
