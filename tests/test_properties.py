@@ -156,3 +156,19 @@ def test_type_pivot_brute_force(spark, rows):
                 cells.append(sum(1 for t, _ in mine if t == k))
         expected[user] = tuple(cells)
     assert got == expected
+
+
+@SETTINGS
+@given(
+    scores=st.lists(st.one_of(st.none(), st.integers(0, 3).map(float)), min_size=1, max_size=60),
+    parts=st.integers(1, 7),
+)
+def test_numbering_brute_force(spark, scores, parts):
+    from pyspark.sql import functions as F
+
+    from shopcast.operators.ranking import numbered
+
+    df = spark.createDataFrame(list(enumerate(scores)), "id long, score double").repartition(parts)
+    got = {r["id"]: r["rank"] for r in numbered(df, [F.col("score").desc_nulls_last(), F.col("id").asc()]).collect()}
+    order = sorted(range(len(scores)), key=lambda i: (scores[i] is None, -(scores[i] or 0.0), i))
+    assert got == {i: pos + 1 for pos, i in enumerate(order)}
