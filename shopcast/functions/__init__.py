@@ -1 +1 @@
-
+"""Column expressions: date ranges and windows, categorical encodings, list scores."""
