@@ -36,3 +36,14 @@ def test_paired_snapshots(spark, odd_dir, closed):
     assert same_rows(training, expected_train.select(*training.columns))
     assert same_rows(scoring, expected_score.select(*scoring.columns))
     assert training.where(F.col("user_id").isNull()).count() == 0
+
+
+def test_snapshot_ignores_row_order_and_partitioning(spark, odd_dir):
+    data = ShopData.from_folder(spark, odd_dir)
+    shuffled = ShopData(
+        data.users.repartition(7),
+        data.orders.repartition(7, "o_area"),
+        data.actions.repartition(7, "a_date"),
+        data.comments.repartition(3),
+    )
+    assert same_rows(training_snapshot(shuffled), training_snapshot(data))
