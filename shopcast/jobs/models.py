@@ -1,8 +1,8 @@
 """Model jobs: buyer classifiers, days-to-purchase regressors and the purchase forecast.
 
-Snapshots are checkpointed to the shared folder before fitting, so the many passes a model
-makes read stored rows instead of recomputing the joins, and a lost executor does not
-replay the whole lineage.
+Snapshots are written as Parquet tables in the shared folder before fitting, so the many
+passes a model makes read stored rows instead of recomputing the joins, and a lost executor
+does not replay the whole lineage.
 """
 
 from __future__ import annotations
@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 from shopcast.functions.dates import add_months, as_date
 from shopcast.ml.models import (
     buy_probability,
+    coefficient_table,
     days_to_purchase,
+    feature_importances,
     fit_boosted_classifier,
     fit_lasso,
     fit_logistic,
     fit_ridge,
     load_model,
     save_model,
-    coefficient_table,
-    feature_importances,
 )
 from shopcast.operators.ranking import numbered
 from shopcast.periods import FORECAST_MONTH, SCORE_FEATURES, TRAIN_FEATURES, TRAIN_LABELS
@@ -49,7 +49,7 @@ SCORE_CUTOFF = Cutoff(SCORE_FEATURES.end, SCORE_FEATURES.start, FORECAST_MONTH.e
 
 def _snapshots(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Training rows (profile users, labelled) and scoring rows, computed in one pass over
-    each feed and checkpointed together."""
+    each feed and stored together."""
     data = ShopData.from_folder(spark, data_dir)
     both = stored_copy(snapshot_series_one_pass(data, [TRAIN_CUTOFF, SCORE_CUTOFF]), "paired_snapshots")
     train = both.where(F.col("cutoff") == F.lit(TRAIN_CUTOFF.cutoff)).drop("cutoff")
