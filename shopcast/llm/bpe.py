@@ -48,7 +48,7 @@ def encode_texts(docs: DataFrame, encoder: WordEncoder) -> DataFrame:
     """
     docs = docs.drop("token_ids")
     shared = docs.sparkSession.sparkContext.broadcast(encoder)
-    schema = T.StructType(docs.schema.fields).add("token_ids", T.ArrayType(T.IntegerType()))
+    schema = T.StructType([*docs.schema.fields]).add("token_ids", T.ArrayType(T.IntegerType()))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared.value
@@ -72,7 +72,7 @@ def decode_texts(encoded: DataFrame, encoder: WordEncoder) -> DataFrame:
     """
     encoded = encoded.drop("decoded")
     shared = encoded.sparkSession.sparkContext.broadcast(encoder)
-    schema = T.StructType(encoded.schema.fields).add("decoded", "string")
+    schema = T.StructType([*encoded.schema.fields]).add("decoded", "string")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = shared.value.tokens.__getitem__

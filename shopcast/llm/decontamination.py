@@ -50,7 +50,7 @@ def with_benchmark_hits(
     ranges = T.ArrayType(T.StructType().add("first", "integer").add("end", "integer"))
     item_type = benchmark.schema["item_id"].dataType
     plain = docs.schema.fields
-    schema = T.StructType(plain).add("n_words", "long").add("hit_words", ranges).add("hit_items", T.ArrayType(item_type))
+    schema = T.StructType([*plain]).add("n_words", "long").add("hit_words", ranges).add("hit_items", T.ArrayType(item_type))
 
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = max(1, math.ceil(size / pass_bytes))

@@ -73,7 +73,7 @@ def with_language(docs: DataFrame, network: LanguageNetwork) -> DataFrame:
     """
     docs = docs.drop("lang_pred", "score")
     shared = docs.sparkSession.sparkContext.broadcast(network)
-    schema = T.StructType(docs.schema.fields).add("lang_pred", "string").add("score", "double")
+    schema = T.StructType([*docs.schema.fields]).add("lang_pred", "string").add("score", "double")
     has_letter = "_has_letter"
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

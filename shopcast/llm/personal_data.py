@@ -50,7 +50,7 @@ def with_personal_data(docs: DataFrame) -> DataFrame:
     """
     docs = docs.drop("spans")
     span = T.StructType().add("kind", "string").add("start", "integer").add("end", "integer")
-    schema = T.StructType(docs.schema.fields).add("spans", T.ArrayType(span))
+    schema = T.StructType([*docs.schema.fields]).add("spans", T.ArrayType(span))
     arrow_span = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

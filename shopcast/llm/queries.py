@@ -52,7 +52,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         found.withColumn("basic", F.filter("spans", lambda s: s["kind"].isin(*basic)))
         .select(
             "doc_id",
-            *[F.size(F.filter("basic", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in basic],
+            *[F.expr(f"CAST(size(filter(basic, s -> s.kind = '{kind}')) AS LONG) AS n_{kind}") for kind in basic],
             F.sha2(span_text("basic"), 256).alias("base_sha256"),
             span_text().alias("spans"),
         )
