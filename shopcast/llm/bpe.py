@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -22,7 +23,7 @@ from pyspark.sql import types as T
 WORD_END = "</w>"
 
 #: Encoded words that a worker remembers.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 
 #: Larger than any token id.
 PAIR_BASE = 1 << 24
@@ -75,12 +76,15 @@ def decode_texts(encoded: DataFrame, encoder: WordEncoder) -> DataFrame:
     schema = T.StructType([*encoded.schema.fields]).add("decoded", "string")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = shared.value.tokens.__getitem__
+        known = shared.value.tokens
+        tokens = pa.array([known.get(i) for i in range(max(known) + 1)], pa.string())
         for batch in batches:
             for at in range(0, batch.num_rows, _ROWS):
                 part = batch.slice(at, _ROWS)
-                texts = [" ".join(map(token, ids.as_py() or ())) for ids in part.column("token_ids")]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=schema.names)
+                ids = part.column("token_ids")
+                ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False))
+                lists = pa.ListArray.from_arrays(pa.array([0, *ends], pa.int32()), tokens.take(ids.flatten()))
+                yield pa.RecordBatch.from_arrays([*part.columns, pc.binary_join(lists, " ")], names=schema.names)
 
     return encoded.mapInArrow(decode, schema)
 
