@@ -31,7 +31,7 @@ from shopcast.runtime import materialize, stored_copy
 SIZE_RATIO = 1.5
 
 #: Text that one search task holds; larger families are searched in several parts.
-FAMILY_PART_BYTES = 32 << 20
+FAMILY_PART_BYTES = 8 << 20
 
 
 def near_duplicate_components(
@@ -155,7 +155,7 @@ def _shared_keys(originals: DataFrame) -> DataFrame:
     """
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, _COMBINED_ROWS) for b in batches for i in range(0, b.num_rows, _COMBINED_ROWS)):
             lists = batch.column("keys")
             keys = lists.flatten().to_numpy(zero_copy_only=False)
             docs = np.repeat(batch.column("doc_id").to_numpy(), lists.value_lengths().to_numpy())
@@ -164,7 +164,9 @@ def _shared_keys(originals: DataFrame) -> DataFrame:
             first = np.ones(len(keys), dtype=bool)
             first[1:] = keys[1:] != keys[:-1]
             least = docs[first][np.cumsum(first) - 1]
-            pairs = np.unique(np.stack([docs, least])[:, docs != least], axis=1)
+            pairs = np.stack([docs, least])[:, docs != least]
+            pairs = pairs[:, np.lexsort(pairs)]
+            pairs = pairs[:, np.append(True, np.any(np.diff(pairs), axis=0))[: pairs.shape[1]]]
             none = pa.nulls(int(first.sum()), pa.int64())
             yield pa.RecordBatch.from_arrays([pa.array(keys[first]), pa.array(docs[first]), none], names=_KEYED)
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in (pairs[0], pairs[0], pairs[1])], names=_KEYED)
@@ -175,6 +177,9 @@ def _shared_keys(originals: DataFrame) -> DataFrame:
     return combined.select("doc_id", F.coalesce("linked", smallest).alias("linked")).where("doc_id <> linked")
 
 
+#: Documents whose keys are combined at a time.
+_COMBINED_ROWS = 2_000
+
 _KEYED = ["key", "doc_id", "linked"]
 
 
