@@ -1,32 +1,39 @@
 """Exact penalised least squares from distributed sufficient statistics.
 
-Two passes compute the means and then the centred cross-products of the features and the
-label (a p x p matrix, p being the number of features). Those statistics
-determine the ridge and lasso minima, which are solved exactly on the driver: ridge by one
-linear solve, lasso by following the regularisation path down to the requested penalty.
-Memory on the driver is O(p^2) whatever the number of rows.
+One pass finds the range of the values, a second sums the products of all pairs of columns as
+whole numbers, without rounding. Ridge solves its equations in fractions; lasso follows the
+regularisation path to find which features take part, and solves theirs in fractions. Memory on
+the driver is O(p^2) for p features, whatever the number of rows.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from fractions import Fraction
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+#: Values are summed in digits of so many bits, for so many rows at a time, that floating-point
+#: sums of products of two digits stay exact.
+DIGIT_BITS = 20
+EXACT_ROWS = 4096
+DIGITS = 3
 
-ROWS_PER_TASK = 1_000_000
+#: Leading bits that are kept of each column's values.
+VALUE_BITS = 57
 
 
 @dataclass(frozen=True)
 class Moments:
     n: int
-    means: np.ndarray
-    label_mean: float
-    gram: np.ndarray  # centred X'X
-    cross: np.ndarray  # centred X'y
+    means: list[Fraction]
+    label_mean: Fraction
+    gram: list[list[Fraction]]  # centred X'X
+    cross: list[Fraction]  # centred X'y
 
 
 @dataclass(frozen=True)
@@ -55,75 +62,94 @@ def _value(name: str) -> Column:
     return F.coalesce(F.col(name).cast("double"), F.lit(0.0))
 
 
-def _partial_gram(means: np.ndarray, label_mean: float, p: int):
-    """mapInPandas function: one row per partition with its centred X'X and X'y."""
+def _digit_products(scale: np.ndarray):
+    """mapInPandas function: sums of products of all pairs of columns, by pair of digits."""
 
     def run(batches):
         import pandas as pd
 
-        gram, cross = np.zeros((p, p)), np.zeros(p)
+        total = 0
         for batch in batches:
-            values = batch.to_numpy(dtype=float)
-            x = values[:, :p] - means
-            y = values[:, p] - label_mean
-            gram += x.T @ x
-            cross += x.T @ y
-        yield pd.DataFrame({"gram": [gram.ravel().tolist()], "cross": [cross.tolist()]})
+            whole = np.rint(batch.to_numpy(dtype=float) * scale).astype(np.int64)
+            for at in range(0, len(whole), EXACT_ROWS):
+                rest, digits = whole[at : at + EXACT_ROWS], []
+                for _ in range(DIGITS - 1):
+                    digits.append(rest & ((1 << DIGIT_BITS) - 1))
+                    rest = rest >> DIGIT_BITS
+                columns = np.concatenate([*digits, rest], axis=1).astype(float)
+                total = total + (columns.T @ columns).astype(np.int64).astype(object)
+        if isinstance(total, np.ndarray):
+            flat = total.ravel()
+            yield pd.DataFrame({"pos": np.arange(len(flat)), "v": [str(v) for v in flat]})
 
     return run
 
 
 def moments(df: DataFrame, features: list[str], label: str) -> Moments:
-    """Centred second moments of features and label.
+    """Centred second moments of features and label, as exact fractions.
 
-    A first aggregate finds the means. Each partition then centres its rows and forms its
-    own X'X and X'y with NumPy, and Spark sums those partial matrices position by position,
-    so only p x p numbers reach the driver. Centring before multiplying avoids the
-    cancellation that raw sums of squares suffer when a few rows carry huge values.
+    Each partition multiplies its rows with NumPy digit by digit, and Spark sums the partial
+    matrices position by position, so only O(p^2) numbers reach the driver. Whole numbers below
+    2^57 enter unrounded; other columns keep VALUE_BITS bits, counted from their largest value.
     """
-    p = len(features)
-    first = df.agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.avg(_value(f)).alias(f"m{i}") for i, f in enumerate(features)],
-        F.avg(_value(label)).alias("my"),
+    values = df.select(F.lit(1.0).alias("one"), *[_value(f).alias(f"x{i}") for i, f in enumerate([*features, label])])
+    names = values.columns
+    seen = values.agg(
+        F.array(*[F.max(F.abs(c)) for c in names]).alias("largest"),
+        F.array(*[F.bool_and(F.col(c) == F.floor(c)) for c in names]).alias("whole"),
     ).first()
-    n = int(first["n"])
-    if n == 0:
+    if seen["largest"][0] is None:
         raise ValueError("cannot fit a regression on no rows")
-    means = np.array([first[f"m{i}"] for i in range(p)], dtype=float)
-    label_mean = float(first["my"])
-    values = df.select(*[_value(f).alias(f"x{i}") for i, f in enumerate(features)], _value(label).alias("y"))
-    # About a million rows per Python task: small inputs do not pay for many idle workers,
-    # large ones keep their parallelism.
-    wanted = max(1, -(-n // ROWS_PER_TASK))
-    if values.rdd.getNumPartitions() > wanted:
-        values = values.coalesce(wanted)
-    partials = values.mapInPandas(
-        _partial_gram(means, label_mean, p), "gram array<double>, cross array<double>"
-    )
+    room = [VALUE_BITS - math.frexp(largest)[1] for largest in seen["largest"]]
+    bits = [min(0, left) if whole else left for left, whole in zip(room, seen["whole"])]
     summed = (
-        partials.select(F.posexplode(F.concat("gram", "cross")).alias("pos", "v"))
+        values.mapInPandas(_digit_products(np.exp2(bits)), "pos long, v string")
         .groupBy("pos")
-        .agg(F.sum("v").alias("v"))
+        .agg(F.sum(F.col("v").cast("decimal(38,0)")).alias("v"))
         .collect()
     )
-    flat = np.zeros(p * p + p)
+    k = len(names)
+    products = [[0] * k for _ in names]
     for row in summed:
-        flat[row["pos"]] = row["v"]
-    return Moments(n, means, label_mean, flat[: p * p].reshape(p, p), flat[p * p :])
+        (digit_i, i), (digit_j, j) = (divmod(x, k) for x in divmod(row["pos"], k * DIGITS))
+        products[i][j] += int(row["v"]) << (DIGIT_BITS * (digit_i + digit_j))
+    exact = [[Fraction(v) / Fraction(2) ** (a + b) for v, b in zip(row, bits)] for row, a in zip(products, bits)]
+    n, sums = exact[0][0], exact[0]
+    centred = [[v - a * b / n for v, b in zip(row, sums)] for row, a in zip(exact, sums)]
+    return Moments(
+        n=int(n),
+        means=[s / n for s in sums[1:-1]],
+        label_mean=sums[-1] / n,
+        gram=[row[1:-1] for row in centred[1:-1]],
+        cross=[row[-1] for row in centred[1:-1]],
+    )
+
 
+def solve_exactly(matrix: list[list[Fraction]], right: list[Fraction]) -> list[Fraction]:
+    """Solve a positive definite system by elimination in fractions."""
+    rows = [[*row, r] for row, r in zip(matrix, right)]
+    for i, pivot in enumerate(rows):
+        for row in rows[i + 1 :]:
+            if row[i]:
+                factor = row[i] / pivot[i]
+                row[i:] = [a - factor * b for a, b in zip(row[i:], pivot[i:])]
+    solution: list[Fraction] = []
+    for i, row in reversed(list(enumerate(rows))):
+        known = sum((a * x for a, x in zip(row[i + 1 : -1], solution)), Fraction(0))
+        solution.insert(0, (row[-1] - known) / row[i])
+    return solution
 
-def _fit(m: Moments, features: list[str], beta: np.ndarray) -> LinearFit:
-    intercept = m.label_mean - float(m.means @ beta)
+
+def _fit(m: Moments, features: list[str], beta: list[Fraction]) -> LinearFit:
+    intercept = m.label_mean - sum(mean * b for mean, b in zip(m.means, beta))
     return LinearFit(tuple(features), tuple(float(b) for b in beta), float(intercept))
 
 
 def ridge(df: DataFrame, features: list[str], label: str, penalty: float) -> LinearFit:
     """Minimise sum((y - b - x.beta)^2) + penalty * sum(beta^2), intercept unpenalised."""
     m = moments(df, features, label)
-    p = len(features)
-    beta = np.linalg.solve(m.gram + penalty * np.eye(p), m.cross) if p else np.zeros(0)
-    return _fit(m, features, beta)
+    penalised = [[v + Fraction(penalty) * (i == j) for j, v in enumerate(row)] for i, row in enumerate(m.gram)]
+    return _fit(m, features, solve_exactly(penalised, m.cross))
 
 
 def _solve_scaled(gram: np.ndarray, rhs: np.ndarray) -> np.ndarray:
@@ -196,5 +222,13 @@ def lasso_from_moments(gram: np.ndarray, cross: np.ndarray, level: float) -> np.
 def lasso(df: DataFrame, features: list[str], label: str, penalty: float) -> LinearFit:
     """Minimise sum((y - b - x.beta)^2) / (2n) + penalty * sum(|beta|), intercept unpenalised."""
     m = moments(df, features, label)
-    beta = lasso_from_moments(m.gram, m.cross, penalty * m.n)
+    level = Fraction(penalty) * m.n
+    path = lasso_from_moments(np.array(m.gram, dtype=float), np.array(m.cross, dtype=float), float(level))
+    active = [j for j, b in enumerate(path) if b]
+    beta = [Fraction(0)] * len(features)
+    solved = solve_exactly(
+        [[m.gram[i][j] for j in active] for i in active], [m.cross[i] - level * int(np.sign(path[i])) for i in active]
+    )
+    for j, b in zip(active, solved):
+        beta[j] = b
     return _fit(m, features, beta)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 # Charsets every JVM supports; others (such as GBK) need Spark's legacy charset switch.
 STANDARD_CHARSETS = {"UTF-8", "US-ASCII", "ISO-8859-1", "UTF-16", "UTF-16BE", "UTF-16LE", "UTF-32"}
@@ -30,6 +30,8 @@ def read_csv_text(spark: SparkSession, path: str, encoding: str = "UTF-8") -> Da
         .option("encoding", encoding)
         .option("inferSchema", "false")
         .option("mode", "PERMISSIVE")
+        # Files whose headers differ raise an error instead of mixing up their columns.
+        .option("enforceSchema", "false")
         .csv(path)
     )
 
@@ -51,6 +53,8 @@ def _typed(raw: DataFrame, schema: StructType) -> tuple[list[Column], Column]:
         if field.name in present:
             text = F.col(f"`{field.name}`")
             value = F.trim(text).try_cast(field.dataType)
+            if isinstance(field.dataType, DateType):  # a cast alone would take '2017' for a day
+                value = F.when(F.trim(text).rlike(r"^\d{4}-\d{2}-\d{2}$"), value)
             failures.append(text.isNotNull() & (F.trim(text) != "") & value.isNull())
         else:
             value = F.lit(None).cast(field.dataType)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -41,6 +43,31 @@ def test_ridge_equals_closed_form(regression_rows):
     assert fit.intercept == pytest.approx(y.mean() - x.mean(0) @ beta, rel=1e-9)
 
 
+def test_ridge_is_exact_on_ill_conditioned_whole_numbers(spark):
+    """Made-up counts of very different sizes, two of them almost equal, solved in fractions."""
+    rng = np.random.default_rng(1)
+    a = rng.integers(0, 40_000_000, 500)
+    rows = [(int(v), int(v) + int(d), int(b), int(y)) for v, d, b, y in zip(a, a % 2, a % 3, rng.integers(0, 31, 500))]
+    fit = linear.ridge(spark.createDataFrame(rows, "a long, b long, c long, y long"), ["a", "b", "c"], "y", 1.0)
+    n = len(rows)
+    sums = [sum(r[i] for r in rows) for i in range(4)]
+    centred = [[Fraction(sum(r[i] * r[j] for r in rows)) - Fraction(sums[i] * sums[j], n) for j in range(4)] for i in range(3)]
+    beta = [Fraction(b) for b in fit.coefficients]
+    # Cramer's rule, independent of the elimination under test.
+    m = [[centred[i][j] + (i == j) for j in range(3)] for i in range(3)]
+
+    def det(t):
+        return (
+            t[0][0] * (t[1][1] * t[2][2] - t[1][2] * t[2][1])
+            - t[0][1] * (t[1][0] * t[2][2] - t[1][2] * t[2][0])
+            + t[0][2] * (t[1][0] * t[2][1] - t[1][1] * t[2][0])
+        )
+
+    for j, b in enumerate(beta):
+        swapped = [[centred[i][3] if k == j else m[i][k] for k in range(3)] for i in range(3)]
+        assert float(b) == pytest.approx(float(det(swapped) / det(m)), rel=1e-12)
+
+
 @pytest.mark.parametrize("penalty", [0.01, 0.1, 0.5])
 def test_lasso_meets_optimality_conditions(regression_rows, penalty):
     df, x, y = regression_rows

@@ -65,8 +65,8 @@ def test_snapshot_plan_scans_actions_once_with_pushed_filters(spark, small_dir):
     plan = training_snapshot(ShopData.from_folder(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("user_action.parquet") == 1
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    formatted = training_snapshot(ShopData.from_folder(spark, small_dir))._jdf.queryExecution().simpleString()
-    assert "PushedFilters: [IsNotNull(a_date), GreaterThanOrEqual(a_date,2016-07-01)" in formatted or "a_date" in formatted
+    scan = next(line for line in plan.splitlines() if "user_action.parquet" in line)
+    assert "GreaterThanOrEqual(a_date,2016-07-01)" in scan.partition("PushedFilters")[2]
 
 
 def test_multi_window_plan_is_one_scan_and_no_join(spark, small_dir):

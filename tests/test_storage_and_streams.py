@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from shopcast.functions.dates import DateRange
 from shopcast.operators.features import action_multi_window, comment_score_counts
 from shopcast.operators.labels import purchase_label
 from shopcast.operators.reports import daily_action_totals, user_activity_daily
-from shopcast.sources.csv import PARSE_FAILED, parse_failure_count, read_csv_typed
+from shopcast.sources.csv import PARSE_FAILED, parse_failure_count, read_csv_typed, read_csv_text
 from shopcast.sources.schemas import ORDERS, USERS
 from shopcast.sources.store import is_complete, reuse_or_compute, write_once
 from shopcast.sources.tables import read_table
@@ -55,6 +56,24 @@ def test_gbk_and_utf8_give_the_same_rows(spark, tmp_path):
     utf8 = read_csv_typed(spark, str(tmp_path / "utf8"), USERS)
     assert same_rows(gbk, utf8) and gbk.count() == 2
     assert gbk.where(F.col("age").isNull()).count() == 1
+    names = [r["备注"] for r in read_csv_text(spark, str(tmp_path / "gbk"), encoding="GBK").orderBy("user_id").collect()]
+    assert names == ["张三", "李四"]
+
+
+def test_incomplete_dates_are_parse_failures(spark, tmp_path):
+    """Made-up lines with dates that a plain cast would complete or cut."""
+    lines = ["user_id,o_date", "1,2017", "2,2017-02", "3,2017-02-01 junk", "4,2017-02-30", "5, 2017-02-01 ", "6,"]
+    (tmp_path / "orders.csv").write_text("\n".join(lines))
+    rows = read_csv_typed(spark, str(tmp_path), ORDERS, flag_failures=True).orderBy("user_id").collect()
+    assert [r.o_date for r in rows] == [None, None, None, None, dt.date(2017, 2, 1), None]
+    assert [r[PARSE_FAILED] for r in rows] == [True, True, True, True, False, False]
+
+
+def test_files_with_other_column_orders_are_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("user_id,o_id\n1,2\n")
+    (tmp_path / "b.csv").write_text("o_id,user_id\n2,1\n")
+    with pytest.raises(Exception, match="header"):
+        read_csv_typed(spark, str(tmp_path), ORDERS).collect()
 
 
 def test_reuse_or_compute(spark, tmp_path):
