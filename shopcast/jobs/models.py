@@ -142,6 +142,20 @@ def purchase_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast
 
 
+def forecast_file_round_trip_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The purchase forecast as read back from its one-file CSV; fails if it differs from the list."""
+    forecast = purchase_forecast_job(spark, data_dir).select("rank", "user_id", "pred_date")
+    lines = spark.read.schema("user_id long, pred_date date").csv(
+        f"{shared_path(spark, 'purchase_forecast')}/submission", header=True, enforceSchema=False
+    )
+    # The list is short and its file is read by one task, so the row ids are the line numbers.
+    rank = (F.monotonically_increasing_id() + 1).cast("int").alias("rank")
+    read = materialize(lines.coalesce(1).select(rank, "user_id", "pred_date"))
+    if read.exceptAll(forecast).count() or forecast.exceptAll(read).count():
+        raise RuntimeError("the forecast file differs from the forecast list")
+    return read
+
+
 def monthly_snapshot_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training snapshots at each month start from 2016-10-01 to 2017-05-01, stacked and
     written as Parquet partitioned by cutoff."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopcast.functions.dates import as_date
 from shopcast.operators import reports, sketches
 from shopcast.plans.series import Cutoff, monthly_buy_rate, snapshot_series_one_pass
-from shopcast.periods import SCORE_FEATURES, TRAIN_FEATURES, TRAIN_LABELS
+from shopcast.periods import SCORE_FEATURES, SHOP_HISTORY, TRAIN_FEATURES, TRAIN_LABELS
 from shopcast.plans.snapshot import feature_columns, month_starts, training_snapshot
 from shopcast.sources.tables import ShopData, read_table
 
@@ -80,3 +80,8 @@ def monthly_buy_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     to 2017-05-01 (both ends of each month included): how the label rate drifts."""
     cutoffs = [Cutoff.monthly(c) for c in month_starts(as_date("2016-05-01"), as_date("2017-05-01"))]
     return monthly_buy_rate(ShopData.from_folder(spark, data_dir), cutoffs)
+
+
+def buyer_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each month's new buyers that order again in each later month."""
+    return reports.buyer_retention(read_table(spark, data_dir, "user_order"), SHOP_HISTORY)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopcast.functions.dates import DateRange
@@ -180,3 +180,25 @@ def hot_user_report(actions: DataFrame, users: DataFrame, min_share: float = 0.0
             F.coalesce(F.col("has_profile"), F.lit(False)).alias("has_profile"),
         )
     )
+
+
+def buyer_retention(orders: DataFrame, dates: DateRange) -> DataFrame:
+    """Of the users who first ordered in a month, the share that ordered in each later month.
+
+    Orders are first reduced to one row per user and month, so repeats and very active accounts
+    count once, and the first month comes from a window over those few rows.
+    """
+    months = (
+        orders.where(dates.contains("o_date"))
+        .select("user_id", F.trunc("o_date", "month").alias("month"))
+        .distinct()
+        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("user_id")))
+        .withColumn("month_no", F.months_between("month", "cohort_month").cast("int"))
+        .groupBy("cohort_month", "month_no")
+        .agg(F.count("*").alias("buyers"))
+    )
+    # At most one row per pair of months is left.
+    users = F.max(F.when(F.col("month_no") == 0, F.col("buyers"))).over(Window.partitionBy("cohort_month"))
+    return months.withColumn("cohort_users", users).select(
+        "cohort_month", "month_no", "cohort_users", "buyers", (F.col("buyers") / F.col("cohort_users")).alias("retention")
+    )

@@ -19,3 +19,6 @@ FEBRUARY = DateRange("2017-02-01", "2017-03-01", "left")
 
 # Length of a forecast list.
 FORECAST_LENGTH = 50_000
+
+# The days that the feeds cover.
+SHOP_HISTORY = DateRange("2016-05-01", "2017-05-31")
