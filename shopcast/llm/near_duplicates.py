@@ -2,8 +2,11 @@
 
 1. Documents with equal sets form one class, and only its smallest doc_id goes on.
 2. Each set is dealt into so many buckets by hash that two similar sets must agree on a whole
-   bucket. Documents that share a bucket's content are gathered into families.
-3. Within a family an index of n-grams finds, for one set at a time, the documents that occur
+   bucket. Documents that share no bucket's content with another are done.
+3. Of the rest, those go on that have enough n-grams in common with any others. They are gathered
+   into families by their rarest common n-grams, so a passage that many documents quote does not
+   bring these together.
+4. Within a family an index of n-grams finds, for one set at a time, the documents that occur
    often enough on the inverted lists of its n-grams. Only these are compared exactly.
 
 Every pair at or above the similarity meets in a family, so no link is lost. Work grows with
@@ -59,9 +62,13 @@ def near_duplicate_components(
     )
     originals = filled.select("doc_id", "keys").join(broadcast_if_small(copies.select("doc_id")), "doc_id", "left_anti")
 
-    families = connected_components(_shared_keys(originals)).toDF("doc_id", "family")
-    members = families.union(families.select("family", "family")).distinct()
-    texts = materialize(docs.join(broadcast_if_small(materialize(members)), "doc_id"))
+    pairs = _shared_keys(originals)
+    candidates = materialize(pairs.select(F.explode(F.array("doc_id", "linked")).alias("doc_id")).distinct())
+    texts = materialize(docs.join(broadcast_if_small(candidates), "doc_id"))
+    stars = connected_components(_shared_keys(_rarest_common(texts, shingle_words, per_mille)))
+    families = stars.toDF("doc_id", "family")
+    members = materialize(families.union(families.select("family", "family")).distinct())
+    texts = materialize(texts.join(broadcast_if_small(members), "doc_id"))
     links = _links_in_families(texts, shingle_words, per_mille, part_bytes)
 
     components = connected_components(links.union(copies)).toDF("doc_id", "component_id")
@@ -79,8 +86,7 @@ def _sketcher(shingle_words: int, per_mille: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
-                words = hash_words(*text_buffer(part.column("text")), NOT_BLANK)
-                sets, offsets = shingle_sets(words, shingle_words)
+                sets, offsets = _text_sets(part, shingle_words)
                 keys, key_offsets = bucket_keys(sets, offsets, per_mille)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -96,6 +102,10 @@ def _sketcher(shingle_words: int, per_mille: int):
     return sketch
 
 
+def _text_sets(part: pa.RecordBatch, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    return shingle_sets(hash_words(*text_buffer(part.column("text")), NOT_BLANK), shingle_words)
+
+
 def _sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     totals = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(values, dtype=np.uint64)])
     return totals[offsets[1:]] - totals[offsets[:-1]]
@@ -147,6 +157,33 @@ def bucket_keys(sets: np.ndarray, offsets: np.ndarray, per_mille: int) -> tuple[
     return np.concatenate(keys)[order], np.searchsorted(owner[order], np.arange(len(offsets)))
 
 
+def _rarest_common(texts: DataFrame, shingle_words: int, per_mille: int) -> DataFrame:
+    """Per document (doc_id, keys) the rarest n-grams of which similar documents share at least one.
+
+    Similar sets have at least `needed` elements in common. So a document with fewer elements
+    that occur elsewhere has no partner, and of the others all but the needed - 1 most frequent
+    ones of these elements are enough to meet every partner.
+    """
+
+    def elements_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (part for batch in batches for part in text_slices(batch)):
+            sets, offsets = _text_sets(part, shingle_words)
+            sizes = np.diff(offsets)
+            columns = (part.column("doc_id").to_numpy(), -(-sizes * per_mille // 1000))
+            yield pa.RecordBatch.from_arrays(
+                [*(pa.array(np.repeat(c, sizes)) for c in columns), pa.array(sets.view(np.int64))],
+                names=["doc_id", "needed", "element"],
+            )
+
+    elements = texts.mapInArrow(elements_of, "doc_id long, needed long, element long")
+    common = elements.groupBy("element").count().where("count > 1")
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "element")))
+    documents = elements.join(common, "element").groupBy("doc_id", "needed").agg(by_rarity.alias("common"))
+    return documents.where("size(common) >= needed").select(
+        "doc_id", F.expr("slice(common.element, 1, CAST(size(common) - needed + 1 AS INT))").alias("keys")
+    )
+
+
 def _shared_keys(originals: DataFrame) -> DataFrame:
     """Links that join all documents with a common key, one fewer than there are documents.
 
@@ -236,9 +273,7 @@ def _family_search(shingle_words: int, per_mille: int):
         ids, sets = [], []
         for batch in rows.to_batches():
             for part in text_slices(batch):
-                elements, offsets = shingle_sets(
-                    hash_words(*text_buffer(part.column("text")), NOT_BLANK), shingle_words
-                )
+                elements, offsets = _text_sets(part, shingle_words)
                 sets += [elements[a:b] for a, b in zip(offsets, offsets[1:])]
         ids = rows.column("doc_id").to_pylist()
         queries = np.flatnonzero(rows.column("only_query").to_numpy())
