@@ -21,9 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     stars = _kept(
         links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("to"))
     )
-    before = None
-    while before != (now := _digest(stars)):
-        before = now
+    while not _settled(stars):
         stars = _kept(_point_smaller(_point_larger(stars)))
     return stars.withColumnRenamed("to", "component")
 
@@ -32,9 +30,13 @@ def _kept(stars: DataFrame) -> DataFrame:
     return materialize(stars.distinct())
 
 
-def _digest(stars: DataFrame) -> tuple:
-    """Equal for equal sets of links."""
-    return tuple(stars.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "to")), F.max("node")).first())
+def _settled(stars: DataFrame) -> bool:
+    """Whether every node has one link, to a node that has none itself."""
+    ends = stars.select("node", F.lit(1).alias("links"), F.lit(0).alias("linked")).union(
+        stars.select("to", F.lit(0), F.lit(1))
+    )
+    roles = ends.groupBy("node").agg(F.sum("links").alias("links"), F.max("linked").alias("linked"))
+    return roles.where("links > 1 OR links + linked > 1").count() == 0
 
 
 def _point_larger(stars: DataFrame) -> DataFrame:
