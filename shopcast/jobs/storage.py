@@ -58,11 +58,11 @@ def write_training_snapshot(
 
     Each table is written only if no completed table of the same inputs and dates is
     already there, so a run restarted after a stop writes just what it had not finished
-    and ends with the tables of an uninterrupted run. Returns the two table paths.
+    and ends with the tables of an uninterrupted run. Returns the folders of the two tables;
+    those of earlier inputs stay beside them.
     """
     key = snapshot_run_key(data, feature_range, label_range)
     feat_name, label_name = snapshot_table_names(feature_range, label_range)
-    feat_path, label_path = f"{out_dir}/{feat_name}", f"{out_dir}/{label_name}"
     snapshot: list[DataFrame] = []
 
     def tables() -> tuple[DataFrame, DataFrame]:
@@ -70,9 +70,10 @@ def write_training_snapshot(
             snapshot.append(stored_copy(training_snapshot(data, feature_range, label_range), "training_snapshot"))
         return split_snapshot(snapshot[0])
 
-    write_once(spark, feat_path, key, lambda p: write_csv(tables()[0], p))
-    write_once(spark, label_path, key, lambda p: write_csv(tables()[1], p))
-    return feat_path, label_path
+    return (
+        write_once(spark, f"{out_dir}/{feat_name}", key, lambda p: write_csv(tables()[0], p)),
+        write_once(spark, f"{out_dir}/{label_name}", key, lambda p: write_csv(tables()[1], p)),
+    )
 
 
 def profile_snapshot_features_job(spark: SparkSession, data_dir: str) -> DataFrame:

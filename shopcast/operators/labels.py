@@ -33,17 +33,18 @@ def purchase_label(users: DataFrame, orders: DataFrame, period: DateRange, orpha
         raise ValueError(f"orphans must be 'keep' or 'drop', not {orphans!r}")
     firsts = first_order_dates(orders, period)
     profiles = profile_ids(users)
-    labelled = profiles.join(firsts, "user_id", "left")
-    if orphans == "keep":
-        # A global aggregate with partial aggregation: the orphan ids, however many, fold
-        # into one row without gathering them anywhere.
-        orphan_row = (
-            firsts.join(profiles, "user_id", "left_anti")
+    if orphans == "drop":
+        labelled = profiles.join(firsts, "user_id", "left")
+    else:
+        # Each profile row is a group of its own. The orphan ids, however many, fold into the
+        # one group without a profile, most of them before the shuffle.
+        numbered = profiles.withColumn("_profile", F.monotonically_increasing_id())
+        known_id = F.when(F.col("_profile").isNotNull(), F.col("user_id")).alias("user_id")
+        labelled = (
+            numbered.join(firsts, "user_id", "full")
+            .groupBy(known_id, "_profile")
             .agg(F.min("earliest_date").alias("earliest_date"))
-            .where(F.col("earliest_date").isNotNull())
-            .select(F.lit(None).cast("bigint").alias("user_id"), "earliest_date")
         )
-        labelled = labelled.unionByName(orphan_row)
     return labelled.select(
         "user_id", "earliest_date", F.col("earliest_date").isNotNull().cast("int").alias("bought")
     )

@@ -35,7 +35,7 @@ def _feed_checks(
 
     The feed is grouped by all its columns (repeats collapse map-side into counts), so row
     counts, repeats and per-row checks are sums over the distinct rows, and the key lookup
-    joins distinct rows rather than every row.
+    joins one row per key, however many rows a key has.
     """
     distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     copies = F.col("_copies")
@@ -45,7 +45,8 @@ def _feed_checks(
         *[F.sum(F.when(cond, copies).otherwise(F.lit(0))).alias(name) for name, cond in checks.items()],
     )
     known_keys = known.where(F.col(key).isNotNull()).select(key).distinct()
-    absent = distinct_rows.join(known_keys, key, "left_anti").agg(F.sum(copies).alias(absent_name))
+    keys = distinct_rows.groupBy(key).agg(F.sum(copies).alias("_copies"))
+    absent = keys.join(known_keys, key, "left_anti").agg(F.sum(copies).alias(absent_name))
     both = _long(table, totals).unionByName(_long(table, absent))
     return both.select("table_name", "check", F.coalesce("bad_rows", F.lit(0)).cast("bigint").alias("bad_rows"))
 

@@ -44,6 +44,15 @@ ACTIONS = _schema(
     ("a_type", IntegerType()),
 )
 
+# The action feed as delivered, with the day of arrival.
+ACTION_ARRIVALS = _schema(
+    ("user_id", LongType()),
+    ("arrived_on", DateType()),
+    ("a_date", DateType()),
+    ("a_num", IntegerType()),
+    ("a_type", IntegerType()),
+)
+
 COMMENTS = _schema(
     ("user_id", LongType()),
     ("comment_create_tm", TimestampNTZType()),
@@ -70,6 +79,7 @@ TABLE_SCHEMAS = {
     "user_basic_info": USERS,
     "user_order": ORDERS,
     "user_action": ACTIONS,
+    "action_arrival": ACTION_ARRIVALS,
     "user_comment_score": COMMENTS,
     "forecast_submission": SUBMISSIONS,
 }

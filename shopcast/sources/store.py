@@ -83,39 +83,19 @@ def reuse_or_compute(
     return spark.read.parquet(path)
 
 
-def write_once(spark: SparkSession, path: str, key: str, write: Callable[[str], None]) -> bool:
-    """Run `write(path)` unless a completed output of the same `key` is already there.
+def version_path(path: str, key: str) -> str:
+    """Where the version `key` of the table at `path` lies."""
+    return f"{path.rstrip('/')}/{key}"
 
-    The key is recorded next to the output after the write commits, so an output left by a
-    stopped run, or made from other inputs or parameters, is written again. Returns True
-    when it wrote.
+
+def write_once(spark: SparkSession, path: str, key: str, write: Callable[[str], None]) -> str:
+    """Run `write(folder)` unless the version `key` of the table is complete, and return its folder.
+
+    Each key has a folder of its own under `path`, which counts only once its write has
+    committed. So a stopped write is never taken for a table, nor one key's table for another's,
+    and earlier versions stay readable while a new one is written.
     """
-    marker = f"{path.rstrip('/')}.key"
-    if is_complete(spark, path) and _read_text(spark, marker) == key:
-        return False
-    write(path)
-    _write_text(spark, marker, key)
-    return True
-
-
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    if not path_exists(spark, path):
-        return None
-    fs, hpath = hadoop_fs(spark, path)
-    stream = fs.open(hpath)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-        )
-        return reader.readLine()
-    finally:
-        stream.close()
-
-
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, hpath = hadoop_fs(spark, path)
-    stream = fs.create(hpath, True)
-    try:
-        stream.write(bytearray(text.encode("utf-8")))
-    finally:
-        stream.close()
+    folder = version_path(path, key)
+    if not is_complete(spark, folder):
+        write(folder)
+    return folder

@@ -2,8 +2,9 @@
 
 The table is Parquet partitioned by day. Merging a batch reads only the day partitions the
 batch touches, adds the batch's sums to them, and rewrites just those partitions (dynamic
-partition overwrite). Every rewritten partition records the batch it has absorbed, so
-applying a batch again, or finishing one that was stopped part-way, changes nothing twice.
+partition overwrite). Every day keeps the ids of the batches it has absorbed, so batches may
+come in any order, and applying one again, or finishing one that was stopped part-way,
+changes nothing twice.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from shopcast.operators.reports import user_activity_daily
 from shopcast.runtime import materialize, path_exists
 
-APPLIED = "applied_through"
+APPLIED = "applied_batches"
 ACTIVITY_COLUMNS = ["user_id", "day", "action_1", "action_2", "order_lines", "o_sku_sum"]
 SUMMED = ["action_1", "action_2", "order_lines", "o_sku_sum"]
 
@@ -24,26 +25,26 @@ def merge_activity_batch(
 ) -> None:
     """Upsert one batch of actions and orders into the table by (user_id, day).
 
-    New keys are inserted and existing keys get the batch's sums added. Batch ids must grow
-    from one batch to the next.
+    New keys are inserted and existing keys get the batch's sums added.
     """
-    delta = user_activity_daily(actions, orders)
+    no_batches = F.expr("CAST(array() AS array<bigint>)")
+    rows = materialize(user_activity_daily(actions, orders).select(*ACTIVITY_COLUMNS)).withColumn(APPLIED, no_batches)
     if path_exists(spark, table_path):
-        current = spark.read.parquet(table_path)
-        touched = current.join(delta.select("day").distinct(), "day", "left_semi")
-        absorbed = touched.where(F.col(APPLIED) >= batch_id).select("day").distinct()
-        delta = delta.join(absorbed, "day", "left_anti")
-        base = touched.where(F.col(APPLIED) < batch_id).select(*ACTIVITY_COLUMNS)
-        rows = base.unionByName(delta.select(*ACTIVITY_COLUMNS))
-    else:
-        rows = delta.select(*ACTIVITY_COLUMNS)
-    merged = rows.groupBy("user_id", "day").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in SUMMED]
-    ).withColumn(APPLIED, F.lit(batch_id).cast("bigint"))
+        # The days of a batch are few, and as literals they prune the partitions read.
+        days = [row["day"] for row in rows.select("day").distinct().collect()]
+        touched = spark.read.parquet(table_path).where(F.col("day").isin(days))
+        absorbed = touched.where(F.array_contains(APPLIED, F.lit(batch_id))).select("day").distinct()
+        rows = touched.select(*rows.columns).unionByName(rows).join(absorbed, "day", "left_anti")
+    merged = rows.groupBy("user_id", "day").agg(*[F.sum(c).cast("bigint").alias(c) for c in SUMMED])
+    applied = rows.groupBy("day").agg(F.max(APPLIED).alias(APPLIED))
+    merged = merged.join(applied, "day").withColumn(
+        APPLIED, F.concat(APPLIED, F.array(F.lit(batch_id).cast("bigint")))
+    )
     # Cut the lineage first: the write replaces partitions that the merge has read.
-    merged = materialize(merged)
     (
-        merged.write.mode("overwrite")
+        materialize(merged)
+        .hint("rebalance", "day")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
         .parquet(table_path)

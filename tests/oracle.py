@@ -7,7 +7,9 @@ import math
 
 import duckdb
 
-FEEDS = ("user_basic_info", "user_order", "user_action", "user_comment_score", "forecast_submission")
+FEEDS = (
+    "user_basic_info", "user_order", "user_action", "user_comment_score", "forecast_submission", "action_arrival"
+)
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

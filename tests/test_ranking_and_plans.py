@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shopcast.functions.dates import DateRange, trailing_windows
 from shopcast.operators.features import action_multi_window, action_window_sums
 from shopcast.operators.joins import full_join_tables
+from shopcast.operators.labels import purchase_label
 from shopcast.operators.ranking import numbered, top_k
 from shopcast.plans.snapshot import training_snapshot
 from shopcast.sources.tables import ShopData, read_table
@@ -89,3 +90,13 @@ def test_multi_window_plan_is_one_scan_and_no_join(spark, small_dir):
     exchange = re.search(r"^\(\d+\) Exchange", plan, re.M)
     assert exchange is not None and 0 <= plan.find("partial_sum") < exchange.start()
     assert "In(a_type, [1,2])" in plan and "GreaterThanOrEqual(a_date,2016-07-01)" in plan
+
+
+def test_purchase_labels_read_the_orders_once(spark, small_dir, capsys):
+    data = ShopData.from_folder(spark, small_dir)
+    for labelled, scans in (
+        (purchase_label(data.users, data.orders, DateRange("2017-04-01", "2017-05-01")), 1),
+        (training_snapshot(data), 2),
+    ):
+        labelled.explain()
+        assert capsys.readouterr().out.count("user_order.parquet") == scans

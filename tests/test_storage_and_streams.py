@@ -108,18 +108,26 @@ def test_reuse_ignores_a_stopped_write(spark, tmp_path):
     assert len(calls) == 2 and is_complete(spark, str(stored))
 
 
-def test_write_once(spark, tmp_path):
-    path = str(tmp_path / "table")
+def test_versions_are_written_once_and_survive_stops(spark, tmp_path):
+    table = str(tmp_path / "table")
     writes = []
 
-    def write(p):
-        writes.append(p)
-        spark.range(2).write.mode("overwrite").parquet(p)
+    def write(folder, rows=2):
+        writes.append(folder)
+        spark.range(rows).write.mode("overwrite").parquet(folder)
 
-    assert write_once(spark, path, "k1", write)
-    assert not write_once(spark, path, "k1", write)
-    assert write_once(spark, path, "k2", write)
-    assert len(writes) == 2
+    def stopped(folder):
+        write(folder, rows=5)
+        (tmp_path / "table" / "k2" / "_SUCCESS").unlink()
+        raise KeyboardInterrupt
+
+    first = write_once(spark, table, "k1", write)
+    assert write_once(spark, table, "k1", write) == first and len(writes) == 1
+    with pytest.raises(KeyboardInterrupt):
+        write_once(spark, table, "k2", stopped)
+    assert write_once(spark, table, "k1", write) == first and spark.read.parquet(first).count() == 2
+    second = write_once(spark, table, "k2", write)
+    assert len(writes) == 3 and spark.read.parquet(second).count() == 2
 
 
 def land(df, folder, parts: int) -> None:
@@ -165,25 +173,30 @@ def test_incremental_merge_is_split_independent_and_idempotent(spark, small_dir,
     actions = read_table(spark, small_dir, "user_action")
     orders = read_table(spark, small_dir, "user_order")
     expected = user_activity_daily(actions, orders)
-    for parts in (1, 3):
+    for order in ((0, 0), (0, 2, 1, 0)):
+        parts = max(order) + 1
         table = str(tmp_path / f"t{parts}")
         a_parts = actions.randomSplit([1.0] * parts, seed=5)
         o_parts = orders.randomSplit([1.0] * parts, seed=6)
-        for b in range(parts):
+        for b in order:
             merge_activity_batch(spark, table, b, a_parts[b], o_parts[b])
-        merge_activity_batch(spark, table, 0, a_parts[0], o_parts[0])
         assert same_rows(read_activity(spark, table), expected)
 
 
-def test_quarantine_splits_every_row_once(spark, small_dir, tmp_path):
-    actions = read_table(spark, small_dir, "user_action")
-    land(actions, str(tmp_path / "in"), 4)
-    state = str(tmp_path / "q")
-    quarantine_late_actions(spark, str(tmp_path / "in"), state, max_lateness_days=7, files_per_batch=1)
-    late = quarantined_rows(spark, state)
-    on_time = on_time_daily_totals(spark, state).agg(F.sum("action_rows")).first()[0]
-    assert late.count() + on_time == actions.count()
-    assert late.where(F.col("a_date").isNotNull() & (F.col("a_date") >= F.date_sub("high_water_mark", 7))).count() == 0
+def test_quarantine_does_not_depend_on_the_batches(spark, small_dir, tmp_path):
+    arrivals = read_table(spark, small_dir, "action_arrival")
+    results = []
+    for name, cuts in (("one", []), ("three", ["2016-07-03", "2017-01-20"])):
+        source, state = str(tmp_path / name / "in"), str(tmp_path / name / "state")
+        for start, end in zip(["2000-01-01", *cuts], [*cuts, "2100-01-01"]):
+            arrivals.where(f"arrived_on >= '{start}' AND arrived_on < '{end}'").write.mode("append").parquet(source)
+            quarantine_late_actions(spark, source, state, max_lateness_days=7)
+        late, on_time = quarantined_rows(spark, state), on_time_daily_totals(spark, state)
+        results.append((late.select(*arrivals.columns, "latest_day"), on_time))
+    (late, on_time), (late_split, on_time_split) = results
+    assert same_rows(late, late_split) and same_rows(on_time, on_time_split)
+    assert late.where("a_date >= date_sub(latest_day, 7)").count() == 0 < late.count()
+    assert late.count() + on_time.agg(F.sum("action_rows")).first()[0] == arrivals.where("a_date IS NOT NULL").count()
 
 
 def test_compaction_keeps_the_latest_rows(spark, tmp_path):
