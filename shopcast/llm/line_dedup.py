@@ -8,29 +8,37 @@ line. Lines that become equal are joined through the earliest of them, never pai
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopcast.llm.tables import broadcast_if_small
 from shopcast.runtime import materialize, stored_copy
 
-#: Shorter lines, such as headings and list items, are kept wherever they stand.
+#: Shorter lines, such as headings and list items, go only if they are equal to an earlier one.
 MIN_WORDS = 6
 
+#: All characters that Unicode counts as blank.
+BLANKS = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
+
+
+def is_blank(text: str) -> Column:
+    """Whether a column of texts has nothing but blanks."""
+    return F.ltrim(text, F.lit(BLANKS)) == ""
+
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """`docs` with repeated lines taken out of `text`, and their number as `removed_lines`.
 
     A line goes if an earlier line of the corpus, by doc_id and then by place in the text, is
-    equal or differs by one word inserted, left out or replaced. Words are what single spaces
-    part. Lines under min_words words stay. A text of which nothing is left becomes empty;
-    a NULL text stays NULL. Rows without a doc_id are neither changed nor compared, and rows
+    equal or, if both have min_words words, differs by one word inserted, left out or replaced.
+    Words are what single spaces part. Blank lines stay. A text of which nothing is left becomes
+    empty; a NULL text stays NULL. Rows without a doc_id are neither changed nor compared, and rows
     that repeat a doc_id are taken as one document. All other columns are kept.
     """
-    lines = _lines(docs, min_words)
+    lines = _lines(docs)
     first = F.min("at").alias("first")
     repeated = lines.groupBy("line_a", "line_b").agg(first, F.count("*").alias("n")).where("n > 1").drop("n")
-    near = _near_copies(lines)
+    near = _near_copies(lines.where(F.col("n_words") >= min_words))
     verdicts = stored_copy(
         repeated.join(near, ["line_a", "line_b"], "full").select(
             "line_a", "line_b", F.when(F.col("near").isNull(), F.col("first")).alias("kept")
@@ -51,13 +59,13 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     return joined.select(*others, F.coalesce(F.size("_removed"), F.lit(0)).alias("removed_lines"))
 
 
-def _lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """Every line that counts, with its place `at` and a 128-bit hash in two columns."""
+def _lines(docs: DataFrame) -> DataFrame:
+    """Every line that isn't blank, with its place `at` and a 128-bit hash in two columns."""
     return (
         docs.where("doc_id IS NOT NULL")
         .select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .withColumn("n_words", F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1)
-        .where((F.col("n_words") >= min_words) & (F.trim("line") != ""))
+        .where(~is_blank("line"))
         .select(
             F.struct("doc_id", "line_no").alias("at"),
             "line",

@@ -19,10 +19,11 @@ def brute_force(rows, min_words):
         kept = []
         for line in (text or "").split("\n"):
             words = line.split(" ")
-            if len(words) < min_words or not line.strip(" "):
+            if not line.strip():
                 kept.append(line)
                 continue
-            if not any(one_edit(words, other) for other in earlier):
+            near = [other for other in earlier if min(len(words), len(other)) >= min_words]
+            if words not in earlier and not any(one_edit(words, other) for other in near):
                 kept.append(line)
             earlier.append(words)
         result[doc] = None if text is None else "\n".join(kept)
@@ -34,7 +35,8 @@ def test_equals_brute_force(spark):
     rng = random.Random(3)
     words = [f"w{i}" for i in range(9)]
     base = [[rng.choice(words) for _ in range(n)] for n in (6, 7, 9, 14, 25)]
-    rows = [(1, None), (2, ""), (3, "\n\n"), (4, "        "), (5, "one"), (6, "one")]
+    rows = [(1, None), (2, ""), (3, "\n\n"), (4, "        "), (5, "one"), (6, "one"), (7, "one two"), (8, "\t\n\u3000\r\none")]
+    rows += [(9, "a\tb\tc\n\t\none two"), (70, "\u3000\na\tb\tc\n\t")]
     for doc in range(10, 70):
         lines = []
         for _ in range(rng.randrange(1, 5)):
