@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shopcast.llm.bpe import encode_texts, load_vocabulary
 from shopcast.llm.decontamination import with_benchmark_hits
 from shopcast.llm.language import UNDETERMINED, labelled_sample, train, with_language
-from shopcast.llm.line_dedup import drop_repeated_lines
+from shopcast.llm.line_dedup import drop_repeated_lines, is_blank
 from shopcast.llm.near_duplicates import near_duplicate_components
 from shopcast.llm.tables import broadcast_if_small, corpus_table
 from shopcast.runtime import stored_copy
@@ -31,7 +31,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take out lines that repeat an earlier one, and documents of which nothing else is left."""
-    kept = drop_repeated_lines(docs).where("removed_lines = 0 OR trim(text) <> ''")
+    kept = drop_repeated_lines(docs).where((F.col("removed_lines") == 0) | ~is_blank("text"))
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
