@@ -185,7 +185,7 @@ def _windows(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     fits = np.ones(len(words.hashes) + length, dtype=bool)
     ends = words.offsets[1:]
     for j in range(1, length):
-        fits[np.maximum(ends - j, 0)] = False
+        fits[ends[ends >= j] - j] = False
     place = np.flatnonzero(fits[:n])
     return mix(total[place]), place
 

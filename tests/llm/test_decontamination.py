@@ -52,6 +52,14 @@ def test_equals_brute_force(spark, pass_bytes):
         assert (row.n_words, hit, set(row.hit_items)) == brute_force(texts[row.doc_id], items, 5)
 
 
+def test_texts_without_words_come_first(spark):
+    passage = "one two three"
+    docs = spark.createDataFrame([(0, None), (1, "?!"), (2, passage), (3, "x " + passage)], "doc_id long, text string")
+    items = spark.createDataFrame([(5, ""), (6, None), (7, passage)], "item_id long, text string")
+    found = with_benchmark_hits(docs.coalesce(1), items.coalesce(1)).collect()
+    assert {r.doc_id: [tuple(h) for h in r.hit_words] for r in found} == {0: [], 1: [], 2: [(0, 3)], 3: [(1, 4)]}
+
+
 def test_cutting_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, "Éa, one TWO three. b"), (2, "one two"), (3, None)], "doc_id long, text string")
     items = spark.createDataFrame([(7, "one two three")], "item_id long, text string")
