@@ -37,7 +37,8 @@ def top_inner_products(
     Components become floor(scale * x), and the score is the inner product. Columns: query_id,
     rank from 1, vec_id and score; equal scores rank by the smaller vec_id. NULL vectors and
     those with a NULL or non-finite component take no part, and only vectors of one length are
-    compared. Rows that repeat a query's vec_id are taken as the query itself.
+    compared. Rows that repeat a query's vec_id are taken as the query itself, and rows with the
+    same vec_id and score as one.
 
     Queries and rows are dealt into blocks of a fixed size, and every block of queries meets
     every block of rows in a task of its own, which sends on k rows for each query at most.
@@ -49,7 +50,7 @@ def top_inner_products(
             F.col("embedding").cast("array<double>").alias("embedding"),
             F.size("embedding").alias("length"),
             F.expr(is_query).alias("is_query"),
-        ),
+        ).distinct(),
         "vectors",
     )
     queries = rows.where("is_query")
@@ -108,7 +109,10 @@ class SegmentIndex:
         )
 
     def best(self, query: np.ndarray, k: int, ids: np.ndarray, own_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """Places and scores of the k best rows with other ids than own_id; ties to smaller ids."""
+        """Places and scores of the k best rows with other ids than own_id; ties to smaller ids.
+
+        Rows with the same id and score take one of the k places.
+        """
         left = np.flatnonzero(ids != own_id)
         least = None
         for known in self.statistics:
@@ -116,10 +120,15 @@ class SegmentIndex:
             most = known[left] @ self._statistics(query[None, :], segments)[0]
             if len(left) > 4 * k:
                 promising = left[np.argpartition(-most, k)[: 2 * k]]
-                floor = np.sort(self.vectors[promising] @ query)[-k]
-                least = floor if least is None else max(least, floor)
+                scores = sorted(set(zip((self.vectors[promising] @ query).tolist(), ids[promising].tolist())))
+                if len(scores) >= k:
+                    least = scores[-k][0] if least is None else max(least, scores[-k][0])
+            if least is not None:
                 # The bounds are rounded, so rows a little below the limit stay.
                 left = left[most >= least - 1e-6 * (1 + np.abs(most))]
         score = self.vectors[left] @ query
-        order = np.lexsort((ids[left], -score))[:k]
+        order = np.lexsort((ids[left], -score))
+        new = np.ones(len(order), dtype=bool)
+        new[1:] = (np.diff(ids[left][order]) != 0) | (np.diff(score[order]) != 0)
+        order = order[new][:k]
         return left[order], score[order]

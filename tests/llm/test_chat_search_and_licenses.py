@@ -65,6 +65,14 @@ def test_search_equals_brute_force(spark, block):
     assert top_inner_products(frame.limit(0), "vec_id % 50 = 0").collect() == []
 
 
+def test_repeated_vectors_take_one_place(spark):
+    """Vectors 6 and 7 are stored many times, and 5 with other components that score the same."""
+    rows = [(0, [1.0, 0.0])] + [(i, [i / 8, 0.0]) for i in range(1, 8)]
+    rows += [(7, [7 / 8, 0.0])] * 30 + [(6, [6 / 8, 0.0])] * 9 + [(5, [5 / 8, n / 8]) for n in range(1, 40)]
+    got = top_inner_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "vec_id = 0", k=5)
+    assert sorted((r["rank"], r.vec_id) for r in got.collect()) == [(1, 7), (2, 6), (3, 5), (4, 4), (5, 3)]
+
+
 def test_licenses_come_from_the_nearest_folder(spark):
     files = [
         (1, "LICENSE", "Some words.\nReleased under the MIT License. More words."),
