@@ -225,26 +225,26 @@ def _links_in_families(texts: DataFrame, shingle_words: int, per_mille: int, par
 
     A family beyond part_bytes is split by hash, with some of its documents in every part so
     that components of different parts meet. Then what lies outside the family's largest
-    component is searched for in all parts; two documents of which neither does are linked.
+    component is searched for in all parts, one block of such documents at a time; two documents
+    of which neither does are linked.
     """
     sizes = texts.groupBy("family").agg(
         F.count("*").alias("n"), F.ceil(F.sum(F.octet_length("text")) / part_bytes).cast("int").alias("parts")
     )
     texts = texts.join(broadcast_if_small(materialize(sizes)), "family")
     every_part = F.expr("sequence(0, parts - 1)")
-    own_part = F.array(F.expr("CAST(pmod(xxhash64(doc_id), parts) AS INT)"))
+    own_part = F.array(F.expr(_OWN_PART))
     in_all = F.expr("pmod(xxhash64(doc_id, family), ceil(n / 64)) = 0")
 
     def search(rows: DataFrame) -> DataFrame:
-        found = rows.select("doc_id", "text", "family", "part", "only_query")
-        return found.groupBy("family", "part").applyInArrow(
+        return rows.select(*_SEARCHED).groupBy("family", "part", "block").applyInArrow(
             _family_search(shingle_words, per_mille), "doc_id long, linked long"
         )
 
     near = search(
-        texts.withColumn("part", F.explode(F.when(in_all, every_part).otherwise(own_part))).withColumn(
-            "only_query", F.lit(False)
-        )
+        texts.withColumn("part", F.explode(F.when(in_all, every_part).otherwise(own_part)))
+        .withColumn("block", F.lit(0))
+        .withColumn("only_query", F.lit(False))
     )
     split = texts.where("parts > 1")
     near = materialize(near)
@@ -257,14 +257,31 @@ def _links_in_families(texts: DataFrame, shingle_words: int, per_mille: int, par
         split.groupBy("family", "component").count().groupBy("family").agg(F.max_by("component", "count").alias("largest"))
     )
     outside = split.join(largest, "family").where("component <> largest")
-    far = search(
-        split.withColumn("part", F.explode(own_part)).withColumn("only_query", F.lit(False)).select(*_SEARCHED)
-        .union(outside.withColumn("part", F.explode(every_part)).withColumn("only_query", F.lit(True)).select(*_SEARCHED))
-    )
-    return near.union(materialize(far))
+    return near.union(materialize(search(_blocks_by_part(split, outside, part_bytes))))
+
+
+_SEARCHED = ["doc_id", "text", "family", "part", "block", "only_query"]
+
+_OWN_PART = "CAST(pmod(xxhash64(doc_id), parts) AS INT)"
 
 
-_SEARCHED = ["doc_id", "text", "family", "part", "only_query"]
+def _blocks_by_part(split: DataFrame, outside: DataFrame, part_bytes: int) -> DataFrame:
+    """Every part of a family with every block of its documents `outside`, which are `only_query`.
+
+    A part and a block hold about part_bytes of text each, however many documents are outside.
+    """
+    size = F.ceil(F.sum(F.octet_length("text")) / part_bytes).cast("int")
+    blocks = broadcast_if_small(materialize(outside.groupBy("family").agg(size.alias("blocks"))))
+    parts = split.join(blocks, "family").select(
+        "*", F.expr(_OWN_PART).alias("part"), F.explode(F.expr("sequence(0, blocks - 1)")).alias("block"), F.lit(False).alias("only_query")
+    )
+    queries = outside.join(blocks, "family").select(
+        "*",
+        F.explode(F.expr("sequence(0, parts - 1)")).alias("part"),
+        F.expr("CAST(pmod(xxhash64(doc_id, 'block'), blocks) AS INT)").alias("block"),
+        F.lit(True).alias("only_query"),
+    )
+    return parts.select(*_SEARCHED).union(queries.select(*_SEARCHED))
 
 
 def _family_search(shingle_words: int, per_mille: int):

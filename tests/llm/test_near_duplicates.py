@@ -8,7 +8,7 @@ import re
 import numpy as np
 import pytest
 
-from shopcast.llm.near_duplicates import bucket_keys, near_duplicate_components
+from shopcast.llm.near_duplicates import _blocks_by_part, bucket_keys, near_duplicate_components
 
 
 def brute_force(rows, size, similarity):
@@ -63,6 +63,17 @@ def test_empty_table_repeated_rows_and_missing_ids(spark):
     assert got == [(1, 2, 1), (2, 2, 1), (2, 2, 1), (None, 2, None)]
 
 
+def test_no_search_task_holds_a_whole_family(spark):
+    """A made-up family of 400 texts of 100 bytes, all of them outside its largest component."""
+    rows = [(i, f"{i:0100d}", 1, 10) for i in range(400)]
+    family = spark.createDataFrame(rows, "doc_id long, text string, family long, parts int")
+    tasks = {}
+    for r in _blocks_by_part(family, family, part_bytes=4000).collect():
+        tasks.setdefault((r.part, r.block), {True: set(), False: set()})[r.only_query].add(r.doc_id)
+    assert max(len(t[True]) + len(t[False]) for t in tasks.values()) < 160
+    assert len({(a, b) for t in tasks.values() for a in t[True] for b in t[False]}) == 400 * 400
+
+
 @pytest.mark.parametrize("per_mille", [900, 800])
 def test_similar_sets_share_a_key(per_mille):
     rng = np.random.default_rng(0)
