@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from shopcast.llm.chat import escape, format_turns, read_back, text_parts, unescape
-from shopcast.llm.licenses import file_licenses
+from shopcast.llm.licenses import TEXTS_FOLDER, file_licenses
 from shopcast.llm.vector_search import top_inner_products
 
 PART = "struct<type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>"
@@ -88,3 +88,32 @@ def test_licenses_come_from_the_nearest_folder(spark):
     got = sorted((r.doc_id, r.license, r.license_folder) for r in rows)
     assert got[:5] == [(1, "MIT", None), (2, "Apache-2.0", None), (3, "Apache-2.0", "a"), (4, "MIT", ""), (5, "GPL-3.0", None)]
     assert got[5:] == [(6, None, None), (7, "MIT", ""), (7, "MIT", "")]
+
+
+def test_whole_texts_headers_and_tags(spark):
+    """Made-up files with the licences' own texts and headers."""
+
+    def text(name):
+        return (TEXTS_FOLDER / f"{name}.txt").read_text("utf-8")
+
+    def comment(name, mark):
+        return "".join(f"{mark} {line}\n" for line in text(name).splitlines())
+
+    full = ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "ISC", "LGPL-2.1", "MIT", "Unlicense"]
+    files = [(f"{name}/LICENSE-X", "Copyright (c) 2020 Some Body\n\n" + text(name), name) for name in full]
+    files += [(f"{name}/a.py", "print()", name) for name in full]
+    headers = ["AGPL-3.0", "Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0"]
+    files += [(f"h/{name}.py", "#!/bin/x\n# Copyright Some Body\n" + comment(name + ".header", "#") + "import os\n" * 99, name) for name in headers]
+    files += [
+        ("s/a.c", "/* " + text("BSD-2-Clause") + " */\nint main() { return other_words; }\n", "BSD-2-Clause"),
+        ("s/b.c", "// SPDX-License-Identifier: MIT\nint x;", "MIT"),
+        ("s/c.c", "/* SPDX-License-Identifier: GPL-2.0-only WITH Linux-syscall-note */", "GPL-2.0-only WITH Linux-syscall-note"),
+        ("s/d.c", "\n" * 100_000 + "the licenses of others", None),
+        ("u/UNLICENSE", text("Unlicense"), "Unlicense"),
+        ("u/b.c", "", "Unlicense"),
+        ("v/licensed.py", "# SPDX-License-Identifier: ISC", "ISC"),
+        ("v/b.c", None, None),
+    ]
+    rows = [(i, path, content) for i, (path, content, _) in enumerate(files)]
+    got = file_licenses(spark.createDataFrame(rows, "doc_id long, path string, text string")).collect()
+    assert {r.path: r.license for r in got} == {path: name for path, _, name in files}
