@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from shopcast.llm.bpe import decode_texts, encode_texts, load_vocabulary
 from shopcast.llm.chat import format_turns, read_back, text_parts
 from shopcast.llm.decontamination import with_benchmark_hits
+from shopcast.llm.filter_audit import audit_filters, filter_failures
 from shopcast.llm.language import labelled_sample, train, with_language
 from shopcast.llm.licenses import file_licenses
 from shopcast.llm.line_dedup import drop_repeated_lines
+from shopcast.llm.manifest import document_proofs, record_digest
 from shopcast.llm.near_duplicates import near_duplicate_components
 from shopcast.llm.personal_data import span_text, with_personal_data
 from shopcast.llm.sharding import shard_documents
@@ -106,3 +108,17 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 def inherited_licenses(files: DataFrame) -> DataFrame:
     """The licence of each file (doc_id, path, text), its own or that of a folder above."""
     return file_licenses(files)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each source, at each step of every order."""
+    failures = filter_failures(corpus_table(spark, folder, "documents"), corpus_table(spark, folder, "labels"))
+    return audit_filters(failures)
+
+
+def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's proof in the corpus manifest, checked after half of them lost their line breaks."""
+    cut = record_digest(text=F.replace("text", F.lit("\n"), F.lit("")))
+    chosen = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    proofs = document_proofs(corpus_table(spark, folder, "documents"), F.when(chosen, cut).otherwise(record_digest()))
+    return proofs.withColumn("verified", F.col("folded_root") == F.col("root"))

@@ -18,6 +18,7 @@ SLICE_BYTES = 1 << 20
 #: A-Z as a-z, every other byte as itself.
 FOLD_CASE = np.arange(256, dtype=np.uint8)
 FOLD_CASE[65:91] += 32
+EVERY_BYTE = np.arange(256, dtype=np.uint8)
 
 #: Words between blanks: every byte but the space and the control characters 9 to 13.
 NOT_BLANK = np.ones(256, dtype=bool)
@@ -74,8 +75,8 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def hash_words(data: np.ndarray, text_offsets: np.ndarray, word_bytes: np.ndarray) -> Words:
-    """Find the runs of `word_bytes` in each text and hash them with A-Z read as a-z."""
+def hash_words(data: np.ndarray, text_offsets: np.ndarray, word_bytes: np.ndarray, fold: np.ndarray = FOLD_CASE) -> Words:
+    """Find the runs of `word_bytes` in each text and hash them, each byte read as `fold` says."""
     inside = word_bytes[data]
     first = np.zeros(len(data) + 1, dtype=bool)
     first[text_offsets] = True  # a text's first byte never continues the text before
@@ -90,7 +91,7 @@ def hash_words(data: np.ndarray, text_offsets: np.ndarray, word_bytes: np.ndarra
     lengths = ends - starts
     at = np.cumsum(lengths) - lengths
     place = np.arange(at[-1] + lengths[-1]) - np.repeat(at, lengths)
-    values = _BYTE_VALUES[FOLD_CASE[data[inside]]]
+    values = _BYTE_VALUES[fold[data[inside]]]
     values *= multipliers(int(lengths.max()), seed=2)[place]
     return Words(mix(np.add.reduceat(values, at) + lengths.astype(np.uint64)), starts, ends, offsets)
 
