@@ -19,6 +19,7 @@ from shopcast.llm.line_dedup import drop_repeated_lines
 from shopcast.llm.manifest import document_proofs, record_digest
 from shopcast.llm.near_duplicates import near_duplicate_components
 from shopcast.llm.personal_data import span_text, with_personal_data
+from shopcast.llm.repeated_passages import cut_repeated_passages
 from shopcast.llm.sharding import shard_documents
 from shopcast.llm.tables import corpus_table
 from shopcast.llm.vector_search import top_inner_products
@@ -116,6 +117,18 @@ def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     return audit_filters(failures)
 
 
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document is left once passages of 50 bytes that stand in an earlier one are cut."""
+    found = cut_repeated_passages(corpus_table(spark, folder, "documents"))
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("cut").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's proof in the corpus manifest, checked after half of them lost their line breaks."""
     cut = record_digest(text=F.replace("text", F.lit("\n"), F.lit("")))
