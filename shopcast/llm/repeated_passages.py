@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from shopcast.llm.words import mix, multipliers, text_buffer, text_slices
 
 MATCH_BYTES = 50
-SEED_BYTES = 24
+SEED_BYTES = 20
 
 #: Bytes whose seeds are searched at a time, a million at most.
 BLOCK_BYTES = 1 << 20
@@ -33,9 +33,6 @@ BLOCK_BYTES = 1 << 20
 #: Suffixes that are sorted at a time, or all those around one seed.
 SORTED_SUFFIXES = 500_000
 
-#: Bits of the windows of a surrounding that an earlier document has as a whole.
-ALL_WINDOWS = -1
-
 _VALUES = multipliers(256, seed=5)
 _PLACES = multipliers(128, seed=6)
 
@@ -54,7 +51,7 @@ def cut_repeated_passages(
     finder = PassageFinder(match_bytes, seed_bytes, block_bytes)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     known = docs.where("doc_id IS NOT NULL")
-    text_id = F.xxhash64("text").alias("text_id")
+    text_id = F.xxhash64("text").alias("text_id")  # tells apart the texts of a doc_id that is repeated
 
     originals = (
         known.where(F.octet_length("text") >= match_bytes)
@@ -66,26 +63,26 @@ def cut_repeated_passages(
     )
     is_original = F.array_contains("originals", F.xxhash64("text"))
     seeds = known.join(originals, "doc_id").where(is_original).select("doc_id", "text").mapInArrow(finder.seeds, _SEEDS)
-    surroundings = known.join(_shared_seeds(seeds), "doc_id").select("doc_id", text_id, "text", "seeds")
+    surroundings = known.join(_shared_seeds(seeds), "doc_id").select("doc_id", "text", "seeds")
     found = (
         surroundings.mapInArrow(finder.surroundings, _SURROUNDINGS)
         .repartition("place")
-        .sortWithinPartitions("place", "name", "doc_id")
+        .sortWithinPartitions("place", "surrounding", "doc_id")
         .mapInArrow(finder.repeats, _FOUND)
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("text_id", "name", "windows")).alias("found"))
+        .agg(F.collect_list(F.struct("name", "windows")).alias("found"))
     )
     copied = F.coalesce(F.octet_length("text") >= match_bytes, F.lit(False)) & ~F.coalesce(is_original, F.lit(False))
     marked = known.join(originals, "doc_id", "left").join(found, "doc_id", "left")
-    marked = marked.select("doc_id", text_id, "text", copied.alias("copied"), "found").union(
-        docs.where("doc_id IS NULL").select("doc_id", text_id, "text", F.lit(False), F.lit(None))
+    marked = marked.select("doc_id", "text", copied.alias("copied"), "found").union(
+        docs.where("doc_id IS NULL").select("doc_id", "text", F.lit(False), F.lit(None))
     )
     return marked.mapInArrow(finder.cut, "doc_id long, n_bytes long, cut array<struct<first: int, end: int>>, kept binary")
 
 
 _SEEDS = "place long, seed long, doc_id long"
-_SURROUNDINGS = "place long, name long, doc_id long, text_id long, before int, surrounding binary"
-_FOUND = "doc_id long, text_id long, name long, windows long"
+_SURROUNDINGS = "place long, name long, doc_id long, before int, surrounding binary"
+_FOUND = "doc_id long, name long, windows long"
 
 
 def _shared_seeds(seeds: DataFrame) -> DataFrame:
@@ -122,13 +119,17 @@ class PassageFinder:
             distinct = new_seed | _changes(docs)
             docs, seeds, new_seed = docs[distinct], seeds[distinct], new_seed[distinct]
             shared = ~(new_seed & np.append(new_seed[1:], True))
-            yield _batch(_SEEDS, seeds[new_seed], pa.nulls(int(new_seed.sum()), pa.int64()), docs[new_seed])
             yield _batch(_SEEDS, docs[shared], seeds[shared], docs[shared])
+            # In the order of documents these many rows compress better.
+            sent = np.flatnonzero(new_seed)
+            sent = sent[np.argsort(docs[sent], kind="stable")]
+            yield _batch(_SEEDS, seeds[sent], pa.nulls(len(sent), pa.int64()), docs[sent])
 
     def surroundings(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The bytes of all windows around each shared seed, with a hash as their name.
+        """The bytes of all windows around each shared seed.
 
-        Of equal surroundings in one part, only that of the smallest doc_id goes on with its bytes.
+        Of equal surroundings in one part, only that of the smallest doc_id goes on. The others are
+        known to repeat it. They keep a name, by which `cut` knows them, instead of their bytes.
         """
         for part in (part for batch in batches for part in text_slices(batch)):
             data, offsets = text_buffer(part.column("text"))
@@ -138,38 +139,40 @@ class PassageFinder:
             shared = _with_row(lists.flatten().to_numpy().view(np.uint64), owner)
             runs = runs.where(np.isin(_with_row(runs.seed, runs.text), shared))
             names, content, sizes = self._named(data, runs)
-            docs, texts = (part.column(c).to_numpy()[runs.text] for c in ("doc_id", "text_id"))
-            order = np.lexsort((texts, docs, names, runs.seed))
-            new_name = _changes(names[order]) | _changes(runs.seed[order])
-            order = order[new_name | _changes(docs[order]) | _changes(texts[order])]
-            is_copy = docs[order] > _first_of_run(docs[order], _changes(names[order]) | _changes(runs.seed[order]))
-            sent, known = order[~is_copy], order[is_copy]
+            docs = part.column("doc_id").to_numpy()[runs.text]
+            order = np.lexsort((docs, names))
+            new_name = _changes(names[order])
+            sent, known = np.sort(order[new_name]), order[~new_name & _changes(docs[order])]
             values = pa.LargeBinaryArray.from_buffers(
                 pa.large_binary(), len(sizes), [None, pa.py_buffer(np.append(0, np.cumsum(sizes))), pa.py_buffer(content)]
             )
             before = (runs.place - runs.first).astype(np.int32)
-            columns = [runs.seed.view(np.int64), names.view(np.int64), docs, texts, before]
-            yield _batch(_SURROUNDINGS, *(c[sent] for c in columns), values.take(pa.array(sent)).cast(pa.binary()))
-            columns[0] = docs
-            yield _batch(_SURROUNDINGS, *(c[known] for c in columns), pa.nulls(len(known), pa.binary()))
+            no_names, no_bytes = pa.nulls(len(sent), pa.int64()), pa.nulls(len(known), pa.binary())
+            content = values.take(pa.array(sent)).cast(pa.binary())
+            yield _batch(_SURROUNDINGS, runs.seed.view(np.int64)[sent], no_names, docs[sent], before[sent], content)
+            yield _batch(_SURROUNDINGS, docs[known], names.view(np.int64)[known], docs[known], before[known], no_bytes)
 
     def repeats(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Of surroundings sorted by place, name and doc_id, the windows that earlier documents have.
+        """Of surroundings sorted by place, bytes and doc_id, the windows that earlier documents have.
 
         The distinct surroundings of one seed are held until the next seed begins.
         """
         held = None
         for batch in batches:
             rows = pa.Table.from_batches([batch])
-            whole = rows.column("surrounding").is_null()
-            yield _repeated(rows.filter(whole), ALL_WINDOWS)
-            rows = rows.filter(pc.invert(whole))
+            named = rows.column("surrounding").is_null()
+            known = rows.filter(named)
+            yield _batch(_FOUND, *(known.column(c).to_numpy() for c in ("doc_id", "name")), _every_window(known.num_rows))
+            rows = rows.filter(pc.invert(named))
             rows = pa.concat_tables([held, rows]).combine_chunks() if held else rows.combine_chunks()
             if not rows.num_rows:
                 continue
-            place, name, docs = (rows.column(c).to_numpy() for c in ("place", "name", "doc_id"))
-            copy = docs > _first_of_run(docs, _changes(place) | _changes(name))
-            yield _repeated(rows.filter(pa.array(copy)), ALL_WINDOWS)
+            place, docs, content = (rows.column(c) for c in ("place", "doc_id", "surrounding"))
+            place, docs = place.to_numpy(), docs.to_numpy()
+            new = _changes(place)
+            new[1:] |= pc.not_equal(content.slice(1), content.slice(0, len(docs) - 1)).to_numpy()
+            copy = docs > _first_of_run(docs, new)
+            yield self._found(rows.filter(pa.array(copy)), _every_window(int(copy.sum())))
             rows = rows.filter(pa.array(~copy))
             complete = int(np.searchsorted(place[~copy], place[-1]))
             yield self._sorted_repeats(rows.slice(0, complete))
@@ -179,11 +182,11 @@ class PassageFinder:
 
     def _sorted_repeats(self, rows: pa.Table) -> pa.RecordBatch:
         if rows.num_rows < 2:
-            return _repeated(rows.slice(0, 0), 0)
+            return self._found(rows.slice(0, 0), _every_window(0))
         data, offsets = _bytes(rows.column("surrounding").combine_chunks())
         n_windows = np.diff(offsets) - self.match_bytes + 1
         row = np.repeat(np.arange(rows.num_rows), n_windows)
-        number = np.arange(len(row)) - np.repeat(np.cumsum(n_windows) - n_windows, n_windows)
+        number = _counted(n_windows)
         # Equal windows have their seed in the same place, so only such windows are compared.
         seed = np.cumsum(_changes(rows.column("place").to_numpy())) - 1
         group = seed[row] * 64 + rows.column("before").to_numpy()[row] - number
@@ -201,7 +204,12 @@ class PassageFinder:
             np.bitwise_or.at(windows, row[mine], np.int64(1) << number[mine])
             bounds = bounds[n:]
         found = np.flatnonzero(windows)
-        return _repeated(rows.take(pa.array(found)), windows[found])
+        return self._found(rows.take(pa.array(found)), windows[found])
+
+    def _found(self, rows: pa.Table, windows: np.ndarray) -> pa.RecordBatch:
+        data, offsets = _bytes(rows.column("surrounding").combine_chunks())
+        names = _names(data, np.diff(offsets), rows.column("before").to_numpy())
+        return _batch(_FOUND, rows.column("doc_id").to_numpy(), names.view(np.int64), windows)
 
     def cut(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Take the windows that were found out of the texts, and all of a text that is a copy."""
@@ -210,7 +218,7 @@ class PassageFinder:
             gone = np.repeat(part.column("copied").to_numpy(zero_copy_only=False), np.diff(offsets))
             lists = part.column("found")
             if len(lists.flatten()):
-                gone |= self._covered(data, offsets, lists, part.column("text_id").to_numpy())
+                gone |= self._covered(data, offsets, lists)
             starts = np.flatnonzero(gone & (~np.append(False, gone[:-1]) | _marks(offsets[:-1], len(gone))))
             ends = np.flatnonzero(gone & (~np.append(gone[1:], False) | _marks(offsets[1:] - 1, len(gone)))) + 1
             text = np.searchsorted(offsets, starts, side="right") - 1
@@ -227,17 +235,16 @@ class PassageFinder:
                 names=["doc_id", "n_bytes", "cut", "kept"],
             )
 
-    def _covered(self, data: np.ndarray, offsets: np.ndarray, lists: pa.ListArray, texts: np.ndarray) -> np.ndarray:
+    def _covered(self, data: np.ndarray, offsets: np.ndarray, lists: pa.ListArray) -> np.ndarray:
         owner = np.repeat(np.arange(len(lists)), pc.fill_null(lists.value_lengths(), 0).to_numpy())
-        text_id, name, windows = (c.to_numpy() for c in lists.flatten().flatten())
+        name, windows = (c.to_numpy() for c in lists.flatten().flatten())
         names = _with_row(name.view(np.uint64), owner)
         order = np.argsort(names)
-        order = order[(text_id == texts[owner])[order]]
         runs = self._runs(data, offsets)
         runs = runs.where(np.isin(runs.text, owner))
         mine = _with_row(self._named(data, runs)[0], runs.text)
         at = np.minimum(np.searchsorted(names[order], mine), len(order) - 1)
-        hit = names[order][at] == mine if len(order) else np.zeros(len(mine), dtype=bool)
+        hit = names[order[at]] == mine
         runs, windows = runs.where(hit), windows[order[at[hit]]]
         starts = [runs.first[(windows >> i & 1 == 1) & (runs.first + i <= runs.last)] + i for i in range(64)]
         starts = np.concatenate(starts)
@@ -252,9 +259,11 @@ class PassageFinder:
         inside = np.cumsum(outside)[:-1] == 0
         place_bits = np.uint64((1 << 21) - 1)
         found = [(np.empty(0, dtype=np.int64),) * 3 + (np.empty(0, dtype=np.uint64),)]
-        for a in range(0, len(data), self.block_bytes):
+        a = 0
+        while a < len(data):
             starts = np.flatnonzero(inside[a : a + self.block_bytes])
             if not len(starts):
+                a += self.block_bytes
                 continue
             hashes = mix(_string_hashes(_VALUES[data[a : a + self.block_bytes + self.match_bytes - 1]], self.seed_bytes))
             # The seed is the string with the lowest hash, and the first of equal ones.
@@ -263,20 +272,37 @@ class PassageFinder:
             place = (lowest[starts] & place_bits).astype(np.int64)
             first = np.flatnonzero(_changes(place))
             last = np.append(first[1:], len(starts)) - 1
-            found.append((starts[first] + a, starts[last] + a, place[first] + a, hashes[place[first]]))
+            # The last run may go on in the next block, which therefore begins with it.
+            again = int(starts[first[-1]])
+            whole = slice(None, -1) if again and a + self.block_bytes < len(data) else slice(None)
+            found.append((starts[first[whole]] + a, starts[last[whole]] + a, place[first[whole]] + a, hashes[place[first[whole]]]))
+            a += again if whole.stop else self.block_bytes
         first, last, place, seed = (np.concatenate(c) for c in zip(*found))
         return Runs(first, last, place, seed, np.searchsorted(offsets, first, side="right") - 1)
 
     def _named(self, data: np.ndarray, runs: Runs) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A hash of each run's bytes and of its seed's place in them, the bytes of all runs, and their sizes."""
+        """The names of the surroundings of some runs, the bytes of all of them, and their sizes."""
         sizes = runs.last - runs.first + self.match_bytes
-        if not len(sizes):
-            return np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.uint8), sizes
-        begins = np.cumsum(sizes) - sizes
-        place = np.arange(begins[-1] + sizes[-1]) - np.repeat(begins, sizes)
-        content = data[np.repeat(runs.first, sizes) + place]
-        totals = np.add.reduceat(_VALUES[content] * _PLACES[place], begins)
-        return mix(totals + (sizes * 64 + runs.place - runs.first).astype(np.uint64)), content, sizes
+        content = data[np.repeat(runs.first, sizes) + _counted(sizes)]
+        return _names(content, sizes, runs.place - runs.first), content, sizes
+
+
+def _counted(sizes: np.ndarray) -> np.ndarray:
+    """0, 1, 2, ... up to each size."""
+    return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+
+
+def _names(content: np.ndarray, sizes: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """Hashes of surroundings, whose bytes stand one after another, and of their seeds' places."""
+    if not len(sizes):
+        return np.empty(0, dtype=np.uint64)
+    totals = np.add.reduceat(_VALUES[content] * _PLACES[_counted(sizes)], np.cumsum(sizes) - sizes)
+    return mix(totals + (sizes * 64 + before).astype(np.uint64))
+
+
+def _every_window(n: int) -> np.ndarray:
+    """The bits of all windows, for n surroundings that earlier documents have as a whole."""
+    return np.full(n, -1, dtype=np.int64)
 
 
 class Runs(NamedTuple):
@@ -428,7 +454,3 @@ def _bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _batch(schema: str, *columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=[c.split()[0] for c in schema.split(", ")])
 
-
-def _repeated(rows: pa.Table, windows: np.ndarray | int) -> pa.RecordBatch:
-    columns = [rows.column(c).to_numpy() for c in ("doc_id", "text_id", "name")]
-    return _batch(_FOUND, *columns, np.broadcast_to(np.int64(windows), rows.num_rows).copy())
