@@ -8,6 +8,7 @@ reference and number of tokens it records. Only what assistants say is under the
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
 import re
 from collections.abc import Iterator
@@ -125,8 +126,11 @@ def _arrow_schema() -> pa.Schema:
 def _formatted(conv_id: int, turn: int, role: str | None, parts: list[dict] | None) -> dict[str, Any]:
     header = f"{START}{_line(role or '')}\n"
     visitor = PartVisitor()
-    for part in parts or ():
-        visitor.visit(part)
+    for kind, group in itertools.groupby(parts or (), key=lambda part: part["type"]):
+        # Neighbouring texts are one text, lest a control string be put together from several.
+        texts = [{"type": kind, "text": "".join(part["text"] or "" for part in group)}] if kind == "text" else group
+        for part in texts:
+            visitor.visit(part)
     body = "".join(visitor.written)
     trained = role == "assistant"
     return {

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from shopcast.llm.words import (
     FOLD_CASE,
@@ -44,7 +45,7 @@ def with_benchmark_hits(
     Words are runs of ASCII letters, digits and all non-ASCII characters, with A-Z read as a-z.
     A passage is window_words words in a row; an item with fewer words is one passage. New
     columns: n_words; hit_words, sorted ranges (first, end) of word numbers; and hit_items, the
-    distinct ids of the items found. NULL and empty texts on either side have no words.
+    distinct ids of the items found, without those that have none. NULL and empty texts on either side have no words.
     """
     docs = docs.drop(*_COLUMNS)
     ranges = T.ArrayType(T.StructType().add("first", "integer").add("end", "integer"))
@@ -58,7 +59,7 @@ def with_benchmark_hits(
     found = docs
     for turn in range(passes):
         rows = items.where(F.col("turn") == turn).collect()
-        windows = BenchmarkWindows([(r.item_id, r.text) for r in rows], window_words)
+        windows = BenchmarkWindows([(r.item_id, r.text) for r in rows], window_words, to_arrow_type(item_type))
         shared = docs.sparkSession.sparkContext.broadcast(windows)
         found = (materialize(found) if turn else found).mapInArrow(_scanner(shared, len(plain), schema.names), schema)
     return found
@@ -70,6 +71,7 @@ def without_hit_words(found: DataFrame) -> DataFrame:
     A passage is cut from the start of its first to the end of its last word.
     """
     kept = found.drop(*_COLUMNS)
+    names = kept.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,8 +86,8 @@ def without_hit_words(found: DataFrame) -> DataFrame:
                             pieces.append(data[at : words.starts[words.offsets[i] + hit["first"]]])
                             at = words.ends[words.offsets[i] + hit["end"] - 1]
                         texts[i] = np.concatenate([*pieces, data[at : offsets[i + 1]]]).tobytes().decode("utf-8")
-                columns = [pa.array(texts, pa.string()) if c == "text" else part.column(c) for c in kept.columns]
-                yield pa.RecordBatch.from_arrays(columns, names=kept.columns)
+                columns = [pa.array(texts, pa.string()) if c == "text" else part.column(c) for c in names]
+                yield pa.RecordBatch.from_arrays(columns, names=names)
 
     return found.mapInArrow(cut, kept.schema)
 
@@ -134,9 +136,8 @@ def _merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
 class BenchmarkWindows:
     """The hashed word windows of benchmark items, by their length."""
 
-    def __init__(self, items: list[tuple], window_words: int):
-        self.ids = [i for i, _ in items]
-        self.id_type = pa.string() if any(isinstance(i, str) for i in self.ids) else pa.int64()
+    def __init__(self, items: list[tuple], window_words: int, id_type: pa.DataType):
+        self.ids, self.id_type = [i for i, _ in items], id_type
         self.data, offsets = text_buffer(pa.array([t for _, t in items], pa.string()))
         self.words = hash_words(self.data, offsets, LETTERS_AND_DIGITS)
         sizes = np.minimum(np.diff(self.words.offsets), window_words)

@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopcast.llm.tables import broadcast_if_small
 from shopcast.llm.words import NOT_BLANK, Words, hash_words, text_buffer, text_slices
+from shopcast.runtime import stored_copy
 
 UNDETERMINED = "und"
 
@@ -36,8 +38,8 @@ def labelled_sample(docs: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE)
     Documents are drawn by a hash of their id. Rows without text or language are left out.
     """
     known = docs.where("lang IS NOT NULL AND text IS NOT NULL")
-    sizes = known.groupBy("lang").agg(F.count("*").alias("n_known"))
-    drawn = known.join(sizes, "lang").where(F.expr(f"pmod(xxhash64(doc_id), 1000003) * n_known < 1000003L * {per_language}"))
+    sizes = stored_copy(known.groupBy("lang").agg(F.count("*").alias("n_known")), "language_sizes")
+    drawn = known.join(broadcast_if_small(sizes), "lang").where(F.expr(f"pmod(xxhash64(doc_id), 1000003) * n_known < 1000003L * {per_language}"))
     return sorted((r.lang, r.text) for r in drawn.select("lang", "text").collect())
 
 

@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopcast.llm.tables import broadcast_if_small
 from shopcast.llm.words import LETTERS_AND_DIGITS, Words, hash_words, text_buffer, text_slices
 from shopcast.runtime import stored_copy
 
@@ -75,20 +76,20 @@ def file_licenses(
         .groupBy(folder.alias("above"))
         .agg(F.min(F.struct((-F.col("cosine")).alias("order"), "own_license"))["own_license"].alias("folder_license"))
     )
-    pieces = F.split(folder, "/")
     # The folder itself and all above it, each as a path; the root is ''.
     above = F.expr("transform(sequence(0, size(pieces)), n -> array_join(slice(pieces, 1, n), '/'))")
     nearest = (
         matched.where("own_license IS NULL AND path IS NOT NULL")
-        .select("path")
+        .select(folder.alias("folder"))
         .distinct()
-        .withColumn("pieces", pieces)
-        .select("path", F.explode(F.array_distinct(above)).alias("above"))
+        .withColumn("pieces", F.split("folder", "/"))
+        .select("folder", F.explode(F.array_distinct(above)).alias("above"))
         .join(declared, "above")
-        .groupBy("path")
+        .groupBy("folder")
         .agg(F.max(F.struct(F.length("above").alias("depth"), "above", "folder_license")).alias("found"))
     )
-    return matched.join(nearest, "path", "left").select(
+    nearest = broadcast_if_small(stored_copy(nearest, "folder_licenses"))
+    return matched.withColumn("folder", folder).join(nearest, "folder", "left").select(
         "doc_id",
         "path",
         "own_license",

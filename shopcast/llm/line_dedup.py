@@ -35,10 +35,10 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     empty; a NULL text stays NULL. Rows without a doc_id are neither changed nor compared, and rows
     that repeat a doc_id are taken as one document. All other columns are kept.
     """
-    lines = _lines(docs)
+    lines = stored_copy(_lines(docs, min_words), "corpus_lines")
     first = F.min("at").alias("first")
     repeated = lines.groupBy("line_a", "line_b").agg(first, F.count("*").alias("n")).where("n > 1").drop("n")
-    near = _near_copies(lines.where(F.col("n_words") >= min_words))
+    near = _near_copies(lines.where("line IS NOT NULL"))
     verdicts = stored_copy(
         repeated.join(near, ["line_a", "line_b"], "full").select(
             "line_a", "line_b", F.when(F.col("near").isNull(), F.col("first")).alias("kept")
@@ -59,8 +59,15 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     return joined.select(*others, F.coalesce(F.size("_removed"), F.lit(0)).alias("removed_lines"))
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """Every line that isn't blank, with its place `at` and a 128-bit hash in two columns."""
+def _lines(docs: DataFrame, min_words: int) -> DataFrame:
+    """Every line that isn't blank, with its place `at` and a 128-bit hash in two columns.
+
+    Lines of min_words or more have their text, too, and hashes of their halves.
+    """
+    halves = """flatten(transform(array(n_words, n_words - 1), n -> array(
+                    xxhash64(n, 'first', substring_index(line, ' ', n div 2)),
+                    xxhash64(n, 'last', substring_index(line, ' ', CAST(n div 2 - n AS INT))))))"""
+    is_long = F.col("n_words") >= min_words
     return (
         docs.where("doc_id IS NOT NULL")
         .select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
@@ -68,8 +75,8 @@ def _lines(docs: DataFrame) -> DataFrame:
         .where(~is_blank("line"))
         .select(
             F.struct("doc_id", "line_no").alias("at"),
-            "line",
-            "n_words",
+            F.when(is_long, F.col("line")).alias("line"),
+            F.when(is_long, F.expr(halves)).alias("halves"),
             F.xxhash64("line").alias("line_a"),
             F.xxhash64(F.lit("second"), "line").alias("line_b"),
         )
@@ -78,13 +85,7 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def _near_copies(lines: DataFrame) -> DataFrame:
     """The lines with an earlier line one word away: line_a, line_b and a true column `near`."""
-    halves = F.explode(
-        F.expr(
-            """flatten(transform(array(n_words, n_words - 1), n -> array(
-                   xxhash64(n, 'first', substring_index(line, ' ', n div 2)),
-                   xxhash64(n, 'last', substring_index(line, ' ', CAST(n div 2 - n AS INT))))))"""
-        )
-    ).alias("half")
+    halves = F.explode("halves").alias("half")
     shared = (
         lines.select(halves, "line_a")
         .groupBy("half")
@@ -93,7 +94,7 @@ def _near_copies(lines: DataFrame) -> DataFrame:
         .select("half")
     )
     candidates = stored_copy(
-        lines.select("*", halves)
+        lines.select("at", "line", "line_a", "line_b", halves)
         .join(broadcast_if_small(stored_copy(shared, "shared_halves")), "half", "left_semi")
         .groupBy("line_a", "line_b")
         .agg(F.min("at").alias("at"), F.first("line").alias("line")),

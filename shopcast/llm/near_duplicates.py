@@ -15,9 +15,9 @@ the number of documents and links, not with the square of a group of copies.
 
 from __future__ import annotations
 
+import bisect
 import heapq
 import math
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,6 +36,10 @@ SIZE_RATIO = 1.5
 #: Text that one search task holds; larger families are searched in several parts.
 FAMILY_PART_BYTES = 8 << 20
 
+#: Cost of looking a set up on a long list, next to that of an entry of a merged list. The lower it
+#: is, the more lists are put aside.
+LONG_LIST_COST = 0.01
+
 
 def near_duplicate_components(
     docs: DataFrame,
@@ -56,19 +60,20 @@ def near_duplicate_components(
 
     sketches = stored_copy(docs.mapInArrow(_sketcher(shingle_words, per_mille), _SKETCH), "shingle_sketches")
     filled = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    classes = filled.groupBy("n_shingles", "set_a", "set_b").agg(F.min("doc_id").alias("first_id"))
-    copies = materialize(
-        filled.join(classes, ["n_shingles", "set_a", "set_b"]).where("doc_id <> first_id").select("doc_id", "first_id")
-    )
+    same_set = ["n_shingles", "set_a", "set_b"]
+    classes = filled.groupBy(same_set).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
+    classes = broadcast_if_small(stored_copy(classes, "equal_sets"))
+    copies = materialize(filled.join(classes, same_set).where("doc_id <> first_id").select("doc_id", "first_id"))
     originals = filled.select("doc_id", "keys").join(broadcast_if_small(copies.select("doc_id")), "doc_id", "left_anti")
 
     pairs = _shared_keys(originals)
     candidates = materialize(pairs.select(F.explode(F.array("doc_id", "linked")).alias("doc_id")).distinct())
-    texts = materialize(docs.join(broadcast_if_small(candidates), "doc_id"))
-    stars = connected_components(_shared_keys(_rarest_common(texts, shingle_words, per_mille)))
+    texts = stored_copy(docs.join(broadcast_if_small(candidates), "doc_id"), "candidate_texts")
+    sizes = filled.select("doc_id", F.ceil(F.col("n_shingles") * per_mille / 1000).alias("needed"))
+    stars = connected_components(_shared_keys(_rarest_common(texts, sizes, shingle_words)))
     families = stars.toDF("doc_id", "family")
     members = materialize(families.union(families.select("family", "family")).distinct())
-    texts = materialize(texts.join(broadcast_if_small(members), "doc_id"))
+    texts = stored_copy(texts.join(broadcast_if_small(members), "doc_id"), "family_texts")
     links = _links_in_families(texts, shingle_words, per_mille, part_bytes)
 
     components = connected_components(links.union(copies)).toDF("doc_id", "component_id")
@@ -157,10 +162,10 @@ def bucket_keys(sets: np.ndarray, offsets: np.ndarray, per_mille: int) -> tuple[
     return np.concatenate(keys)[order], np.searchsorted(owner[order], np.arange(len(offsets)))
 
 
-def _rarest_common(texts: DataFrame, shingle_words: int, per_mille: int) -> DataFrame:
+def _rarest_common(texts: DataFrame, sizes: DataFrame, shingle_words: int) -> DataFrame:
     """Per document (doc_id, keys) the rarest n-grams of which similar documents share at least one.
 
-    Similar sets have at least `needed` elements in common. So a document with fewer elements
+    `sizes` gives the number of elements `needed` in common with any similar set. So a document with fewer elements
     that occur elsewhere has no partner, and of the others all but the needed - 1 most frequent
     ones of these elements are enough to meet every partner.
     """
@@ -168,17 +173,13 @@ def _rarest_common(texts: DataFrame, shingle_words: int, per_mille: int) -> Data
     def elements_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in text_slices(batch)):
             sets, offsets = _text_sets(part, shingle_words)
-            sizes = np.diff(offsets)
-            columns = (part.column("doc_id").to_numpy(), -(-sizes * per_mille // 1000))
-            yield pa.RecordBatch.from_arrays(
-                [*(pa.array(np.repeat(c, sizes)) for c in columns), pa.array(sets.view(np.int64))],
-                names=["doc_id", "needed", "element"],
-            )
-
-    elements = texts.mapInArrow(elements_of, "doc_id long, needed long, element long")
+            owners = np.repeat(part.column("doc_id").to_numpy(), np.diff(offsets))
+            yield pa.RecordBatch.from_arrays([pa.array(owners), pa.array(sets.view(np.int64))], names=["doc_id", "element"])
+
+    elements = texts.mapInArrow(elements_of, "doc_id long, element long")
     common = elements.groupBy("element").count().where("count > 1")
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "element")))
-    documents = elements.join(common, "element").groupBy("doc_id", "needed").agg(by_rarity.alias("common"))
+    documents = elements.join(common, "element").groupBy("doc_id").agg(by_rarity.alias("common")).join(sizes, "doc_id")
     return documents.where("size(common) >= needed").select(
         "doc_id", F.expr("slice(common.element, 1, CAST(size(common) - needed + 1 AS INT))").alias("keys")
     )
@@ -359,10 +360,10 @@ class OverlapIndex:
     def similar(self, query: int, wanted) -> Iterator[int]:
         """Sets similar to the query among those for which wanted(set) holds.
 
-        A similar set is on at least `needed` of the query's lists, so it is on a short one even
-        when the needed - 1 longest are put aside. Merging the short lists in order through a
-        heap counts each set's occurrences; the sets found are looked up on the long lists by
-        bisection for as long as they can still reach `needed`.
+        A similar set is on at least `needed` of the query's lists. Some of the longest lists are
+        put aside, so it must be on the others `needed` times less their number. These are merged
+        through a heap, which skips what can't reach that. The sets found are looked up on the
+        long lists by bisection for as long as they can still reach `needed`.
         """
         mine = self.sets[query]
         if not len(mine):
@@ -370,13 +371,13 @@ class OverlapIndex:
         needed = -(-len(mine) * self.per_mille // 1000)
         at = np.searchsorted(self.elements, mine)
         lengths = self.starts[at + 1] - self.starts[at]
-        n_long = needed - 1
+        n_long = min(needed - 1, int(needed / (LONG_LIST_COST * math.log2(lengths.max()) + 1)))
         by_length = np.argsort(lengths, kind="stable")
         short, long = at[by_length[: len(mine) - n_long]], at[by_length[len(mine) - n_long :]]
         lists = [self.postings[self.starts[i] : self.starts[i + 1]].tolist() for i in short]
         counts = {
             other: n
-            for other, n in Counter(heapq.merge(*(x for x in lists if len(x) > 1))).items()
+            for other, n in on_enough_lists([x for x in lists if len(x) > 1], needed - n_long).items()
             if other != query and wanted(other)
         }
         others = np.array(list(counts), dtype=np.int64)
@@ -392,3 +393,32 @@ class OverlapIndex:
                 others, overlap = others[can_reach], overlap[can_reach]
         similar = 1000 * overlap >= self.per_mille * (len(mine) + self.sizes[others] - overlap)
         yield from others[similar].tolist()
+
+
+def on_enough_lists(lists: list[list[int]], threshold: int) -> dict[int, int]:
+    """The values that are on at least `threshold` of some sorted lists, with the number of lists.
+
+    A heap holds the next value of each list. If the smallest is on too few lists, the heap gives up
+    threshold - 1 of its lists. No value before the one that is then the smallest can be on enough
+    lists, so these lists are skipped up to it by bisection.
+    """
+    heap = [(values[0], i, 0) for i, values in enumerate(lists)]
+    heapq.heapify(heap)
+    found = {}
+    while len(heap) >= threshold:
+        value, taken = heap[0][0], []
+        while heap and heap[0][0] == value:
+            taken.append(heapq.heappop(heap))
+        if len(taken) >= threshold:
+            found[value], following = len(taken), value + 1
+        else:
+            while heap and len(taken) < threshold - 1:
+                taken.append(heapq.heappop(heap))
+            if not heap:
+                break
+            following = heap[0][0]
+        for _, i, at in taken:
+            at = bisect.bisect_left(lists[i], following, at)
+            if at < len(lists[i]):
+                heapq.heappush(heap, (lists[i][at], i, at))
+    return found

@@ -34,7 +34,7 @@ BLOCK_BYTES = 1 << 20
 SORTED_SUFFIXES = 500_000
 
 _VALUES = multipliers(256, seed=5)
-_PLACES = multipliers(128, seed=6)
+_PLACES = multipliers(1100, seed=6)
 
 
 def cut_repeated_passages(
@@ -100,8 +100,8 @@ class PassageFinder:
     """The steps of the search that look at texts, each over a stream of Arrow batches."""
 
     def __init__(self, match_bytes: int, seed_bytes: int, block_bytes: int):
-        if not 0 <= match_bytes - seed_bytes < 64:
-            raise ValueError("match_bytes must be 0 to 63 more than seed_bytes")
+        if not 0 <= match_bytes - seed_bytes < 64 or match_bytes > 1000:
+            raise ValueError("match_bytes must be 1,000 at most and 0 to 63 more than seed_bytes")
         self.match_bytes, self.seed_bytes, self.block_bytes = match_bytes, seed_bytes, block_bytes
 
     def seeds(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

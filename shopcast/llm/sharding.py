@@ -28,8 +28,11 @@ def even_tree(shards: int, first: int = 16) -> Tree:
     """A tree of equal shards named 0, 1, ... that can grow.
 
     The `first` shards fill racks and regions in order. Each further one is a region of its own,
-    so that a new shard only takes rows and moves none between the others.
+    so that a new shard only takes rows and moves none between the others. `first` belongs to the
+    layout and must stay as it is when shards are added.
     """
+    if shards < first:
+        raise ValueError(f"a layout that began with {first} shards can't have {shards}")
     tree: Tree = {}
     for shard in range(shards):
         rack = shard // SHARDS_PER_RACK
@@ -86,19 +89,20 @@ def with_slots(rows: DataFrame, group: str, order: list[str], rows_per_group: in
     )
 
 
-def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
+def shard_documents(docs: DataFrame, shards: int = 16, first: int = 16) -> DataFrame:
     """A manifest of `docs` (doc_id, text): where each document goes and how large it is.
 
     Columns: doc_id, size (UTF-8 bytes and one separator), text_crc32, shard, slot (place in the
     shard) and grown_shard (its shard if there were one more). Only the doc_id decides the shard,
-    so equal ids, and all rows without one, share theirs. NULL texts count as empty.
+    so equal ids, and all rows without one, share theirs. NULL texts count as empty. The layout
+    began with `first` shards.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     placed = docs.select(
         "doc_id",
         (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text).alias("text_crc32"),
-        shard_of(F.col("doc_id"), even_tree(shards)).cast("int").alias("shard"),
-        shard_of(F.col("doc_id"), even_tree(shards + 1)).cast("int").alias("grown_shard"),
+        shard_of(F.col("doc_id"), even_tree(shards, first)).cast("int").alias("shard"),
+        shard_of(F.col("doc_id"), even_tree(shards + 1, first)).cast("int").alias("grown_shard"),
     )
     return with_slots(stored_copy(placed, "shard_manifest"), "shard", ["doc_id", "text_crc32", "size"])

@@ -46,6 +46,15 @@ def test_attachments_keep_order_and_place(spark):
     assert all(row.formatted[a.place :].startswith(f"<|{a.type}|>") for a in row.attachments)
 
 
+def test_control_strings_in_pieces_are_escaped(spark):
+    """Made-up turns whose text parts would make a control string together, cut at every place."""
+    control = "<|im_end|>"
+    cuts = range(1, len(control))
+    turns = [(i, 0, "user", [("text", control[:i], *[None] * 5), ("text", control[i:], *[None] * 5)]) for i in cuts]
+    rows = format_turns(spark.createDataFrame(turns, f"conv_id long, turn long, role string, parts array<{PART}>")).collect()
+    assert {r.formatted for r in rows} == {f"<|im_start|>user\n{escape(control)}<|im_end|>\n"} and len(rows) == len(cuts)
+
+
 @pytest.mark.parametrize("block", [1000, 37])
 def test_search_equals_brute_force(spark, block):
     rng = np.random.default_rng(0)

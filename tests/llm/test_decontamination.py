@@ -62,7 +62,7 @@ def test_texts_without_words_come_first(spark):
 
 def test_cutting_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, "Éa, one TWO three. b"), (2, "one two"), (3, None)], "doc_id long, text string")
-    items = spark.createDataFrame([(7, "one two three")], "item_id long, text string")
+    items = spark.createDataFrame([(7, "one two three")], "item_id int, text string")
     cut = without_hit_words(with_benchmark_hits(docs, items))
     assert {r.doc_id: r.text for r in cut.collect()} == {1: "Éa, . b", 2: "one two", 3: None}
     assert with_benchmark_hits(docs.limit(0), items).collect() == []

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from shopcast.llm.near_duplicates import _blocks_by_part, bucket_keys, near_duplicate_components
+from shopcast.llm.near_duplicates import _blocks_by_part, bucket_keys, near_duplicate_components, on_enough_lists
 
 
 def brute_force(rows, size, similarity):
@@ -84,3 +86,12 @@ def test_similar_sets_share_a_key(per_mille):
         if 1000 * both >= per_mille * (len(a) + len(b) - both) and not np.array_equal(a, b):
             keys, at = bucket_keys(np.concatenate([a, b]), np.array([0, len(a), len(a) + len(b)]), per_mille)
             assert set(keys[: at[1]].tolist()) & set(keys[at[1] :].tolist())
+
+
+def test_values_on_enough_lists():
+    rng = random.Random(9)
+    for _ in range(300):
+        lists = [sorted(rng.sample(range(40), rng.randrange(1, 25))) for _ in range(rng.randrange(12))]
+        counts = Counter(itertools.chain(*lists))
+        threshold = rng.randrange(1, 9)
+        assert on_enough_lists(lists, threshold) == {v: n for v, n in counts.items() if n >= threshold}

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
-from shopcast.llm.sharding import shard_documents, shard_of, with_slots
+from shopcast.llm.sharding import even_tree, shard_documents, shard_of, with_slots
 
 
 def test_growth_slots_and_odd_rows(spark):
@@ -24,6 +25,16 @@ def test_growth_slots_and_odd_rows(spark):
     assert shard_documents(docs.limit(0)).collect() == []
 
 
+def test_each_new_shard_only_takes_rows(spark):
+    key = F.col("id")
+    counts = range(9, 14)
+    layouts = spark.range(5000).select(*[shard_of(key, even_tree(n, first=9)).cast("int").alias(f"of_{n}") for n in counts])
+    for row in layouts.collect():
+        assert all(after in (before, n) for n, before, after in zip(counts, row, row[1:]))
+    with pytest.raises(ValueError):
+        even_tree(8, first=9)
+
+
 def test_weights_move_rows_only_with_their_subtree(spark):
     before = {"east": {"a": 1.0, "b": 1.0}, "west": {"c": 2.0, "d": 1.0, "off": 0.0}}
     after = {"east": {"a": 1.0, "b": 1.0}, "west": {"c": 1.0, "d": 2.0, "off": 0.0}}
