@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopcast.llm.components import connected_components
@@ -58,13 +58,14 @@ def near_duplicate_components(
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     per_mille = round(similarity * 1000)
 
-    sketches = stored_copy(docs.mapInArrow(_sketcher(shingle_words, per_mille), _SKETCH), "shingle_sketches")
+    sketches = stored_copy(docs.mapInArrow(_sketcher(shingle_words), _SKETCH), "shingle_sketches")
     filled = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     same_set = ["n_shingles", "set_a", "set_b"]
     classes = filled.groupBy(same_set).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
     classes = broadcast_if_small(stored_copy(classes, "equal_sets"))
     copies = materialize(filled.join(classes, same_set).where("doc_id <> first_id").select("doc_id", "first_id"))
-    originals = filled.select("doc_id", "keys").join(broadcast_if_small(copies.select("doc_id")), "doc_id", "left_anti")
+    keys = docs.where("doc_id IS NOT NULL").mapInArrow(_keys_of(shingle_words, per_mille), "doc_id long, keys array<long>")
+    originals = keys.join(broadcast_if_small(copies.select("doc_id")), "doc_id", "left_anti")
 
     pairs = _shared_keys(originals)
     candidates = materialize(pairs.select(F.explode(F.array("doc_id", "linked")).alias("doc_id")).distinct())
@@ -82,31 +83,41 @@ def near_duplicate_components(
     )
 
 
-_SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>"
+_SKETCH = "doc_id long, n_shingles long, set_a long, set_b long"
 
 
-def _sketcher(shingle_words: int, per_mille: int):
-    """Per document: the size and a 128-bit digest of its n-gram set, and its bucket keys."""
+def _sketcher(shingle_words: int):
+    """Per document: the size and a 128-bit digest of its n-gram set."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
                 sets, offsets = _text_sets(part, shingle_words)
-                keys, key_offsets = bucket_keys(sets, offsets, per_mille)
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("doc_id"),
                         pa.array(np.diff(offsets)),
                         pa.array(_sums(mix(sets ^ np.uint64(1)), offsets).view(np.int64)),
                         pa.array(_sums(mix(sets ^ np.uint64(2)), offsets).view(np.int64)),
-                        pa.ListArray.from_arrays(pa.array(key_offsets, pa.int32()), pa.array(keys.view(np.int64))),
                     ],
-                    names=["doc_id", "n_shingles", "set_a", "set_b", "keys"],
+                    names=["doc_id", "n_shingles", "set_a", "set_b"],
                 )
 
     return sketch
 
 
+def _keys_of(shingle_words: int, per_mille: int):
+    """Per document its bucket keys. They are many, so they are worked out when needed and not stored."""
+
+    def keys_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (part for batch in batches for part in text_slices(batch)):
+            keys, offsets = bucket_keys(*_text_sets(part, shingle_words), per_mille)
+            lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(keys.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists], names=["doc_id", "keys"])
+
+    return keys_of
+
+
 def _text_sets(part: pa.RecordBatch, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     return shingle_sets(hash_words(*text_buffer(part.column("text")), NOT_BLANK), shingle_words)
 
@@ -177,9 +188,9 @@ def _rarest_common(texts: DataFrame, sizes: DataFrame, shingle_words: int) -> Da
             yield pa.RecordBatch.from_arrays([pa.array(owners), pa.array(sets.view(np.int64))], names=["doc_id", "element"])
 
     elements = texts.mapInArrow(elements_of, "doc_id long, element long")
-    common = elements.groupBy("element").count().where("count > 1")
+    common = elements.withColumn("count", F.count("*").over(Window.partitionBy("element"))).where("count > 1")
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "element")))
-    documents = elements.join(common, "element").groupBy("doc_id").agg(by_rarity.alias("common")).join(sizes, "doc_id")
+    documents = common.groupBy("doc_id").agg(by_rarity.alias("common")).join(sizes, "doc_id")
     return documents.where("size(common) >= needed").select(
         "doc_id", F.expr("slice(common.element, 1, CAST(size(common) - needed + 1 AS INT))").alias("keys")
     )

@@ -21,6 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from shopcast.llm.words import mix, multipliers, text_buffer, text_slices
 
@@ -49,7 +50,9 @@ def cut_repeated_passages(
     most 63 more than seed_bytes. Other columns are ignored.
     """
     finder = PassageFinder(match_bytes, seed_bytes, block_bytes)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    # Without needless aliases Spark sees that all joins below read the same texts, and shuffles them once.
+    is_long = docs.schema["doc_id"].dataType == LongType()
+    docs = docs.select("doc_id" if is_long else F.col("doc_id").cast("long").alias("doc_id"), "text")
     known = docs.where("doc_id IS NOT NULL")
     text_id = F.xxhash64("text").alias("text_id")  # tells apart the texts of a doc_id that is repeated
 
