@@ -35,3 +35,8 @@ def date_accuracy_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_date_errors_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each prediction naming a real buyer, with its day error and day score."""
     return metrics.forecast_date_errors(*_inputs(spark, data_dir))
+
+
+def user_rank_score_by_position_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank-weighted share of buyers that each submitted list puts at their true rank."""
+    return metrics.user_rank_score_by_position(*_inputs(spark, data_dir))

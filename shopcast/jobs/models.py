@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopcast.functions.dates import add_months, as_date
+from shopcast.ml.calibration import fit_calibration, squared_errors, with_calibrated
 from shopcast.ml.models import (
     buy_probability,
-    coefficient_table,
     days_to_purchase,
     feature_importances,
     fit_boosted_classifier,
@@ -23,6 +23,8 @@ from shopcast.ml.models import (
     load_model,
     save_model,
 )
+from shopcast.operators.labels import purchase_truth
+from shopcast.operators.metrics import buyers_by_tenth
 from shopcast.operators.ranking import numbered
 from shopcast.periods import FORECAST_MONTH, SCORE_FEATURES, TRAIN_FEATURES, TRAIN_LABELS
 from shopcast.plans.forecast import (
@@ -45,6 +47,8 @@ from shopcast.sources.tables import ShopData
 # The training snapshot (cutoff 2017-04-01) and the scoring snapshot a month later.
 TRAIN_CUTOFF = Cutoff(TRAIN_FEATURES.end, TRAIN_FEATURES.start, TRAIN_LABELS.end)
 SCORE_CUTOFF = Cutoff(SCORE_FEATURES.end, SCORE_FEATURES.start, FORECAST_MONTH.end)
+# The month before the training snapshot's labels, on which probabilities are calibrated.
+CALIBRATION_CUTOFF = Cutoff.monthly(add_months(TRAIN_FEATURES.end, -1))
 
 
 def _snapshots(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -81,8 +85,7 @@ def boosted_feature_importance_job(spark: SparkSession, data_dir: str) -> DataFr
 def logistic_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of the L2-penalised logistic regression of bought on the classifier
     features."""
-    model = fit_logistic(_training(spark, data_dir), CLASSIFIER_FEATURES)
-    return coefficient_table(spark, model, CLASSIFIER_FEATURES)
+    return fit_logistic(_training(spark, data_dir), CLASSIFIER_FEATURES).coefficient_table(spark)
 
 
 def ridge_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,6 +122,42 @@ def rank_by_probability_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered(probs, [F.col("prob").desc(), F.col("user_id").asc()]).select("rank", "user_id", "prob")
 
 
+def classifier_gain_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the forecast month's buyers the boosted and the logistic classifier find in
+    every tenth of their rankings."""
+    train, score = _snapshots(spark, data_dir)
+    data = ShopData.from_folder(spark, data_dir)
+    truth = stored_copy(purchase_truth(data.users, data.orders, FORECAST_MONTH), "purchase_truth")
+    boosted = score_buyers(fit_boosted_classifier(train, CLASSIFIER_FEATURES), score)
+    logistic = score.select("user_id", fit_logistic(train, CLASSIFIER_FEATURES).probability().alias("prob"))
+    tables = [
+        buyers_by_tenth(scored, truth).select(F.lit(name).alias("model"), "*")
+        for name, scored in (("boosted", boosted), ("logistic", logistic))
+    ]
+    return tables[0].union(tables[1])
+
+
+def calibrated_buy_probability_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The boosted classifier's probabilities for two months, calibrated on the earlier one.
+
+    Stores the classifier, the calibration and the squared errors of both probabilities.
+    """
+    data = ShopData.from_folder(spark, data_dir)
+    series = stored_copy(snapshot_series_one_pass(data, [CALIBRATION_CUTOFF, TRAIN_CUTOFF, SCORE_CUTOFF]), "calibration_snapshots")
+    train = series.where(F.col("cutoff") == F.lit(TRAIN_CUTOFF.cutoff))
+    classifier = fit_boosted_classifier(train, CLASSIFIER_FEATURES)
+    others = series.where(F.col("cutoff") != F.lit(TRAIN_CUTOFF.cutoff))
+    scored = buy_probability(classifier, others, CLASSIFIER_FEATURES, ["cutoff", "user_id", "bought"], flag=None)
+    scored = stored_copy(scored.withColumnRenamed("prob", "raw_prob"), "raw_probabilities")
+    calibration = fit_calibration(scored.where(F.col("cutoff") == F.lit(CALIBRATION_CUTOFF.cutoff)))
+    calibrated = with_calibrated(calibration, scored)
+    path = shared_path(spark, "models", "calibrated_classifier")
+    save_model(classifier, f"{path}/classifier")
+    save_model(calibration, f"{path}/calibration")
+    write_parquet(squared_errors(calibrated, by="cutoff"), f"{path}/squared_errors")
+    return calibrated
+
+
 def classifier_save_reload_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the classifier, store it, reload it and score the later snapshot with the copy."""
     train, score = _snapshots(spark, data_dir)

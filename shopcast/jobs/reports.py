@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopcast.functions.dates import as_date
-from shopcast.operators import reports, sketches
+from shopcast.operators import journeys, reports, sketches
 from shopcast.plans.series import Cutoff, monthly_buy_rate, snapshot_series_one_pass
 from shopcast.periods import SCORE_FEATURES, SHOP_HISTORY, TRAIN_FEATURES, TRAIN_LABELS
 from shopcast.plans.snapshot import feature_columns, month_starts, training_snapshot
@@ -85,3 +85,15 @@ def monthly_buy_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def buyer_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each month's new buyers that order again in each later month."""
     return reports.buyer_retention(read_table(spark, data_dir, "user_order"), SHOP_HISTORY)
+
+
+def order_volume_subtotals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order volume by month, delivery area and membership level, with every subtotal."""
+    return reports.order_volume_subtotals(
+        read_table(spark, data_dir, "user_order"), read_table(spark, data_dir, "user_basic_info")
+    )
+
+
+def shopping_spells_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shopper's spells of activity without a gap of two weeks, and the orders in them."""
+    return journeys.shopping_spells(read_table(spark, data_dir, "user_action"), read_table(spark, data_dir, "user_order"))

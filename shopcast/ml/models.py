@@ -1,15 +1,15 @@
 """Buyer classifiers and days-to-purchase regressors.
 
-The classifiers are MLlib `PipelineModel`s of a `VectorAssembler` and one estimator; the
-regressors are exact penalised least-squares fits from distributed moments
-(`shopcast.ml.linear`). Training rows stay distributed and only trees or coefficients reach
+The boosted classifier is an MLlib `PipelineModel` of a `VectorAssembler` and one estimator; the
+logistic one (`shopcast.ml.logistic`) and the regressors (`shopcast.ml.linear`) are exact penalised
+fits from distributed sums. Training rows stay distributed and only trees or coefficients reach
 the driver. Features are read by name; NULL features count as 0.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -19,19 +19,21 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from shopcast.functions.dates import DateRange, day_offset
 from shopcast.ml import linear
 from shopcast.ml.linear import LinearFit
+from shopcast.ml.logistic import LogisticFit, logistic
+from shopcast.runtime import stored_copy
 
 FEATURES_VECTOR = "features"
 
 # Boosted-tree buyer classifier: 100 trees of depth 3, learning rate 0.1, logistic loss,
 # every row and feature for each tree, seed 123.
 BOOSTED_TREES = dict(maxIter=100, maxDepth=3, stepSize=0.1, subsamplingRate=1.0, featureSubsetStrategy="all", seed=123)
-# Training rows per partition for the boosted trees: every boosting round runs several
-# Spark jobs, so fewer, fuller partitions cut per-task overhead without limiting scale.
-ROWS_PER_TRAINING_PARTITION = 1_000_000
+# Training rows per partition for the boosted trees, beyond one partition for each core.
+ROWS_PER_TRAINING_PARTITION = 100_000
 # Predicted buyer when the probability reaches this value.
 BUYER_THRESHOLD = 0.5
 RIDGE_PENALTY = 1.0
 LASSO_PENALTY = 0.1
+LOGISTIC_PENALTY = 1.0
 
 
 def numeric_features(df: DataFrame, features: list[str], keep: list[str]) -> DataFrame:
@@ -48,9 +50,8 @@ def fit_boosted_classifier(
 ) -> PipelineModel:
     """Fit the boosted-tree buyer classifier on rows with a label."""
     rows = numeric_features(train.where(F.col(label).isNotNull()), features, [F.col(label).cast("double").alias(label)])
-    wanted = max(1, -(-rows.count() // ROWS_PER_TRAINING_PARTITION))
-    if rows.rdd.getNumPartitions() > wanted:
-        rows = rows.coalesce(wanted)
+    partitions = max(train.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // ROWS_PER_TRAINING_PARTITION))
+    rows = rows.repartition(partitions)
     settings = {**BOOSTED_TREES, **params}
     model = GBTClassifier(featuresCol=FEATURES_VECTOR, labelCol=label, lossType="logistic", **settings)
     return Pipeline(stages=[_assembler(features), model]).fit(rows)
@@ -93,29 +94,11 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def fit_logistic(train: DataFrame, features: list[str], label: str = "bought") -> PipelineModel:
+def fit_logistic(train: DataFrame, features: list[str], label: str = "bought") -> LogisticFit:
     """L2-penalised logistic regression: minimise the summed log-loss plus half the squared
-    norm of the coefficients (intercept unpenalised), on unscaled features.
-
-    MLlib minimises the mean log-loss plus regParam/2 times the squared norm, so
-    regParam = 1/n gives the same minimum.
-    """
+    norm of the coefficients (intercept unpenalised), on unscaled features (exact to rounding)."""
     rows = numeric_features(train.where(F.col(label).isNotNull()), features, [F.col(label).cast("double").alias(label)])
-    rows = rows.persist()
-    n = rows.count()
-    model = LogisticRegression(
-        featuresCol=FEATURES_VECTOR,
-        labelCol=label,
-        regParam=1.0 / max(n, 1),
-        elasticNetParam=0.0,
-        standardization=False,
-        fitIntercept=True,
-        maxIter=10_000,
-        tol=1e-12,
-    )
-    fitted = Pipeline(stages=[_assembler(features), model]).fit(rows)
-    rows.unpersist()
-    return fitted
+    return logistic(stored_copy(rows, "logistic_rows"), features, label, LOGISTIC_PENALTY)
 
 
 def days_to_purchase(df: DataFrame, label_range: DateRange, label: str = "day_offset") -> DataFrame:
@@ -134,11 +117,3 @@ def fit_lasso(train: DataFrame, features: list[str], label: str, penalty: float
     absolute coefficients, intercept unpenalised, on unscaled features (exact solution)."""
     return linear.lasso(train, features, label, penalty)
 
-
-def coefficient_table(spark: SparkSession, model: PipelineModel, features: list[str]) -> DataFrame:
-    """(term, coefficient) rows: one per feature, then 'intercept'."""
-    fitted = model.stages[-1]
-    values = [float(v) for v in fitted.coefficients.toArray()]
-    rows = list(zip(features, values)) + [("intercept", float(fitted.intercept))]
-    schema = StructType([StructField("term", StringType(), False), StructField("coefficient", DoubleType(), False)])
-    return spark.createDataFrame(rows, schema)

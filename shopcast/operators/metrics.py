@@ -7,11 +7,12 @@ execution splits a skewed user partition if one user appears in many lists.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopcast.functions.scores import blended_score, date_error_score, rank_weight
 from shopcast.operators.joins import attach_truth
+from shopcast.operators.ranking import numbered
 
 
 def _scored_rows(forecasts: DataFrame, truth: DataFrame, match: str = "member") -> DataFrame:
@@ -63,6 +64,38 @@ def user_rank_score(
     return _list_scores(forecasts, truth, list_key, match).select(list_key, "user_score", "hits")
 
 
+def user_rank_score_by_position(forecasts: DataFrame, truth: DataFrame, list_key: str = "submission_id") -> DataFrame:
+    """Per list the rank-weighted share of rows that name a buyer at its true rank, and their number.
+
+    Buyers are ranked by their first day. Those of one day share all the ranks that they fill
+    together, which are counted per day and not per buyer. Rows with a rank below 1 are ignored.
+    """
+    days = truth.groupBy("true_date").agg(F.count("*").alias("_buyers"))
+    last = F.sum("_buyers").over(Window.orderBy("true_date"))  # one row for each day of the month
+    ranks = days.select("true_date", (last - F.col("_buyers") + 1).alias("_first"), last.alias("_last"))
+    placed = forecasts.where(F.col("rank") >= 1).join(truth.join(ranks, "true_date"), "user_id", "left")
+    hit = F.coalesce(F.col("rank").between(F.col("_first"), F.col("_last")), F.lit(False)).cast("int")
+    weight = rank_weight("rank")
+    return placed.groupBy(list_key).agg((F.sum(weight * hit) / F.sum(weight)).alias("user_score"), F.sum(hit).alias("hits"))
+
+
+def buyers_by_tenth(scored: DataFrame, truth: DataFrame) -> DataFrame:
+    """How many buyers each tenth of a ranking by `prob` holds, ties in the order of user_id.
+
+    Columns: tenth, users, buyers, mean_prob, and captured, the share of all buyers that this and
+    the earlier tenths hold.
+    """
+    ranked = numbered(scored.select("user_id", "prob"), [F.col("prob").desc(), F.col("user_id").asc()])
+    n = max(1, ranked.count())
+    tenths = (
+        ranked.join(truth.select("user_id", F.lit(1).alias("_bought")), "user_id", "left")
+        .groupBy(F.expr(f"CAST((10L * rank + {n - 1}) DIV {n} AS INT)").alias("tenth"))
+        .agg(F.count("*").alias("users"), F.count("_bought").alias("buyers"), F.avg("prob").alias("mean_prob"))
+    )
+    so_far = F.sum("buyers").over(Window.orderBy("tenth"))  # ten rows at most
+    return tenths.withColumn("captured", F.try_divide(so_far, F.sum("buyers").over(Window.partitionBy())))
+
+
 def date_accuracy_score(forecasts: DataFrame, truth: DataFrame, list_key: str = "submission_id") -> DataFrame:
     """Per list: mean of 10 / (10 + d^2) over rows naming a buyer with a predicted date,
     d being predicted minus true day; NULL when no row matches."""

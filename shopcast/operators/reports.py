@@ -99,6 +99,32 @@ def area_monthly_units(orders: DataFrame) -> DataFrame:
     )
 
 
+def order_volume_subtotals(orders: DataFrame, users: DataFrame) -> DataFrame:
+    """Order lines, units, distinct orders and buyers by month, area and level, with all subtotals.
+
+    all_months, all_areas and all_levels tell a subtotal from a value that is NULL: undated
+    orders are left out, but orders without an area or by unknown users form groups of their own.
+    Lines are first added up per order and buyer, so that only these are counted in each subtotal.
+    """
+    keys = {"month": "all_months", "o_area": "all_areas", "user_lv_cd": "all_levels"}
+    per_order = (
+        orders.where(F.col("o_date").isNotNull())
+        .groupBy("user_id", "o_id", "o_area", F.trunc("o_date", "month").alias("month"))
+        .agg(F.count("*").alias("order_lines"), F.sum("o_sku_num").alias("units"))
+        .join(users.select("user_id", "user_lv_cd"), "user_id", "left")
+    )
+    return (
+        per_order.cube(*keys)
+        .agg(
+            *[(F.grouping(key) == 1).alias(flag) for key, flag in keys.items()],
+            F.sum("order_lines").alias("order_lines"),
+            F.sum("units").alias("units"),
+            F.count_distinct("o_id").alias("orders"),
+            F.count_distinct("user_id").alias("buyers"),
+        )
+    )
+
+
 def daily_action_totals(actions: DataFrame) -> DataFrame:
     """Per (a_date, a_type): action rows, units and distinct users."""
     return (

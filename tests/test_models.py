@@ -100,12 +100,14 @@ def test_logistic_reaches_penalised_minimum(spark):
     y = (rng.random(400) < p).astype(float)
     rows = [(*map(float, r), float(t)) for r, t in zip(x, y)]
     df = spark.createDataFrame(rows, "f0 double, f1 double, f2 double, bought double")
-    model = fit_logistic(df, ["f0", "f1", "f2"])
-    w = model.stages[-1].coefficients.toArray()
-    b = model.stages[-1].intercept
-    q = 1 / (1 + np.exp(-(x @ w + b)))
-    assert np.abs(x.T @ (q - y) + w).max() < 1e-4
-    assert abs((q - y).sum()) < 1e-4
+    fit = fit_logistic(df.repartition(3), ["f0", "f1", "f2"])
+    x, exact = np.column_stack([x, np.ones(400)]).astype(np.longdouble), np.zeros(4, dtype=np.longdouble)
+    ridge = np.array([1, 1, 1, 0], dtype=np.longdouble)
+    for _ in range(30):  # the same fit in extended precision
+        q = 1 / (1 + np.exp(-(x @ exact)))
+        slope = x.T @ (q - y) + ridge * exact
+        exact -= np.linalg.solve(((x.T * (q * (1 - q))) @ x + np.diag(ridge)).astype(float), slope.astype(float))
+    assert np.array([*fit.coefficients, fit.intercept]) == pytest.approx(exact.astype(float), rel=1e-10)
 
 
 def test_boosted_classifier_planted_signal_and_reload(spark, tmp_path):

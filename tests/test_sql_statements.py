@@ -9,7 +9,7 @@ import pytest
 from oracle import assert_same_rows
 from shopcast.jobs.statements import sql_statement, statement_names
 
-JOB_MODULES = ["features", "snapshots", "evaluation", "quality", "reports", "models", "storage"]
+JOB_MODULES = ["features", "snapshots", "evaluation", "quality", "reports", "models", "storage", "products"]
 SLOW = {"monthly_snapshot_series"}
 
 
