@@ -35,7 +35,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     empty; a NULL text stays NULL. Rows without a doc_id are neither changed nor compared, and rows
     that repeat a doc_id are taken as one document. All other columns are kept.
     """
-    lines = stored_copy(_lines(docs, min_words), "corpus_lines")
+    lines = stored_copy(_lines(docs, min_words), "corpus_lines", compression="zstd")
     first = F.min("at").alias("first")
     repeated = lines.groupBy("line_a", "line_b").agg(first, F.count("*").alias("n")).where("n > 1").drop("n")
     near = _near_copies(lines.where("line IS NOT NULL"))

@@ -64,17 +64,18 @@ def near_duplicate_components(
     classes = filled.groupBy(same_set).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
     classes = broadcast_if_small(stored_copy(classes, "equal_sets"))
     copies = materialize(filled.join(classes, same_set).where("doc_id <> first_id").select("doc_id", "first_id"))
-    keys = docs.where("doc_id IS NOT NULL").mapInArrow(_keys_of(shingle_words, per_mille), "doc_id long, keys array<long>")
+    keys = docs.where("doc_id IS NOT NULL").mapInArrow(
+        _keys_of(shingle_words, per_mille), "doc_id long, keys array<long>, needed int"
+    )
     originals = keys.join(broadcast_if_small(copies.select("doc_id")), "doc_id", "left_anti")
 
-    pairs = _shared_keys(originals)
-    candidates = materialize(pairs.select(F.explode(F.array("doc_id", "linked")).alias("doc_id")).distinct())
-    texts = stored_copy(docs.join(broadcast_if_small(candidates), "doc_id"), "candidate_texts")
+    candidates = materialize(_with_enough_shared_keys(originals))
+    texts = stored_copy(docs.join(broadcast_if_small(candidates), "doc_id"), "candidate_texts", compression="zstd")
     sizes = filled.select("doc_id", F.ceil(F.col("n_shingles") * per_mille / 1000).alias("needed"))
     stars = connected_components(_shared_keys(_rarest_common(texts, sizes, shingle_words)))
     families = stars.toDF("doc_id", "family")
     members = materialize(families.union(families.select("family", "family")).distinct())
-    texts = stored_copy(texts.join(broadcast_if_small(members), "doc_id"), "family_texts")
+    texts = stored_copy(texts.join(broadcast_if_small(members), "doc_id"), "family_texts", compression="zstd")
     links = _links_in_families(texts, shingle_words, per_mille, part_bytes)
 
     components = connected_components(links.union(copies)).toDF("doc_id", "component_id")
@@ -107,13 +108,17 @@ def _sketcher(shingle_words: int):
 
 
 def _keys_of(shingle_words: int, per_mille: int):
-    """Per document its bucket keys. They are many, so they are worked out when needed and not stored."""
+    """Per document its bucket keys, and how many of them it shares with a similar document at least.
+
+    The keys are many, so they are worked out when needed and not stored.
+    """
 
     def keys_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in text_slices(batch)):
-            keys, offsets = bucket_keys(*_text_sets(part, shingle_words), per_mille)
+            keys, offsets, needed = bucket_keys(*_text_sets(part, shingle_words), per_mille)
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(keys.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists], names=["doc_id", "keys"])
+            needed = pa.array(needed, pa.int32())
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists, needed], names=["doc_id", "keys", "needed"])
 
     return keys_of
 
@@ -127,12 +132,15 @@ def _sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return totals[offsets[1:]] - totals[offsets[:-1]]
 
 
-def bucket_keys(sets: np.ndarray, offsets: np.ndarray, per_mille: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of which two sets share at least one if their similarity reaches per_mille / 1000.
+def bucket_keys(sets: np.ndarray, offsets: np.ndarray, per_mille: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of which two sets share several if their similarity reaches per_mille / 1000.
+
+    Returns the keys of all sets, where those of each begin, and how many keys each set shares at
+    least with any that is so similar.
 
     Sets of similar size are dealt into the same number of buckets, `spare` more than their
-    elements can differ in, plus one. So more than `spare` buckets are equal on both sides. If
-    these are all empty, both sets have over `spare` empty buckets; such sets add keys of their
+    elements can differ in, plus one. So more than `spare` buckets are equal on both sides, and all
+    of them but the set's own empty ones give a common key. If these may all be empty, both sets have over `spare` empty buckets; such sets add keys of their
     smallest elements, of which similar sets share one. Equal sets of one or few elements,
     which have no similar partner but their copies, get no keys.
     """
@@ -143,7 +151,7 @@ def bucket_keys(sets: np.ndarray, offsets: np.ndarray, per_mille: int) -> tuple[
     level = np.searchsorted(bounds, sizes, side="right") - 1
     largest_partner = np.searchsorted(bounds, sizes * 1000 // per_mille, side="right") - 1
 
-    keys, owners = [], []
+    keys, owners, needed = [], [], np.full(len(sizes), np.iinfo(np.int32).max)
     for c, (low, high) in enumerate(zip(bounds, bounds[1:])):
         mine = np.flatnonzero((sizes > 0) & (level <= c) & (largest_partner >= c))
         differ = 2 * (high - 1) * (1000 - per_mille) // (1000 + per_mille)
@@ -161,16 +169,56 @@ def bucket_keys(sets: np.ndarray, offsets: np.ndarray, per_mille: int) -> tuple[
         name = np.tile(mix(np.arange(buckets, dtype=np.uint64) + np.uint64(low << 32)), len(mine))
         keys.append(mix(content + name)[full])
         owners.append(np.repeat(mine, buckets)[full])
-        for i in np.flatnonzero((~full).reshape(len(mine), buckets).sum(axis=1) > spare):
+        empty = (~full).reshape(len(mine), buckets).sum(axis=1)
+        needed[mine] = np.minimum(needed[mine], np.maximum(spare + 1 - empty, 1))
+        for i in np.flatnonzero(empty > spare):
             n = int(lengths[i])
             prefix = sets[offsets[mine[i]] :][: n - -(-n * per_mille // 1000) + 1]
             keys.append(mix(prefix ^ np.uint64(low)))
             owners.append(np.full(len(prefix), mine[i]))
     if not keys:
-        return np.empty(0, dtype=np.uint64), np.zeros(len(offsets), dtype=np.int64)
+        return np.empty(0, dtype=np.uint64), np.zeros(len(offsets), dtype=np.int64), needed
     owner = np.concatenate(owners)
     order = np.argsort(owner, kind="stable")
-    return np.concatenate(keys)[order], np.searchsorted(owner[order], np.arange(len(offsets)))
+    return np.concatenate(keys)[order], np.searchsorted(owner[order], np.arange(len(offsets))), needed
+
+
+def _with_enough_shared_keys(originals: DataFrame) -> DataFrame:
+    """The doc_id of each document that has as many keys in common with others as it `needed`.
+
+    Keys that several documents of a batch have are counted there. They go on only once, without a
+    document, to be met by other batches, so a very common key doesn't gather in one task.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b.slice(i, _COMBINED_ROWS) for b in batches for i in range(0, b.num_rows, _COMBINED_ROWS)):
+            lists, docs = batch.column("keys"), batch.column("doc_id")
+            keys = lists.flatten().to_numpy(zero_copy_only=False)
+            owner = np.repeat(np.arange(batch.num_rows), lists.value_lengths().to_numpy())
+            order = np.argsort(keys, kind="stable")
+            keys, owner = keys[order], owner[order]
+            first = np.ones(len(keys), dtype=bool)
+            first[1:] = keys[1:] != keys[:-1]
+            shared = ~(first & np.append(first[1:], True))
+            n_shared = np.bincount(owner[shared], minlength=batch.num_rows)
+            yield pa.RecordBatch.from_arrays(
+                [docs, docs, pa.array(n_shared, pa.int32()), batch.column("needed")], names=_COUNTED
+            )
+            sent = np.flatnonzero(first)
+            met = pa.array(docs.to_numpy()[owner[sent]], mask=shared[sent])
+            none = pa.nulls(len(sent), pa.int32())
+            yield pa.RecordBatch.from_arrays([pa.array(keys[sent]), met, none, none], names=_COUNTED)
+
+    counted = originals.mapInArrow(count, "key long, doc_id long, n_shared int, needed int")
+    n_batches = F.count("*").over(Window.partitionBy("key", F.col("n_shared").isNull()))
+    return (
+        counted.withColumn("n_batches", n_batches)
+        .where("doc_id IS NOT NULL AND (n_shared IS NOT NULL OR n_batches > 1)")
+        .groupBy("doc_id")
+        .agg(F.sum(F.coalesce("n_shared", F.lit(1))).alias("n_shared"), F.min("needed").alias("needed"))
+        .where("n_shared >= needed")
+        .select("doc_id")
+    )
 
 
 def _rarest_common(texts: DataFrame, sizes: DataFrame, shingle_words: int) -> DataFrame:
@@ -230,6 +278,7 @@ def _shared_keys(originals: DataFrame) -> DataFrame:
 _COMBINED_ROWS = 2_000
 
 _KEYED = ["key", "doc_id", "linked"]
+_COUNTED = ["key", "doc_id", "n_shared", "needed"]
 
 
 def _links_in_families(texts: DataFrame, shingle_words: int, per_mille: int, part_bytes: int) -> DataFrame:

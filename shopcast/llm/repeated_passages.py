@@ -278,7 +278,9 @@ class PassageFinder:
             # The last run may go on in the next block, which therefore begins with it.
             again = int(starts[first[-1]])
             whole = slice(None, -1) if again and a + self.block_bytes < len(data) else slice(None)
-            found.append((starts[first[whole]] + a, starts[last[whole]] + a, place[first[whole]] + a, hashes[place[first[whole]]]))
+            # 48 bits tell seeds apart well enough, and take less room.
+            seed = hashes[place[first[whole]]] >> np.uint64(16)
+            found.append((starts[first[whole]] + a, starts[last[whole]] + a, place[first[whole]] + a, seed))
             a += again if whole.stop else self.block_bytes
         first, last, place, seed = (np.concatenate(c) for c in zip(*found))
         return Runs(first, last, place, seed, np.searchsorted(offsets, first, side="right") - 1)

@@ -84,8 +84,9 @@ def test_similar_sets_share_a_key(per_mille):
         b = np.unique(np.concatenate([a[rng.integers(0, len(a) // 6 + 1) :], rng.integers(0, 2**63, 1, dtype=np.uint64)]))
         both = len(np.intersect1d(a, b))
         if 1000 * both >= per_mille * (len(a) + len(b) - both) and not np.array_equal(a, b):
-            keys, at = bucket_keys(np.concatenate([a, b]), np.array([0, len(a), len(a) + len(b)]), per_mille)
-            assert set(keys[: at[1]].tolist()) & set(keys[at[1] :].tolist())
+            keys, at, needed = bucket_keys(np.concatenate([a, b]), np.array([0, len(a), len(a) + len(b)]), per_mille)
+            common = set(keys[: at[1]].tolist()) & set(keys[at[1] :].tolist())
+            assert len(common) >= max(needed) >= 1
 
 
 def test_values_on_enough_lists():
