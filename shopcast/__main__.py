@@ -14,7 +14,7 @@ import importlib
 import sys
 from collections.abc import Callable
 
-JOB_MODULES = ("snapshots", "features", "evaluation", "quality", "reports", "models", "storage")
+JOB_MODULES = ("snapshots", "features", "evaluation", "quality", "reports", "models", "storage", "products")
 
 
 def available_jobs() -> dict[str, Callable]:
