@@ -211,5 +211,6 @@ def backtest_forecast_series_job(spark: SparkSession, data_dir: str) -> DataFram
     earlier, and score each list against that month's buyers."""
     data = ShopData.from_folder(spark, data_dir)
     cutoffs = month_starts(as_date("2016-10-01"), as_date("2017-05-01"))
-    series = stored_copy(snapshot_series_one_pass(data, [Cutoff.monthly(c) for c in cutoffs]), "monthly_series")
+    series = snapshot_series_one_pass(data, [Cutoff.monthly(c) for c in cutoffs])
+    series = stored_copy(series, "monthly_series", partition_by=("cutoff",))
     return backtest(series, data, [c for c in cutoffs if add_months(c, 1) <= cutoffs[-1]])

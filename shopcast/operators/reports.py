@@ -26,23 +26,21 @@ def buy_rate_by_profile(users: DataFrame, orders: DataFrame, period: DateRange)
     )
 
 
-def long_features(snapshot: DataFrame, features: list[str], keep: list[str]) -> DataFrame:
-    """One row per (snapshot row, feature): `keep` columns, feature name and BIGINT value."""
-    cells = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("bigint").alias("value")) for f in features])
-    return snapshot.select(*keep, F.explode(cells).alias("cell")).select(*keep, "cell.feature", "cell.value")
-
-
 def feature_coverage(snapshot: DataFrame, features: list[str], by: list[str]) -> DataFrame:
-    """Per group and feature: rows, non-null values and the mean of the non-null values."""
-    return (
-        long_features(snapshot, features, by)
-        .groupBy(*by, "feature")
-        .agg(
-            F.count(F.lit(1)).alias("users"),
-            F.count("value").alias("non_null"),
-            F.avg("value").alias("mean"),
+    """Per group and feature: rows, non-null values and the mean of the non-null values.
+
+    All features are aggregated in one pass; only the row of each group is turned into one per feature.
+    """
+    measures = [
+        F.struct(
+            F.lit(name).alias("feature"),
+            F.count(F.col(name).cast("bigint")).alias("non_null"),
+            F.avg(F.col(name).cast("bigint")).alias("mean"),
         )
-    )
+        for name in features
+    ]
+    groups = snapshot.groupBy(*by).agg(F.count(F.lit(1)).alias("users"), F.array(*measures).alias("measures"))
+    return groups.select(*by, "users", F.inline("measures"))
 
 
 def buyer_feature_summary(snapshot: DataFrame, features: list[str]) -> DataFrame:

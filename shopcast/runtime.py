@@ -46,17 +46,22 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def stored_copy(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
+def stored_copy(
+    df: DataFrame, name: str, compression: str = "snappy", partition_by: tuple[str, ...] = ()
+) -> DataFrame:
     """Write `df` as a Parquet table in a new folder under the shared folder and read it back.
 
     Cuts lineage like `materialize`, but stores compressed columns, so later reads prune
     columns and adaptive execution sees the real table size. Use it for wide intermediate
-    tables whose row order does not matter. Texts take a third less room with `zstd`.
+    tables whose row order does not matter. Texts take a third less room with `zstd`. With
+    `partition_by`, a reader that filters these columns opens only the folders it needs.
     """
     spark = df.sparkSession
     path = fresh_path(spark, "stored", name)
-    df.write.mode("overwrite").parquet(path, compression=compression)
-    return spark.read.parquet(path)
+    df.write.mode("overwrite").parquet(path, partitionBy=list(partition_by), compression=compression)
+    if not partition_by:
+        return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def hadoop_fs(spark: SparkSession, path: str):

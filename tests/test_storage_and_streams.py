@@ -11,6 +11,7 @@ from shopcast.functions.dates import DateRange
 from shopcast.operators.features import action_multi_window, comment_score_counts
 from shopcast.operators.labels import purchase_label
 from shopcast.operators.reports import daily_action_totals, user_activity_daily
+from shopcast.runtime import stored_copy
 from shopcast.sources.csv import PARSE_FAILED, parse_failure_count, read_csv_typed, read_csv_text
 from shopcast.sources.schemas import ORDERS, USERS
 from shopcast.sources.store import is_complete, reuse_or_compute, write_once
@@ -76,6 +77,17 @@ def test_files_with_other_column_orders_are_refused(spark, tmp_path):
         read_csv_typed(spark, str(tmp_path), ORDERS).collect()
 
 
+def test_stored_copy_divided_by_a_column(spark):
+    """The filtered read lists only the folder it needs; codes like '01' stay texts."""
+    rows = [("01", 1), ("02", 2), (None, 3), ("01", 4)]
+    stored = stored_copy(spark.createDataFrame(rows, "part string, n int"), "divided", partition_by=("part",))
+    assert stored.dtypes == [("part", "string"), ("n", "int")]
+    assert sorted(map(tuple, stored.collect()), key=lambda r: r[1]) == rows
+    plan = stored.where("part = '01'")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(part" in plan
+    assert sorted(r.n for r in stored.where("part = '01'").collect()) == [1, 4]
+
+
 def test_reuse_or_compute(spark, tmp_path):
     calls = []
 
