@@ -151,7 +151,7 @@ class LanguageNetwork:
         back = np.maximum(lengths[:, None] - 1 - np.arange(steps), 0)
         both = np.stack([codes[:, :steps], np.take_along_axis(codes, back, axis=1)])
         state = np.zeros((2, len(codes), h), dtype=np.float32)
-        states = np.empty((steps, 2, len(codes), h), dtype=np.float32)
+        states = np.empty((steps, 2, len(codes), h), dtype=w["state"].dtype)
         for t in range(steps):
             given = np.stack([w["byte"][0][both[0, :, t]], w["byte"][1][both[1, :, t]]])
             own = state @ w["state"] + w["bias"]
@@ -167,9 +167,9 @@ class LanguageNetwork:
         scores = np.exp(scores - scores.max(axis=2, keepdims=True))
         return scores / scores.sum(axis=2, keepdims=True), states, turned, both, back
 
-    def learn(self, codes: np.ndarray, lengths: np.ndarray, label: np.ndarray, rate: float) -> None:
-        """One step down the cross-entropy of all bytes, by backpropagation through time."""
-        w, h = self.weights, self.hidden
+    def gradients(self, codes: np.ndarray, lengths: np.ndarray, label: np.ndarray) -> dict[str, np.ndarray]:
+        """Slopes of the mean cross-entropy of all bytes, by backpropagation through time."""
+        w = self.weights
         trace: list = []
         error, states, turned, both, back = self._run(codes, lengths, trace)
         steps = len(error)
@@ -199,13 +199,17 @@ class LanguageNetwork:
                 values, first = np.unique(both[direction, order, t], return_index=True)
                 grads["byte"][direction][values] += np.add.reduceat(given[direction][order], first, axis=0)
             down = down * keep + own @ w["state"].transpose(0, 2, 1)
+        return grads
+
+    def learn(self, codes: np.ndarray, lengths: np.ndarray, label: np.ndarray, rate: float) -> None:
+        """One step down the gradients, each weight at its own pace."""
         self._steps += 1
-        for k, g in grads.items():
+        for k, g in self.gradients(codes, lengths, label).items():
             mean, square = self._moments[k]
             mean += 0.1 * (g - mean)
             square += 0.001 * (g * g - square)
             scale = np.sqrt(square / (1 - 0.999**self._steps)) + 1e-8
-            w[k] -= (rate * mean / (1 - 0.9**self._steps) / scale).astype(np.float32)
+            self.weights[k] -= (rate * mean / (1 - 0.9**self._steps) / scale).astype(np.float32)
 
     def label_segments(self, codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """For each segment, the sum over its bytes of the languages' probabilities."""

@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 import re
 
-from shopcast.llm.language import labelled_sample, train, with_language
+import numpy as np
+
+from shopcast.llm.language import LanguageNetwork, labelled_sample, train, with_language
 from shopcast.llm.personal_data import KINDS, PersonalDataFinder, with_personal_data
 
 
@@ -21,6 +23,33 @@ def test_languages_of_held_out_documents(spark, mid_dir):
     assert with_language(docs.limit(0), network).collect() == []
 
 
+def test_gradients_equal_finite_differences():
+    """Every weight of a small network that made-up bytes reach, in segments of several lengths."""
+    rng = np.random.default_rng(3)
+    network = LanguageNetwork(["a", "b", "c"], hidden=2)
+    network.weights = {name: values.astype(np.float64) for name, values in network.weights.items()}
+    lengths, label = np.array([1, 4, 7, 7]), np.array([0, 2, 1, 0])
+    codes = np.where(np.arange(7) < lengths[:, None], rng.integers(1, 6, (4, 7)), 0).astype(np.uint8)
+
+    def loss():
+        probability = network._run(codes, lengths)[0][:, np.arange(4), label]
+        return -np.log(probability)[np.arange(7)[:, None] < lengths].sum() / lengths.sum()
+
+    for name, slopes in network.gradients(codes, lengths, label).items():
+        values = network.weights[name]
+        for at in np.ndindex(*values.shape):
+            if name == "byte" and at[1] > 6:
+                assert slopes[at] == 0
+                continue
+            start = values[at]
+            values[at] = start + 1e-5
+            above = loss()
+            values[at] = start - 1e-5
+            below = loss()
+            values[at] = start
+            assert abs(slopes[at] - (above - below) / 2e-5) < 1e-7, (name, at)
+
+
 def test_training_on_nothing(spark):
     docs = spark.createDataFrame([("one", None)], "text string, lang string").selectExpr("1L AS doc_id", "*")
     assert with_language(docs, train(labelled_sample(docs))).first().lang_pred == "und"
