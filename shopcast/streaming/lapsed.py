@@ -1,28 +1,24 @@
 """Reporting shoppers who have gone a month without an action, while the feed arrives as a stream.
 
-Each shopper has a little state: the last action known and whether the shopper has lapsed. A timer in
-event time is set to the day on which that will happen. It goes off once a later delivery shows that
-the day is over, so the reports don't depend on how the feed is split into micro-batches.
+Each micro-batch is reduced to the latest action per shopper and delivery, laid beside the little that is
+known of each shopper, and judged up to the newest delivery, whose day may not be over. So the reports
+don't depend on how the feed is split into micro-batches. Reports and what is known are stored together
+in a folder for each micro-batch, which a repeated one replaces: no report is lost or comes twice.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shopcast.sources.schemas import ACTION_ARRIVALS
+from shopcast.streaming.changelog import batch_path
 
 LAPSE_DAYS = 30
 
-_REPORT = "user_id long, lapsed_on date, last_action_date date"
-_STATE = "last_action int, known_since int, lapsed boolean"
-_DAY_MS = 24 * 60 * 60 * 1000
+_SHOPPERS = "user_id long, arrived_on date, a_date date, judged_until date, known boolean, lapsed_on date"
 
 
 def report_lapsed_shoppers(
@@ -39,26 +35,17 @@ def report_lapsed_shoppers(
     feed = spark.readStream.schema(ACTION_ARRIVALS)
     if files_per_batch:
         feed = feed.option("maxFilesPerTrigger", files_per_batch)
-    latest = (
-        feed.parquet(source_dir)
-        .select("user_id", F.unix_date("arrived_on").alias("arrived"), F.unix_date("a_date").alias("acted"))
-        .mapInArrow(_latest_actions, "user_id long, arrived int, acted int")
-        .withColumn("arrived_at", F.timestamp_seconds(F.col("arrived").cast("long") * 86400))
-    )
-    reports = (
-        latest.withWatermark("arrived_at", "1 day")
-        .groupBy("user_id")
-        .applyInPandasWithState(_followed(lapse_days), _REPORT, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    )
     query = (
-        reports.writeStream.format("parquet")
-        .option("path", f"{root}/reports")
+        feed.parquet(source_dir)
+        .select("user_id", "arrived_on", "a_date")
+        .writeStream.foreachBatch(_judged_into(f"{root}/shoppers", lapse_days))
         .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return spark.read.schema(_REPORT).parquet(f"{root}/reports")
+    reports = spark.read.schema(_SHOPPERS).parquet(f"{root}/shoppers").where(F.col("lapsed_on").isNotNull())
+    return reports.select("user_id", "lapsed_on", F.col("a_date").alias("last_action_date"))
 
 
 def close_day(spark: SparkSession, source_dir: str, day: dt.date) -> None:
@@ -67,41 +54,48 @@ def close_day(spark: SparkSession, source_dir: str, day: dt.date) -> None:
     spark.createDataFrame(marker, ACTION_ARRIVALS).coalesce(1).write.mode("append").parquet(source_dir)
 
 
-def _latest_actions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The latest action per shopper and delivery within each batch, so that few rows are shuffled."""
-    for batch in batches:
-        grouped = pa.Table.from_batches([batch]).group_by(["user_id", "arrived"]).aggregate([("acted", "max")])
-        yield from grouped.rename_columns({"acted_max": "acted"}).select(["user_id", "arrived", "acted"]).to_batches()
-
-
-def _followed(lapse_days: int):
-    def follow(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        last, since, lapsed = state.get if state.exists else (None, None, False)
-        found = []
-
-        def judge(before: int) -> None:
-            """Report the shopper if the day of lapsing has come before this one."""
-            nonlocal lapsed
-            if last is not None and not lapsed and (day := max(since, last + lapse_days)) < before:
-                found.append((key[0], day, last))
-                lapsed = True
-
-        latest: dict[int, int] = {}
-        for frame in frames if not state.hasTimedOut else ():
-            for arrived, acted in frame.dropna(subset=["acted"])[["arrived", "acted"]].itertuples(index=False):
-                latest[arrived] = max(int(acted), latest.get(arrived, int(acted)))
-        for arrived, acted in sorted(latest.items()):
-            judge(before=arrived)
-            if last is None or acted > last:
-                last = acted
-                if not lapsed or last + lapse_days > arrived:
-                    since, lapsed = int(arrived), False
-        judge(before=state.getCurrentWatermarkMs() // _DAY_MS + 1)  # all days up to the watermark are over
-        if last is not None:
-            state.update((last, since, lapsed))
-            if not lapsed:
-                state.setTimeoutTimestamp(max(since, last + lapse_days) * _DAY_MS - 1)
-        rows = [(user, *(dt.date(1970, 1, 1) + dt.timedelta(days=d) for d in days)) for user, *days in found]
-        yield pd.DataFrame(rows, columns=["user_id", "lapsed_on", "last_action_date"])
-
-    return follow
+def _judged_into(table_path: str, lapse_days: int):
+    """A `foreachBatch` function that stores a micro-batch's reports and what is known after it."""
+
+    def judge(rows: DataFrame, batch_id: int) -> None:
+        newest = rows.agg(F.max("arrived_on")).first()[0]
+        deliveries = rows.where(F.col("a_date").isNotNull()).withColumn("judged_until", F.lit(None).cast("date"))
+        if batch_id:
+            earlier = rows.sparkSession.read.schema(_SHOPPERS).parquet(batch_path(table_path, batch_id - 1))
+            deliveries = deliveries.unionByName(earlier.where("known").select(deliveries.columns))
+        judged = _with_lapse(deliveries, newest, lapse_days)
+        judged.where("known OR lapsed_on IS NOT NULL").write.mode("overwrite").parquet(batch_path(table_path, batch_id))
+
+    return judge
+
+
+def _with_lapse(deliveries: DataFrame, open_day: dt.date, lapse_days: int) -> DataFrame:
+    """Per shopper and delivery: the last action known then, and the day of lapsing if it is due for a report.
+
+    Days from `judged_until` to the one before the open day are judged. `known` marks the deliveries
+    that matter later: the shopper's last before the open day, and the one of that day.
+    """
+    by_day = Window.partitionBy("user_id").orderBy("arrived_on")
+    following, before = F.lead("arrived_on").over(by_day), F.lag("a_date").over(by_day)
+    lapse = F.greatest("arrived_on", F.date_add("a_date", lapse_days))
+    # Who had lapsed by the day before a delivery, and stays so, has been reported.
+    stays = (F.col("_lapse") == F.col("arrived_on")) & (F.date_add("_before", lapse_days) < F.col("arrived_on"))
+    due = (
+        (F.col("_lapse") < F.least("_next", F.lit(open_day)))
+        & F.coalesce(F.col("_lapse") >= F.col("judged_until"), F.lit(True))
+        & ~F.coalesce(stays, F.lit(False))
+    )
+    return (
+        deliveries.groupBy("user_id", "arrived_on")
+        .agg(F.max("a_date").alias("a_date"), F.max("judged_until").alias("judged_until"))
+        .withColumn("a_date", F.max("a_date").over(by_day))
+        .select("*", following.alias("_next"), before.alias("_before"), lapse.alias("_lapse"))
+        .select(
+            "user_id",
+            "arrived_on",
+            "a_date",
+            F.greatest("judged_until", F.lit(open_day)).alias("judged_until"),
+            F.coalesce(F.col("_next") >= F.lit(open_day), F.lit(True)).alias("known"),
+            F.when(due, F.col("_lapse")).alias("lapsed_on"),
+        )
+    )

@@ -52,3 +52,18 @@ def test_equals_looking_every_day(spark, tmp_path, deliveries_per_run, files_per
         reports = report_lapsed_shoppers(spark, source, state, lapse_days=10, files_per_batch=files_per_batch)
     got = [tuple(r) for r in reports.collect()]
     assert len(got) == len(set(got)) and set(got) == brute_force(rows, 30, 10)
+
+
+def test_repeated_batch_reports_nothing_twice(spark, tmp_path):
+    """What is known of shoppers is a table, not streaming state, and a stopped batch is done over. The rows are made up."""
+    source, state = f"{tmp_path}/feed", tmp_path / "state"
+    rows = [(1, day(0), day(0), 1, 1), (2, day(0), day(0), 1, 1), (2, day(9), day(9), 1, 1)]
+    spark.createDataFrame(rows, ACTION_ARRIVALS).coalesce(1).write.parquet(source)
+    report_lapsed_shoppers(spark, source, str(state), lapse_days=10)
+    close_day(spark, source, day(19))
+    expected = {(1, day(10), day(0)), (2, day(19), day(9))}
+    assert {tuple(r) for r in report_lapsed_shoppers(spark, source, str(state), lapse_days=10).collect()} == expected
+    assert not (state / "checkpoint" / "state").exists()
+    for mark in ("1", ".1.crc"):
+        (state / "checkpoint" / "commits" / mark).unlink(missing_ok=True)
+    assert sorted(tuple(r) for r in report_lapsed_shoppers(spark, source, str(state), lapse_days=10).collect()) == sorted(expected)
