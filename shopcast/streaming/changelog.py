@@ -120,16 +120,18 @@ def run_until_caught_up(
     checkpoint_path: str,
     output_mode: str = "update",
     name: str | None = None,
+    store: Callable[[DataFrame, int], None] | None = None,
 ) -> None:
     """Process everything available now into the table, then stop.
 
     Progress lives in `checkpoint_path`: a later run resumes after the last committed
-    micro-batch, so no input row is counted twice or missed.
+    micro-batch, so no input row is counted twice or missed. `store`, if given, turns a
+    micro-batch into changes of the table itself.
     """
     writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(append_changes(table_path))
+        .foreachBatch(store or append_changes(table_path))
         .trigger(availableNow=True)
     )
     if name:

@@ -9,6 +9,10 @@ themselves, so batch and stream answers agree by construction.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StructField, StructType
@@ -17,12 +21,14 @@ from shopcast.functions.dates import TRAILING_DAYS, DateRange
 from shopcast.operators.features import action_multi_window, action_window_columns, comment_score_counts
 from shopcast.operators.labels import profile_ids
 from shopcast.sources.schemas import ACTIONS, COMMENTS, ORDERS
-from shopcast.streaming.changelog import compact, latest_rows, run_until_caught_up, write_base
+from shopcast.streaming.changelog import BATCH, append_changes, batch_path, compact, latest_rows, run_until_caught_up, write_base
 
 # Files taken per micro-batch when a landing folder holds a backlog: enough to keep a
 # cluster busy, few enough that a backlog is worked off in bounded steps.
 FILES_PER_BATCH = 100
 
+_SEEN = ("a_date", "a_type", "user_id")
+
 
 def read_feed(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A landing folder of Parquet files as a stream, oldest files first."""
@@ -97,14 +103,32 @@ def stream_purchase_labels(
     return labels.select("user_id", "earliest_date", F.col("earliest_date").isNotNull().cast("int").alias("bought"))
 
 
+def _count_users(seen_path: str, table_path: str) -> Callable[[DataFrame, int], None]:
+    """A `foreachBatch` function that stores who is new on a day, and the counts of the days that gained users."""
+
+    def store(rows: DataFrame, batch_id: int) -> None:
+        new, schema = rows.distinct(), StructType([*rows.schema.fields, StructField(BATCH, LongType())])
+        if batch_id:
+            earlier = rows.sparkSession.read.schema(schema).parquet(seen_path).where(F.col(BATCH) < batch_id)
+            known = earlier.select(*[F.col(c).alias(f"_{c}") for c in _SEEN])
+            new = new.join(known, reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in _SEEN]), "left_anti")
+        new.write.mode("overwrite").parquet(batch_path(seen_path, batch_id))
+        seen = rows.sparkSession.read.schema(schema).parquet(seen_path).where(F.col(BATCH) <= batch_id)
+        counts = seen.groupBy("a_date", "a_type").agg(F.count(F.lit(1)).alias("users"), F.max(BATCH).alias("_newest"))
+        append_changes(table_path)(counts.where(F.col("_newest") == batch_id).drop("_newest"), batch_id)
+
+    return store
+
+
 def stream_daily_action_totals(
     spark: SparkSession, source_dir: str, state_dir: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep daily action rows, units and distinct users per action type current as actions
     arrive; a late row updates its own day.
 
-    Two streaming aggregations share the feed: one totals rows and units per (a_date, a_type),
-    the other deduplicates (a_date, a_type, user_id) and counts the users each day gained.
+    Two streams share the feed: one totals rows and units per (a_date, a_type), the other keeps
+    the users seen on each day. There are too many of these for the memory of a streaming state,
+    so they are stored as a table.
     """
     volume_table, volume_checkpoint = _paths(f"{state_dir.rstrip('/')}/volume")
     users_table, users_checkpoint = _paths(f"{state_dir.rstrip('/')}/users")
@@ -112,14 +136,9 @@ def stream_daily_action_totals(
     volume = dated.groupBy("a_date", "a_type").agg(
         F.count(F.lit(1)).alias("action_rows"), F.sum("a_num").cast("bigint").alias("units")
     )
-    users = (
-        dated.select("a_date", "a_type", "user_id")
-        .dropDuplicates(["a_date", "a_type", "user_id"])
-        .groupBy("a_date", "a_type")
-        .agg(F.count(F.lit(1)).alias("users"))
-    )
     run_until_caught_up(volume, volume_table, volume_checkpoint)
-    run_until_caught_up(users, users_table, users_checkpoint)
+    store_users = _count_users(f"{state_dir.rstrip('/')}/users/seen", users_table)
+    run_until_caught_up(dated.select(*_SEEN), users_table, users_checkpoint, store=store_users)
     keys = [StructField("a_date", DateType()), StructField("a_type", IntegerType())]
     volume_schema = StructType(keys + [StructField("action_rows", LongType()), StructField("units", LongType())])
     users_schema = StructType(keys + [StructField("users", LongType())])

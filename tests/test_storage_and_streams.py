@@ -170,6 +170,18 @@ def test_streams_equal_batch_answers(spark, small_dir, tmp_path):
     assert same_rows(daily, daily_action_totals(actions))
 
 
+def test_users_of_a_day_are_stored_as_a_table(spark, tmp_path):
+    """Users seen on a day don't pile up in streaming state, and count once however often they come. The rows are made up."""
+    day, source, state = dt.date(2017, 1, 1), str(tmp_path / "in"), tmp_path / "state"
+    for users in ([1, 1, 2], [2, 3], [1]):
+        rows = [(user, 5, day, 2, kind) for user in users for kind in (1, None)]
+        frame = spark.createDataFrame(rows, "user_id long, sku_id long, a_date date, a_num int, a_type int")
+        frame.coalesce(1).write.mode("append").parquet(source)
+        totals = feeds.stream_daily_action_totals(spark, source, str(state))
+    assert {tuple(r) for r in totals.collect()} == {(day, 1, 6, 12, 3), (day, None, 6, 12, 3)}
+    assert not (state / "users" / "checkpoint" / "state").exists()
+
+
 def test_stream_resumes_without_double_counting(spark, small_dir, tmp_path):
     actions = read_table(spark, small_dir, "user_action")
     first, second = actions.randomSplit([0.5, 0.5], seed=1)
