@@ -28,17 +28,22 @@ def merge_activity_batch(
     New keys are inserted and existing keys get the batch's sums added.
     """
     no_batches = F.expr("CAST(array() AS array<bigint>)")
-    rows = materialize(user_activity_daily(actions, orders).select(*ACTIVITY_COLUMNS)).withColumn(APPLIED, no_batches)
+    rows, applied = materialize(user_activity_daily(actions, orders).select(*ACTIVITY_COLUMNS)), None
     if path_exists(spark, table_path):
         # The days of a batch are few, and as literals they prune the partitions read.
         days = [row["day"] for row in rows.select("day").distinct().collect()]
         touched = spark.read.parquet(table_path).where(F.col("day").isin(days))
-        absorbed = touched.where(F.array_contains(APPLIED, F.lit(batch_id))).select("day").distinct()
-        rows = touched.select(*rows.columns).unionByName(rows).join(absorbed, "day", "left_anti")
+        # All rows of a day name the same batches.
+        applied = materialize(touched.select("day", APPLIED).distinct())
+        absorbed = applied.where(F.array_contains(APPLIED, F.lit(batch_id)))
+        rows = touched.select(*rows.columns).unionByName(rows).join(F.broadcast(absorbed), "day", "left_anti")
     merged = rows.groupBy("user_id", "day").agg(*[F.sum(c).cast("bigint").alias(c) for c in SUMMED])
-    applied = rows.groupBy("day").agg(F.max(APPLIED).alias(APPLIED))
-    merged = merged.join(applied, "day").withColumn(
-        APPLIED, F.concat(APPLIED, F.array(F.lit(batch_id).cast("bigint")))
+    if applied is not None:
+        merged = merged.join(F.broadcast(applied), "day", "left")
+    else:
+        merged = merged.withColumn(APPLIED, no_batches)
+    merged = merged.withColumn(
+        APPLIED, F.concat(F.coalesce(APPLIED, no_batches), F.array(F.lit(batch_id).cast("bigint")))
     )
     # Cut the lineage first: the write replaces partitions that the merge has read.
     (

@@ -11,12 +11,12 @@ from shopcast.functions.dates import DateRange
 from shopcast.operators.features import action_multi_window, comment_score_counts
 from shopcast.operators.labels import purchase_label
 from shopcast.operators.reports import daily_action_totals, user_activity_daily
-from shopcast.runtime import stored_copy
+from shopcast.runtime import materialize, stored_copy
 from shopcast.sources.csv import PARSE_FAILED, parse_failure_count, read_csv_typed, read_csv_text
 from shopcast.sources.schemas import ORDERS, USERS
 from shopcast.sources.store import is_complete, reuse_or_compute, write_once
 from shopcast.sources.tables import read_table
-from shopcast.streaming import feeds
+from shopcast.streaming import feeds, incremental
 from shopcast.streaming.incremental import merge_activity_batch, read_activity
 from shopcast.streaming.quarantine import on_time_daily_totals, quarantine_late_actions, quarantined_rows
 
@@ -207,6 +207,25 @@ def test_incremental_merge_is_split_independent_and_idempotent(spark, small_dir,
         assert same_rows(read_activity(spark, table), expected)
 
 
+def test_merge_sorts_no_rows_by_day_alone(spark, small_dir, tmp_path, monkeypatch):
+    """Only the few days of a batch are laid beside its rows, so a busy day isn't gathered in one task."""
+    actions, orders = read_table(spark, small_dir, "user_action"), read_table(spark, small_dir, "user_order")
+    plans = []
+
+    def materialized(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df)
+
+    monkeypatch.setattr(incremental, "materialize", materialized)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for batch in (0, 1):
+            merge_activity_batch(spark, str(tmp_path / "t"), batch, actions, orders)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plans and not any("SortMergeJoin" in plan or "SortAggregate" in plan for plan in plans)
+
+
 def test_quarantine_does_not_depend_on_the_batches(spark, small_dir, tmp_path):
     arrivals = read_table(spark, small_dir, "action_arrival")
     results = []
