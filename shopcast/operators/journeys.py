@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopcast.runtime import dealt_by
+
 #: Days before a purchase in which actions count as leading to it.
 BROWSE_DAYS = 90
 
@@ -59,22 +61,24 @@ def shopping_spells(actions: DataFrame, orders: DataFrame, gap_days: int = SPELL
 
     A day is active if it has an action or an order. Per spell: its first and last day, its active
     days, the distinct orders in it and the day of the first. Rows without a date are left out.
-    Rows are reduced to distinct days and orders before they are sorted per shopper.
+    Rows are dealt out by shopper once, and reduced to distinct days and orders before they are sorted.
     """
     no_order = F.lit(None).cast("long").alias("o_id")
     days = actions.select("user_id", F.col("a_date").alias("day"), no_order).union(orders.select("user_id", "o_date", "o_id"))
     history = Window.partitionBy("user_id").orderBy("day")
-    begins = F.coalesce(F.datediff("day", F.lag("day").over(history)) > gap_days, F.lit(False)).cast("int")
+    since = F.datediff("day", F.lag("day").over(history))
     return (
-        days.where(F.col("day").isNotNull())
+        dealt_by(days, "user_id")
+        .where(F.col("day").isNotNull())
         .distinct()
-        .withColumn("_begins", begins)
+        .withColumn("_since", since)
+        .withColumn("_begins", F.coalesce(F.col("_since") > gap_days, F.lit(False)).cast("int"))
         .withColumn("_spell", F.sum("_begins").over(history))
         .groupBy("user_id", "_spell")
         .agg(
             F.min("day").alias("first_day"),
             F.max("day").alias("last_day"),
-            F.count_distinct("day").alias("active_days"),
+            F.count(F.when(F.coalesce("_since", F.lit(1)) > 0, F.lit(1))).alias("active_days"),
             F.count_distinct("o_id").alias("orders"),
             F.min(F.when(F.col("o_id").isNotNull(), F.col("day"))).alias("first_order_date"),
         )

@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 PACKAGE_FOLDER = "shopcast"
 
+#: Rows in a partition that is dealt out by keys.
+ROWS_PER_PARTITION = 1_000_000
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder; raises when the session names none."""
@@ -46,6 +49,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def dealt_by(df: DataFrame, *keys: str, rows: int = ROWS_PER_PARTITION) -> DataFrame:
+    """`df` with equal keys in one partition, and about `rows` rows in each however many there are.
+
+    Use before rows are grouped by keys that few of them share: adding up within each scan first
+    would save little, and take memory for all the groups in a file.
+    """
+    partitions = max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // rows))
+    return df.repartition(partitions, *keys)
+
+
 def stored_copy(
     df: DataFrame, name: str, compression: str = "snappy", partition_by: tuple[str, ...] = ()
 ) -> DataFrame:
