@@ -18,6 +18,7 @@ from shopcast.functions.dates import TRAILING_DAYS, DateRange, add_months, span
 from shopcast.operators.features import SCORE_LEVELS, WINDOW_ACTION_TYPES, action_window_columns
 from shopcast.operators.labels import profile_ids
 from shopcast.plans.snapshot import LABEL_COLUMNS, feature_columns
+from shopcast.runtime import dealt_by
 from shopcast.sources.tables import ShopData
 
 
@@ -62,7 +63,8 @@ def series_actions(actions: DataFrame, cutoffs: list[Cutoff], closed: str, days:
         DateRange(min(c.feature_start, c.cutoff - dt.timedelta(days=max(days, default=0))), c.cutoff, closed) for c in cutoffs
     ]
     rows = actions.where(F.col("a_type").isin(*WINDOW_ACTION_TYPES) & F.col("a_num").isNotNull())
-    tagged = _tag(rows.select("user_id", "a_date", "a_type", "a_num"), F.col("a_date"), cutoffs, reach)
+    rows = dealt_by(rows.where(span(reach).contains("a_date")).select("user_id", "a_date", "a_type", "a_num"), "user_id")
+    tagged = _tag(rows, F.col("a_date"), cutoffs, reach)
     # Days from each action to its cutoff, computed once; windows become integer bounds.
     tagged = tagged.select(
         "cutoff",
@@ -119,7 +121,8 @@ def series_labels(users: DataFrame, orders: DataFrame, cutoffs: list[Cutoff], cl
     tagged = _tag(orders.select("user_id", "o_date"), F.col("o_date"), cutoffs, [c.labels(closed) for c in cutoffs])
     firsts = tagged.groupBy("cutoff", "user_id").agg(F.min("o_date").alias("earliest_date"))
     every = profile_ids(users).select("user_id", F.explode(F.array(*[F.lit(c.cutoff) for c in cutoffs])).alias("cutoff"))
-    labelled = every.join(firsts, ["cutoff", "user_id"], "left")
+    # The joins that follow keep these partitions, so their memory doesn't grow with the profiles.
+    labelled = dealt_by(every, "cutoff", "user_id").join(firsts, ["cutoff", "user_id"], "left")
     return labelled.select("cutoff", "user_id", "earliest_date", F.col("earliest_date").isNotNull().cast("int").alias("bought"))
 
 

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from shopcast.plans.series import Cutoff, paired_snapshots, snapshot_series_one_pass
+from shopcast.plans.series import Cutoff, paired_snapshots, series_actions, snapshot_series_one_pass
 from shopcast.plans.snapshot import scoring_snapshot, snapshot_series, training_snapshot
 from shopcast.sources.tables import ShopData
 
@@ -47,3 +47,10 @@ def test_snapshot_ignores_row_order_and_partitioning(spark, odd_dir):
         data.comments.repartition(3),
     )
     assert same_rows(training_snapshot(shuffled), training_snapshot(data))
+
+
+def test_actions_are_dealt_out_before_they_are_added_up(spark, odd_dir):
+    """Adding up within a file first would take memory for each of its shoppers and cutoffs."""
+    actions = ShopData.from_folder(spark, odd_dir).actions
+    plan = series_actions(actions, [Cutoff.monthly(D(2017, 4, 1))], "both")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "REPARTITION_BY_NUM" in plan
