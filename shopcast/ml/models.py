@@ -1,6 +1,6 @@
 """Buyer classifiers and days-to-purchase regressors.
 
-The boosted classifier is an MLlib `PipelineModel` of a `VectorAssembler` and one estimator; the
+The boosted classifier grows trees from distributed histograms (`shopcast.ml.boosting`); the
 logistic one (`shopcast.ml.logistic`) and the regressors (`shopcast.ml.linear`) are exact penalised
 fits from distributed sums. Training rows stay distributed and only trees or coefficients reach
 the driver. Features are read by name; NULL features count as 0.
@@ -8,27 +8,21 @@ the driver. Features are read by name; NULL features count as 0.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from shopcast.functions.dates import DateRange, day_offset
 from shopcast.ml import linear
+from shopcast.ml.boosting import BoostedTrees, boosted_trees
 from shopcast.ml.linear import LinearFit
 from shopcast.ml.logistic import LogisticFit, logistic
 from shopcast.runtime import stored_copy
 
-FEATURES_VECTOR = "features"
-
 # Boosted-tree buyer classifier: 100 trees of depth 3, learning rate 0.1, logistic loss,
 # every row and feature for each tree, seed 123.
-BOOSTED_TREES = dict(maxIter=100, maxDepth=3, stepSize=0.1, subsamplingRate=1.0, featureSubsetStrategy="all", seed=123)
-# Training rows per partition for the boosted trees, beyond one partition for each core.
-ROWS_PER_TRAINING_PARTITION = 100_000
+BOOSTED_TREES = dict(n_trees=100, depth=3, rate=0.1, seed=123)
 # Predicted buyer when the probability reaches this value.
 BUYER_THRESHOLD = 0.5
 RIDGE_PENALTY = 1.0
@@ -41,57 +35,45 @@ def numeric_features(df: DataFrame, features: list[str], keep: list[str]) -> Dat
     return df.select(*keep, *[F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) for f in features])
 
 
-def _assembler(features: list[str]) -> VectorAssembler:
-    return VectorAssembler(inputCols=list(features), outputCol=FEATURES_VECTOR, handleInvalid="error")
-
-
-def fit_boosted_classifier(
-    train: DataFrame, features: list[str], label: str = "bought", **params
-) -> PipelineModel:
+def fit_boosted_classifier(train: DataFrame, features: list[str], label: str = "bought", **params) -> BoostedTrees:
     """Fit the boosted-tree buyer classifier on rows with a label."""
     rows = numeric_features(train.where(F.col(label).isNotNull()), features, [F.col(label).cast("double").alias(label)])
-    partitions = max(train.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // ROWS_PER_TRAINING_PARTITION))
-    rows = rows.repartition(partitions)
-    settings = {**BOOSTED_TREES, **params}
-    model = GBTClassifier(featuresCol=FEATURES_VECTOR, labelCol=label, lossType="logistic", **settings)
-    return Pipeline(stages=[_assembler(features), model]).fit(rows)
+    return boosted_trees(rows, features, label, **{**BOOSTED_TREES, **params})
 
 
 def buy_probability(
-    model: PipelineModel, df: DataFrame, features: list[str], keep: list[str], flag: str | None = "bought"
+    model: BoostedTrees, df: DataFrame, features: list[str], keep: list[str], flag: str | None = "bought"
 ) -> DataFrame:
     """`keep` columns of `df` (as given, NULLs kept) plus `prob`, the classifier's
     probability of class 1, and the predicted buyer flag (prob >= 0.5) named `flag`, if any.
 
-    The fitted estimator is applied to zero-filled copies of the features, so the kept
-    columns may include the features themselves unchanged.
+    The classifier reads zero-filled copies of the features, so the kept columns may include
+    the features themselves unchanged.
     """
-    filled = [f"_filled_{i}" for i in range(len(features))]
-    staged = df.select(
-        *keep, *[F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(c) for f, c in zip(features, filled)]
-    )
-    scorer = PipelineModel(stages=[_assembler(filled), model.stages[-1]])
-    prob = vector_to_array("probability")[1]
-    outputs = [prob.alias("prob")]
-    if flag:
-        outputs.append((prob >= BUYER_THRESHOLD).cast("int").alias(flag))
-    return scorer.transform(staged).select(*keep, *outputs)
-
-
-def feature_importances(spark: SparkSession, model: PipelineModel, features: list[str]) -> DataFrame:
+    prob = model.probability(*[F.coalesce(F.col(f).cast("double"), F.lit(0.0)) for f in features])
+    scored = df.select(*keep, prob.alias("prob"))
+    if not flag:
+        return scored
+    return scored.select(*keep, "prob", (F.col("prob") >= BUYER_THRESHOLD).cast("int").alias(flag))
+
+
+def feature_importances(spark: SparkSession, model: BoostedTrees, features: list[str]) -> DataFrame:
     """(feature, importance): each feature's share of the trees' split gain, summing to 1."""
-    values = model.stages[-1].featureImportances.toArray()
     schema = StructType([StructField("feature", StringType(), False), StructField("importance", DoubleType(), False)])
-    return spark.createDataFrame([(f, float(v)) for f, v in zip(features, values)], schema)
+    return spark.createDataFrame(list(zip(features, model.importances())), schema)
 
 
-def save_model(model: PipelineModel, path: str) -> None:
+def save_model(model: BoostedTrees | MLWritable, path: str) -> None:
     """Store a fitted model, replacing any model at `path`."""
-    model.write().overwrite().save(path)
+    if isinstance(model, BoostedTrees):
+        model.save(path)
+    else:
+        model.write().overwrite().save(path)
 
 
-def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+def load_model(path: str) -> BoostedTrees:
+    """The boosted-tree classifier stored at `path`."""
+    return BoostedTrees.load(path)
 
 
 def fit_logistic(train: DataFrame, features: list[str], label: str = "bought") -> LogisticFit:

@@ -12,11 +12,11 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopcast.functions.dates import DateRange, add_months, offset_to_date, truncated_offset
+from shopcast.ml.boosting import BoostedTrees
 from shopcast.ml.linear import LinearFit
 from shopcast.ml.models import buy_probability, days_to_purchase, fit_boosted_classifier, fit_ridge
 from shopcast.operators.joins import drop_unlabelled
@@ -33,7 +33,7 @@ DAY_TARGET = "day_offset"
 
 @dataclass(frozen=True)
 class ForecastModels:
-    classifier: PipelineModel
+    classifier: BoostedTrees
     regressor: LinearFit
 
 
@@ -60,7 +60,7 @@ def fit_forecast_models(snapshot: DataFrame, label_range: DateRange, **classifie
     return ForecastModels(classifier, regressor)
 
 
-def score_buyers(classifier: PipelineModel, snapshot: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def score_buyers(classifier: BoostedTrees, snapshot: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """user_id (plus `keep` columns), prob and the predicted bought flag."""
     return buy_probability(classifier, snapshot, CLASSIFIER_FEATURES, keep or ["user_id"])
 

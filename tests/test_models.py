@@ -6,9 +6,13 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from shopcast.ml import linear
+from shopcast.ml.boosting import UNSPLIT, boosted_trees
 from shopcast.ml.models import buy_probability, fit_boosted_classifier, fit_logistic, load_model, save_model
 
 FEATURES = ["a", "b", "c", "d", "e"]
@@ -124,3 +128,25 @@ def test_boosted_classifier_planted_signal_and_reload(spark, tmp_path):
     before = sorted(tuple(r) for r in scored.collect())
     after = sorted(tuple(r) for r in again.collect())
     assert before == after
+
+
+def test_boosted_trees_equal_those_of_mllib(spark):
+    """Made-up rows with more values than bins, few values, and a constant."""
+    rng = np.random.default_rng(11)
+    x = np.column_stack([rng.normal(size=1500), rng.integers(0, 5, 1500), np.ones(1500)])
+    bought = (rng.random(1500) < 1 / (1 + np.exp(1 - x[:, 0] * x[:, 1]))).astype(float)
+    names = ["many", "few", "constant"]
+    rows = spark.createDataFrame(np.column_stack([x, bought]).tolist(), [*names, "bought"]).repartition(3).localCheckpoint()
+    model = boosted_trees(rows, names, "bought", n_trees=25, depth=3, rate=0.1, seed=1)
+    vectors = VectorAssembler(inputCols=names, outputCol="features").transform(rows)
+    mllib = GBTClassifier(labelCol="bought", maxIter=25, maxDepth=3, stepSize=0.1, seed=1).fit(vectors)
+    both = mllib.transform(vectors).select(vector_to_array("probability")[1], model.probability(*names)).collect()
+    assert [r[1] for r in both] == pytest.approx([r[0] for r in both], abs=1e-9)
+    assert model.importances()[2] == 0
+
+
+def test_boosted_trees_of_equal_labels_have_no_splits(spark):
+    rows = spark.createDataFrame([(float(i), 0.0) for i in range(9)], "a double, bought double")
+    model = boosted_trees(rows, ["a"], "bought", n_trees=2, depth=2, rate=0.1, seed=1)
+    assert {last for level in model.trees[0].levels for _, last in level} == {UNSPLIT}
+    assert rows.select(model.probability("a").alias("p")).where("p > 0.2").count() == 0
