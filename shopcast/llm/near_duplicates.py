@@ -1,8 +1,8 @@
 """Joining documents whose sets of word n-grams have a high Jaccard similarity.
 
 1. Documents with equal sets form one class, and only its smallest doc_id goes on.
-2. Each set is dealt into so many buckets by hash that two similar sets must agree on a whole
-   bucket. Documents that share no bucket's content with another are done.
+2. Of each set only its smallest n-grams by hash are compared at first, just so many that two similar
+   sets have several of them in common. Documents that share fewer with others are done.
 3. Of the rest, those go on that have enough n-grams in common with any others. They are gathered
    into families by their rarest common n-grams, so a passage that many documents quote does not
    bring these together.
@@ -30,8 +30,9 @@ from shopcast.llm.tables import broadcast_if_small
 from shopcast.llm.words import NOT_BLANK, hash_words, mix, shingle_sets, text_buffer, text_slices
 from shopcast.runtime import materialize, stored_copy
 
-#: Ratio between the bounds of neighbouring classes of set sizes.
-SIZE_RATIO = 1.5
+#: Similar sets share a key, and another one for each so many elements that they have in common. With a
+#: smaller number there are more keys, but fewer documents that share enough of them by chance.
+ELEMENTS_PER_SHARED_KEY = 32
 
 #: Text that one search task holds; larger families are searched in several parts.
 FAMILY_PART_BYTES = 8 << 20
@@ -138,49 +139,23 @@ def bucket_keys(sets: np.ndarray, offsets: np.ndarray, per_mille: int) -> tuple[
     Returns the keys of all sets, where those of each begin, and how many keys each set shares at
     least with any that is so similar.
 
-    Sets of similar size are dealt into the same number of buckets, `spare` more than their
-    elements can differ in, plus one. So more than `spare` buckets are equal on both sides, and all
-    of them but the set's own empty ones give a common key. If these may all be empty, both sets have over `spare` empty buckets; such sets add keys of their
-    smallest elements, of which similar sets share one. Equal sets of one or few elements,
-    which have no similar partner but their copies, get no keys.
+    The keys are a set's smallest elements. Of n elements, similar sets have at least `common` on both
+    sides, so the first k of these are among the n - common + k smallest. A larger set looks for more,
+    so each relies only on what its smallest possible partner looks for. Sets so small that only
+    their copies are similar get no keys.
     """
+
+    def least_common(sizes: np.ndarray) -> np.ndarray:
+        return -(-sizes * per_mille // 1000)
+
     sizes = np.diff(offsets)
-    bounds = [1]
-    while bounds[-1] <= sizes.max(initial=1) * 1000 // per_mille:
-        bounds.append(max(bounds[-1] + 1, math.ceil(bounds[-1] * SIZE_RATIO)))
-    level = np.searchsorted(bounds, sizes, side="right") - 1
-    largest_partner = np.searchsorted(bounds, sizes * 1000 // per_mille, side="right") - 1
-
-    keys, owners, needed = [], [], np.full(len(sizes), np.iinfo(np.int32).max)
-    for c, (low, high) in enumerate(zip(bounds, bounds[1:])):
-        mine = np.flatnonzero((sizes > 0) & (level <= c) & (largest_partner >= c))
-        differ = 2 * (high - 1) * (1000 - per_mille) // (1000 + per_mille)
-        if not len(mine) or not differ:
-            continue
-        spare = 1 + differ // 16
-        buckets = differ + 1 + spare
-        lengths = sizes[mine]
-        place = np.repeat(offsets[mine] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-        elements = sets[place]
-        slot = np.repeat(np.arange(len(mine)) * buckets, lengths) + (mix(elements) % np.uint64(buckets)).astype(np.int64)
-        content = np.zeros(len(mine) * buckets, dtype=np.uint64)
-        np.add.at(content, slot, elements)
-        full = np.bincount(slot, minlength=len(content)) > 0
-        name = np.tile(mix(np.arange(buckets, dtype=np.uint64) + np.uint64(low << 32)), len(mine))
-        keys.append(mix(content + name)[full])
-        owners.append(np.repeat(mine, buckets)[full])
-        empty = (~full).reshape(len(mine), buckets).sum(axis=1)
-        needed[mine] = np.minimum(needed[mine], np.maximum(spare + 1 - empty, 1))
-        for i in np.flatnonzero(empty > spare):
-            n = int(lengths[i])
-            prefix = sets[offsets[mine[i]] :][: n - -(-n * per_mille // 1000) + 1]
-            keys.append(mix(prefix ^ np.uint64(low)))
-            owners.append(np.full(len(prefix), mine[i]))
-    if not keys:
-        return np.empty(0, dtype=np.uint64), np.zeros(len(offsets), dtype=np.int64), needed
-    owner = np.concatenate(owners)
-    order = np.argsort(owner, kind="stable")
-    return np.concatenate(keys)[order], np.searchsorted(owner[order], np.arange(len(offsets))), needed
+    common = least_common(sizes)
+    n_keys = sizes - common + 1 + common // ELEMENTS_PER_SHARED_KEY
+    n_keys[sizes * 1000 < (sizes + 1) * per_mille] = 0
+    key_offsets = np.concatenate([[0], np.cumsum(n_keys)])
+    place = np.repeat(offsets[:-1] - key_offsets[:-1], n_keys) + np.arange(key_offsets[-1])
+    # A partner has at least `common` elements.
+    return sets[place], key_offsets, 1 + least_common(common) // ELEMENTS_PER_SHARED_KEY
 
 
 def _with_enough_shared_keys(originals: DataFrame) -> DataFrame:

@@ -89,6 +89,16 @@ def test_similar_sets_share_a_key(per_mille):
             assert len(common) >= max(needed) >= 1
 
 
+@pytest.mark.parametrize(("per_mille", "share"), [(900, 0.14), (800, 0.24)])
+def test_keys_are_few_next_to_the_elements(per_mille, share):
+    """They are shuffled for every document, so they decide how much disk a search takes."""
+    sizes = np.array([200, 500, 900, 3000])
+    sets = np.concatenate([np.sort(np.random.default_rng(n).integers(0, 2**63, n, dtype=np.uint64)) for n in sizes])
+    _, at, needed = bucket_keys(sets, np.append(0, np.cumsum(sizes)), per_mille)
+    assert np.all(np.diff(at) <= share * sizes)
+    assert np.all(needed > sizes * per_mille**2 // 32_000_000)
+
+
 def test_values_on_enough_lists():
     rng = random.Random(9)
     for _ in range(300):
