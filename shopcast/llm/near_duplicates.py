@@ -3,10 +3,12 @@
 1. Documents with equal sets form one class, and only its smallest doc_id goes on.
 2. Of each set only its smallest n-grams by hash are compared at first, just so many that two similar
    sets have several of them in common. Documents that share fewer with others are done.
-3. Of the rest, those go on that have enough n-grams in common with any others. They are gathered
-   into families by their rarest common n-grams, so a passage that many documents quote does not
+3. In a large table most n-grams occur in several documents by chance. So the rest are compared by whole
+   parts of their sets, cut so small that similar sets have some parts that are exactly the same.
+4. Of those that share parts, the ones go on that have enough n-grams in common with any others. They are
+   gathered into families by their rarest common n-grams, so a passage that many documents quote does not
    bring these together.
-4. Within a family an index of n-grams finds, for one set at a time, the documents that occur
+5. Within a family an index of n-grams finds, for one set at a time, the documents that occur
    often enough on the inverted lists of its n-grams. Only these are compared exactly.
 
 Every pair at or above the similarity meets in a family, so no link is lost. Work grows with
@@ -18,7 +20,7 @@ from __future__ import annotations
 import bisect
 import heapq
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,10 @@ from shopcast.runtime import materialize, stored_copy
 #: smaller number there are more keys, but fewer documents that share enough of them by chance.
 ELEMENTS_PER_SHARED_KEY = 32
 
+#: Similar sets have two parts in common, and another one for each so many elements that may differ. With a
+#: smaller number there are more parts, but fewer sets with so many empty parts that they can't be judged.
+DIFFERENCES_PER_SPARE_PART = 8
+
 #: Text that one search task holds; larger families are searched in several parts.
 FAMILY_PART_BYTES = 8 << 20
 
@@ -65,12 +71,7 @@ def near_duplicate_components(
     classes = filled.groupBy(same_set).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
     classes = broadcast_if_small(stored_copy(classes, "equal_sets"))
     copies = materialize(filled.join(classes, same_set).where("doc_id <> first_id").select("doc_id", "first_id"))
-    keys = docs.where("doc_id IS NOT NULL").mapInArrow(
-        _keys_of(shingle_words, per_mille), "doc_id long, keys array<long>, needed int"
-    )
-    originals = keys.join(broadcast_if_small(copies.select("doc_id")), "doc_id", "left_anti")
-
-    candidates = materialize(_with_enough_shared_keys(originals))
+    candidates = _candidates(docs.where("doc_id IS NOT NULL"), copies, shingle_words, per_mille)
     texts = stored_copy(docs.join(broadcast_if_small(candidates), "doc_id"), "candidate_texts", compression="zstd")
     sizes = filled.select("doc_id", F.ceil(F.col("n_shingles") * per_mille / 1000).alias("needed"))
     stars = connected_components(_shared_keys(_rarest_common(texts, sizes, shingle_words)))
@@ -108,15 +109,25 @@ def _sketcher(shingle_words: int):
     return sketch
 
 
-def _keys_of(shingle_words: int, per_mille: int):
-    """Per document its bucket keys, and how many of them it shares with a similar document at least.
+def _candidates(docs: DataFrame, copies: DataFrame, shingle_words: int, per_mille: int) -> DataFrame:
+    """The doc_id of each document but `copies` that may have a similar one among the others."""
+    keyed = "doc_id long, keys array<long>, needed int"
+    keys = docs.mapInArrow(_keys_of(bucket_keys, shingle_words, per_mille), keyed)
+    originals = keys.join(broadcast_if_small(copies.select("doc_id")), "doc_id", "left_anti")
+    sharing = broadcast_if_small(materialize(_with_enough_shared_keys(originals)))
+    parts = docs.join(sharing, "doc_id").mapInArrow(_keys_of(part_keys, shingle_words, per_mille), keyed)
+    return materialize(_with_enough_shared_keys(parts))
+
+
+def _keys_of(keys_of_sets: Callable, shingle_words: int, per_mille: int):
+    """Per document its keys, and how many of them it shares with a similar document at least.
 
     The keys are many, so they are worked out when needed and not stored.
     """
 
     def keys_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in text_slices(batch)):
-            keys, offsets, needed = bucket_keys(*_text_sets(part, shingle_words), per_mille)
+            keys, offsets, needed = keys_of_sets(*_text_sets(part, shingle_words), per_mille)
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(keys.view(np.int64)))
             needed = pa.array(needed, pa.int32())
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists, needed], names=["doc_id", "keys", "needed"])
@@ -158,6 +169,48 @@ def bucket_keys(sets: np.ndarray, offsets: np.ndarray, per_mille: int) -> tuple[
     return sets[place], key_offsets, 1 + least_common(common) // ELEMENTS_PER_SHARED_KEY
 
 
+def part_keys(sets: np.ndarray, offsets: np.ndarray, per_mille: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Like `bucket_keys`, but each key stands for all elements of a set in one part of the range of hashes.
+
+    An element that only one of two sets has spoils one part. So with more parts than elements that may
+    differ, similar sets have some parts that are the same, while others hardly ever do. Parts without
+    elements get no key and aren't counted on.
+
+    The number of parts depends on the class of the larger set's size. Similar sets are of one class or of
+    neighbouring ones, so a set that may have a partner in the next class is cut for that one as well.
+    """
+    sizes = np.diff(offsets)
+    begins = [1]
+    while begins[-1] * per_mille <= sizes.max(initial=1) * 1000:
+        begins.append(max(begins[-1] + 1, -(-begins[-1] * 1_000_000 // per_mille**2)))
+    begins = np.array(begins)
+    own = np.searchsorted(begins, sizes, side="right")
+    largest = np.searchsorted(begins, sizes * 1000 // per_mille, side="right")
+
+    cuts = 1 + (largest > own)
+    of_set = np.repeat(np.arange(len(sizes)), cuts)
+    size_class = np.where(np.append(False, of_set[1:] == of_set[:-1])[: len(of_set)], largest[of_set], own[of_set])
+    differing = 2 * (begins[size_class] - 1) * (1000 - per_mille) // (1000 + per_mille)
+    same = 2 + differing // DIFFERENCES_PER_SPARE_PART
+    n_parts = differing + same
+
+    n = sizes[of_set]
+    cut = np.repeat(np.arange(len(of_set)), n)
+    elements = sets[np.repeat(offsets[of_set] - (np.cumsum(n) - n), n) + np.arange(len(cut))]
+    part = (elements >> np.uint64(32)) * n_parts[cut].astype(np.uint64) >> np.uint64(32)
+    first = np.ones(len(cut), dtype=bool)
+    first[1:] = (part[1:] != part[:-1]) | (cut[1:] != cut[:-1])
+    first = np.flatnonzero(first)
+    content = np.add.reduceat(mix(elements), first) if len(first) else elements
+    keys = mix(content + mix(part[first] + (size_class[cut[first]].astype(np.uint64) << np.uint64(32))))
+
+    filled = np.bincount(cut[first], minlength=len(of_set))
+    needed = np.full(len(sizes), np.iinfo(np.int32).max)
+    np.minimum.at(needed, of_set, same - (n_parts - filled))
+    key_offsets = np.append(0, np.cumsum(np.bincount(of_set[cut[first]], minlength=len(sizes))))
+    return keys, key_offsets, needed
+
+
 def _with_enough_shared_keys(originals: DataFrame) -> DataFrame:
     """The doc_id of each document that has as many keys in common with others as it `needed`.
 

@@ -10,7 +10,14 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from shopcast.llm.near_duplicates import _blocks_by_part, bucket_keys, near_duplicate_components, on_enough_lists
+from shopcast.llm.near_duplicates import (
+    _blocks_by_part,
+    _candidates,
+    bucket_keys,
+    near_duplicate_components,
+    on_enough_lists,
+    part_keys,
+)
 
 
 def brute_force(rows, size, similarity):
@@ -89,6 +96,35 @@ def test_similar_sets_share_a_key(per_mille):
             assert len(common) >= max(needed) >= 1
 
 
+@pytest.mark.parametrize("per_mille", [900, 800])
+def test_similar_sets_have_equal_parts(per_mille):
+    rng = np.random.default_rng(1)
+    n_similar = 0
+    for _ in range(1500):
+        a = np.unique(rng.integers(0, 2**64, rng.integers(1, 400), dtype=np.uint64))
+        left_out, added = rng.integers(0, len(a) * (1000 - per_mille) // 1000 + 1, 2)
+        b = np.unique(np.concatenate([rng.permutation(a)[left_out:], rng.integers(0, 2**64, added, dtype=np.uint64)]))
+        both = len(np.intersect1d(a, b))
+        if 1000 * both >= per_mille * (len(a) + len(b) - both):
+            n_similar += 1
+            keys, at, needed = part_keys(np.concatenate([a, b]), np.array([0, len(a), len(a) + len(b)]), per_mille)
+            assert len(set(keys[: at[1]].tolist()) & set(keys[at[1] :].tolist())) >= max(needed)
+    assert n_similar > 500
+
+
+def test_phrases_in_common_make_no_candidates(spark):
+    """Made-up texts of phrases that many others use too, and two that differ in one word."""
+    rng = random.Random(3)
+    phrases = [" ".join(f"w{rng.randrange(10_000)}" for _ in range(8)) for _ in range(200)]
+    texts = [" ".join(rng.sample(phrases, 25)) for _ in range(600)]
+    texts.append(texts[0] + " more")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    copies = spark.createDataFrame([], "doc_id long, first_id long")
+    found = {r.doc_id for r in _candidates(docs, copies, shingle_words=3, per_mille=900).collect()}
+    assert {0, 600} <= found
+    assert len(found) < 60
+
+
 @pytest.mark.parametrize(("per_mille", "share"), [(900, 0.14), (800, 0.24)])
 def test_keys_are_few_next_to_the_elements(per_mille, share):
     """They are shuffled for every document, so they decide how much disk a search takes."""
