@@ -1,7 +1,8 @@
 """Penalised logistic regression, solved to rounding by Newton steps.
 
 Each step needs the log-loss, its gradient and its curvature at one point. Every partition adds up
-its own, and Spark adds up those, so that the driver sees O(p^2) numbers for p features.
+its own, so that the driver sees O(p^2) numbers from each for p features. The rows are read once and kept
+as arrays, since reading them takes much longer than a step.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,14 +32,14 @@ class LogisticFit(LinearFit):
 def logistic(rows: DataFrame, features: list[str], label: str, penalty: float) -> LogisticFit:
     """Minimise the summed log-loss plus penalty / 2 times the squared norm of the coefficients.
 
-    The intercept isn't penalised, features aren't scaled, and `rows` has no NULLs. It is read once
-    per step, so it should be a stored table. Without rows all is 0.
+    The intercept isn't penalised, features aren't scaled, and `rows` has no NULLs. Without rows all is 0.
     """
+    blocks = _training_blocks(rows, features, label)
     point, best = np.zeros(len(features) + 1), None
     ridge = np.append(np.full(len(features), penalty), 0.0)
     step = np.zeros_like(point)
     for _ in range(MAX_STEPS):
-        loss, slope, curvature = _loss_at(rows, features, label, point + step)
+        loss, slope, curvature = _loss_at(blocks, point + step)
         loss += ridge @ (point + step) ** 2 / 2
         if best is not None and loss > best + 1e-12 * abs(best):
             step = step / 2  # too far: the loss rose
@@ -49,24 +51,36 @@ def logistic(rows: DataFrame, features: list[str], label: str, penalty: float) -
         step = -scale * np.linalg.lstsq(curvature * np.outer(scale, scale), slope * scale, rcond=None)[0]
         if np.all(np.abs(step) <= TOLERANCE * np.abs(point)):
             break
+    blocks.unpersist()
     return LogisticFit(tuple(features), tuple(point[:-1].tolist()), float(point[-1]))
 
 
-def _loss_at(rows: DataFrame, features: list[str], label: str, point: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """The summed log-loss of `rows`, its gradient and its matrix of second derivatives."""
+def _training_blocks(rows: DataFrame, features: list[str], label: str) -> RDD:
+    """For each batch of rows the features with a last column of ones, and the labels."""
 
-    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 + len(point) + len(point) ** 2)
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x = np.column_stack([*(batch.column(f).to_numpy() for f in features), np.ones(batch.num_rows)])
-            y, odds = batch.column(label).to_numpy(), x @ point
+            yield pa.record_batch({"x": [x.tobytes()], "y": [batch.column(label).to_numpy().tobytes()]})
+
+    def arrays(block) -> tuple[np.ndarray, np.ndarray]:
+        return np.frombuffer(block.x).reshape(-1, len(features) + 1), np.frombuffer(block.y)
+
+    cut_rows = rows.select(*features, label).mapInArrow(cut, "x binary, y binary")
+    return cut_rows.rdd.map(arrays).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _loss_at(blocks: RDD, point: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """The summed log-loss of all rows, its gradient and its matrix of second derivatives."""
+
+    def partial(parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[np.ndarray]:
+        total = np.zeros(1 + len(point) + len(point) ** 2)
+        for x, y in parts:
+            odds = x @ point
             p = (1 + np.tanh(odds / 2)) / 2
             weighted = x * (p * (1 - p))[:, None]
             total += np.concatenate([[np.sum(np.logaddexp(0, odds) - y * odds)], x.T @ (p - y), (weighted.T @ x).ravel()])
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], names=["place", "value"])
+        yield total
 
-    sums = rows.select(*features, label).mapInArrow(partial, "place long, value double").groupBy("place").agg(F.sum("value"))
-    total = np.zeros(1 + len(point) + len(point) ** 2)
-    for place, value in sums.collect():
-        total[place] = value
+    total = sum(blocks.mapPartitions(partial).collect(), np.zeros(1 + len(point) + len(point) ** 2))
     return total[0], total[1 : 1 + len(point)], total[1 + len(point) :].reshape(len(point), len(point))

@@ -18,7 +18,6 @@ from shopcast.ml import linear
 from shopcast.ml.boosting import BoostedTrees, boosted_trees
 from shopcast.ml.linear import LinearFit
 from shopcast.ml.logistic import LogisticFit, logistic
-from shopcast.runtime import stored_copy
 
 # Boosted-tree buyer classifier: 100 trees of depth 3, learning rate 0.1, logistic loss,
 # every row and feature for each tree, seed 123.
@@ -80,7 +79,7 @@ def fit_logistic(train: DataFrame, features: list[str], label: str = "bought") -
     """L2-penalised logistic regression: minimise the summed log-loss plus half the squared
     norm of the coefficients (intercept unpenalised), on unscaled features (exact to rounding)."""
     rows = numeric_features(train.where(F.col(label).isNotNull()), features, [F.col(label).cast("double").alias(label)])
-    return logistic(stored_copy(rows, "logistic_rows"), features, label, LOGISTIC_PENALTY)
+    return logistic(rows, features, label, LOGISTIC_PENALTY)
 
 
 def days_to_purchase(df: DataFrame, label_range: DateRange, label: str = "day_offset") -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shopcast.ml import linear
 from shopcast.ml.boosting import UNSPLIT, boosted_trees
+from shopcast.ml.logistic import logistic
 from shopcast.ml.models import buy_probability, fit_boosted_classifier, fit_logistic, load_model, save_model
 
 FEATURES = ["a", "b", "c", "d", "e"]
@@ -114,6 +115,20 @@ def test_logistic_reaches_penalised_minimum(spark):
     assert np.array([*fit.coefficients, fit.intercept]) == pytest.approx(exact.astype(float), rel=1e-10)
 
 
+def test_logistic_reads_its_rows_once(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(900).selectExpr("CAST(id % 7 AS DOUBLE) AS f0", "CAST(id % 7 + id % 5 > 6 AS DOUBLE) AS bought")
+    fit = logistic(rows.mapInArrow(counted, rows.schema), ["f0"], "bought", penalty=1.0)
+    assert fit.coefficients[0] > 0
+    assert n_read.value == 900
+
+
 def test_boosted_classifier_planted_signal_and_reload(spark, tmp_path):
     rows = [(float(i % 10), float((i * 7) % 3), 1 if i % 10 >= 6 else 0) for i in range(200)]
     df = spark.createDataFrame(rows, "signal double, noise double, bought int")
